@@ -8,9 +8,12 @@ jobs that store models write them under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import growth, models
+from ledgerline.plans import checks, estimates, growth, models, reports
+from ledgerline.session import new_run_folder
 from ledgerline.sources.tables import read_raw_orders, table_path
 
 
@@ -104,3 +107,192 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def new_vs_returning_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's orders and revenue, new versus returning customers."""
     return growth.new_vs_returning_revenue(clean(spark, source_dir))
+
+
+# Reports -------------------------------------------------------------------
+
+def partner_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime merchant totals per partner."""
+    return reports.partner_totals(clean(spark, source_dir))
+
+
+def customer_state_as_of(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Customer snapshot as it stood at the end of `as_of`."""
+    return reports.customer_state_as_of(clean(spark, source_dir), as_of)
+
+
+def top_customers_by_cltv(spark: SparkSession, source_dir: str, n: int = 100) -> DataFrame:
+    """The customers with the highest lifetime commission."""
+    return reports.top_customers_by_cltv(snapshot(spark, source_dir), n)
+
+
+def inactive_customers(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    """Customers idle for more than `days` days before the latest order day."""
+    return reports.inactive_customers(clean(spark, source_dir), days)
+
+
+def rfm_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size and revenue of each RFM tier combination."""
+    return reports.rfm_segment_counts(models.rfm_tiers(snapshot(spark, source_dir)))
+
+
+def acquisition_campaign_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer value by acquisition campaign."""
+    return reports.acquisition_campaign_value(snapshot(spark, source_dir))
+
+
+def cashback_status_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cashback usage per campaign."""
+    return reports.cashback_status_by_campaign(clean(spark, source_dir))
+
+
+def order_gap_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of days between consecutive orders."""
+    return reports.order_gap_distribution(models.customer_ledger(clean(spark, source_dir)))
+
+
+def discount_depth_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and discount per campaign and discount band."""
+    return reports.discount_depth_by_campaign(clean(spark, source_dir))
+
+
+def customer_month_end_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer balances at each month end."""
+    return reports.customer_month_end_balances(models.customer_ledger(clean(spark, source_dir)))
+
+
+def partner_month_end_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Partner balances at each month end."""
+    return reports.partner_month_end_balances(models.partner_ledger(clean(spark, source_dir)))
+
+
+def zone_cuisine_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly market figures by zone and cuisine."""
+    return reports.zone_cuisine_monthly(clean(spark, source_dir))
+
+
+def partner_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly merchant statement per partner."""
+    return reports.partner_monthly_revenue(clean(spark, source_dir))
+
+
+def campaign_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime result per campaign."""
+    return reports.campaign_totals(clean(spark, source_dir))
+
+
+def daily_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily platform totals."""
+    return reports.daily_order_totals(clean(spark, source_dir))
+
+
+def partner_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Partner dimension derived from orders."""
+    return reports.partner_key_map(clean(spark, source_dir))
+
+
+# Estimates -----------------------------------------------------------------
+
+def approx_monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per month."""
+    return estimates.approx_monthly_active_customers(clean(spark, source_dir))
+
+
+def approx_partner_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per partner."""
+    return estimates.approx_partner_reach(clean(spark, source_dir))
+
+
+def approx_revenue_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate lifetime-revenue quantiles."""
+    return estimates.approx_revenue_percentiles(snapshot(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate monthly median and 90th-percentile order value."""
+    return estimates.approx_order_value_quantiles(clean(spark, source_dir))
+
+
+# Checks --------------------------------------------------------------------
+
+def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated keys in the snapshot and the clean orders."""
+    c = clean(spark, source_dir)
+    return checks.check_unique_keys(models.customer_snapshot(models.customer_ledger(c)), c)
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts in declared not-NULL columns."""
+    c = clean(spark, source_dir)
+    return checks.check_not_null(models.customer_snapshot(models.customer_ledger(c)), c)
+
+
+def run_snapshot_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The snapshot's ten declared data tests."""
+    return checks.run_snapshot_tests(snapshot(spark, source_dir))
+
+
+def duplicate_orders_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw orders delivered more than once."""
+    return checks.duplicate_orders_report(raw_orders(spark, source_dir))
+
+
+def partner_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Partner keys shared by different store and branch pairs."""
+    return checks.partner_key_collisions(clean(spark, source_dir))
+
+
+def campaign_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaign names differing only by case or white space."""
+    return checks.campaign_name_variants(raw_orders(spark, source_dir))
+
+
+def share_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose cost shares do not add up."""
+    return checks.share_consistency_check(raw_orders(spark, source_dir))
+
+
+def null_partner_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders falling into the NULL partner."""
+    return checks.null_partner_orders(raw_orders(spark, source_dir))
+
+
+def reconcile_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cross-checks of totals between the models built over the history."""
+    c = clean(spark, source_dir)
+    snap = models.customer_snapshot(models.customer_ledger(c))
+    return checks.reconcile_models(
+        c,
+        snap,
+        growth.monthly_growth(models.order_facts(c)),
+        models.partner_ledger(c),
+        models.campaign_ledger(c),
+        models.rfm_tiers(snap),
+    )
+
+
+DELIVERIES = ("order_log", "order_arrivals", "order_arrivals_v2")
+
+
+def validate_raw_orders(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Rule counts per delivery; rows failing a conversion rule go to a quarantine table.
+
+    The quarantine table is written under `quarantine`, by default a new folder
+    under the session's checkpoint folder.
+    """
+    tables = {t: spark.read.parquet(table_path(source_dir, t)) for t in DELIVERIES}
+    location = quarantine or new_run_folder(spark, "quarantine")
+    bad = [checks.quarantine_rows(df.select(*[c for c in df.columns]), t) for t, df in tables.items()]
+    for t, rows in zip(tables, bad):
+        rows.write.mode("overwrite").parquet(f"{location}/{t}")
+    counts = [checks.validation_counts(df, t) for t, df in tables.items()]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
+def detect_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns added, dropped or retyped in each later delivery."""
+    history = spark.read.parquet(table_path(source_dir, "order_log")).schema
+    found = []
+    for t in DELIVERIES[1:]:
+        found += checks.schema_drift(history, spark.read.parquet(table_path(source_dir, t)).schema, t)
+    return spark.createDataFrame(found, checks.DRIFT_SCHEMA)

@@ -40,8 +40,8 @@ clean_orders AS (
 )"""
 
 # Customer ledger rows, ordered per customer by date (NULL last), order id, index id.
-_LEDGER = """
-ledger AS (
+_LEDGER_OF = """
+{name} AS (
   SELECT
     customer_id,
     order_date,
@@ -69,13 +69,14 @@ ledger AS (
     CASE WHEN cashback_gained IS NULL THEN 'No Cashback'
          WHEN cashback_remaining < cashback_gained THEN 'Used The Promo'
          ELSE 'Not Used' END AS cashback_promo_status
-  FROM clean_orders
+  FROM {src}
   WINDOW w AS (PARTITION BY customer_id ORDER BY order_date ASC NULLS LAST, order_id, index_id
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )"""
+_LEDGER = _LEDGER_OF.format(name="ledger", src="clean_orders")
 
-_SNAPSHOT = """
-snapshot AS (
+_SNAPSHOT_OF = """
+{name} AS (
   SELECT
     customer_id,
     running_gross_revenue AS total_gross_revenue,
@@ -92,9 +93,10 @@ snapshot AS (
     first_order_date,
     days_since_last_order,
     cashback_promo_status
-  FROM ledger
+  FROM {src}
   QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY running_total_orders DESC) = 1
 )"""
+_SNAPSHOT = _SNAPSHOT_OF.format(name="snapshot", src="ledger")
 
 
 def _with(*ctes: str) -> str:
@@ -220,3 +222,389 @@ SELECT customer_id, acquisition_campaign, last_order_date, order_count, total_gr
   CASE WHEN m >= 0.7 THEN 'High-Value Customers' WHEN m >= 0.3 THEN 'Mid-Tier Customers'
        ELSE 'Bargain Shoppers' END AS monetary_segment
 FROM ranked"""
+
+_PARTNER_LEDGER = """
+partner_ledger AS (
+  SELECT
+    partner_id,
+    order_date,
+    CAST(sum(order_total) OVER w AS DECIMAL(28,4)) AS running_gross_revenue,
+    CAST(sum(order_total - platform_commission) OVER w AS DECIMAL(29,4)) AS running_partner_net_revenue,
+    CAST(sum(platform_commission) OVER w AS DECIMAL(20,2)) AS running_platform_revenue,
+    CAST(sum(cashback_redeemed) OVER w AS DECIMAL(20,2)) AS running_cashback_redeemed,
+    CAST(sum(discount) OVER w AS DECIMAL(20,2)) AS running_total_discounts,
+    CAST(count(*) OVER w AS BIGINT) AS running_total_orders,
+    CAST(sum(platform_discount_share) OVER w AS DECIMAL(20,2)) AS running_platform_discount_cost,
+    CAST(sum(merchant_discount_share) OVER w AS DECIMAL(20,2)) AS running_partner_discount_cost,
+    CAST(sum(platform_cashback_share) OVER w AS DECIMAL(20,2)) AS running_platform_cashback_cost,
+    CAST(sum(merchant_cashback_share) OVER w AS DECIMAL(20,2)) AS running_partner_cashback_cost
+  FROM clean_orders
+  WINDOW w AS (PARTITION BY partner_id ORDER BY order_date ASC NULLS LAST, order_id, index_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)"""
+
+# Distinct (customer, month) activity of dated orders of known customers.
+_ACTIVITY = """
+activity AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM clean_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+firsts AS (SELECT customer_id, min(month) AS first_month FROM activity GROUP BY customer_id)"""
+
+LOAD_RAW_ORDERS_SQL = """
+SELECT index_id, order_id, date, customer_id, zone, cuisine, store_name, branch_name, promo_id,
+       promo_name, cashback_expiration_date, gmv, platform_commission, cashback_gained,
+       cashback_remaining_snapshot, discount, platform_discount_share, merchant_discount_share,
+       cashback_redeemed, platform_cashback_share, merchant_cashback_share
+FROM order_log"""
+
+FIRST_ORDER_MONTH_SQL = _with(_CLEAN) + """
+SELECT customer_id, CAST(min(date_trunc('month', order_date)) AS DATE) AS first_order_month
+FROM clean_orders GROUP BY customer_id"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = _with(_CLEAN) + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers
+FROM clean_orders GROUP BY 1"""
+
+NEW_CUSTOMERS_PER_MONTH_SQL = _with(_CLEAN) + """,
+f AS (SELECT customer_id, CAST(min(date_trunc('month', order_date)) AS DATE) AS m
+      FROM clean_orders GROUP BY customer_id)
+SELECT m AS month, CAST(count(customer_id) AS BIGINT) AS new_customers FROM f GROUP BY m"""
+
+GROWTH_ACCOUNTING_STATES_SQL = _with(_CLEAN, _ACTIVITY) + """,
+calendar AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM activity
+),
+flags AS (
+  SELECT c.month,
+    count(*) FILTER (WHERE a.customer_id IS NOT NULL AND f.first_month = c.month) AS new_customers,
+    count(*) FILTER (WHERE a.customer_id IS NOT NULL AND p.customer_id IS NOT NULL) AS retained,
+    count(*) FILTER (WHERE a.customer_id IS NOT NULL AND p.customer_id IS NULL
+                     AND f.first_month < c.month) AS resurrected
+  FROM calendar c
+  LEFT JOIN activity a ON a.month = c.month
+  LEFT JOIN firsts f ON f.customer_id = a.customer_id
+  LEFT JOIN activity p ON p.customer_id = a.customer_id
+                      AND p.month = CAST(c.month - INTERVAL 1 MONTH AS DATE)
+  GROUP BY c.month
+),
+churn AS (
+  SELECT CAST(prev.month + INTERVAL 1 MONTH AS DATE) AS month, count(*) AS churned
+  FROM activity prev
+  LEFT JOIN activity nxt ON nxt.customer_id = prev.customer_id
+                        AND nxt.month = CAST(prev.month + INTERVAL 1 MONTH AS DATE)
+  WHERE nxt.customer_id IS NULL
+  GROUP BY 1
+)
+SELECT f.month,
+  CAST(new_customers + retained + resurrected AS BIGINT) AS active_customers,
+  CAST(new_customers AS BIGINT) AS new_customers,
+  CAST(retained AS BIGINT) AS retained,
+  CAST(resurrected AS BIGINT) AS resurrected,
+  CAST(coalesce(churned, 0) AS BIGINT) AS churned
+FROM flags f LEFT JOIN churn ch ON ch.month = f.month"""
+
+COHORT_RETENTION_SQL = _with(_CLEAN, _ACTIVITY) + """,
+sizes AS (SELECT first_month, count(*) AS cohort_size FROM firsts GROUP BY first_month)
+SELECT f.first_month AS cohort_month,
+  CAST(date_diff('month', f.first_month, a.month) AS INTEGER) AS month_offset,
+  CAST(s.cohort_size AS BIGINT) AS cohort_size,
+  CAST(count(*) AS BIGINT) AS active_customers,
+  CAST(count(*) AS DOUBLE) / s.cohort_size AS retention
+FROM activity a JOIN firsts f USING (customer_id) JOIN sizes s ON s.first_month = f.first_month
+GROUP BY f.first_month, date_diff('month', f.first_month, a.month), s.cohort_size"""
+
+NEW_VS_RETURNING_REVENUE_SQL = _with(_CLEAN) + """,
+dated AS (
+  SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, order_total
+  FROM clean_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+tagged AS (
+  SELECT *, month = min(month) OVER (PARTITION BY customer_id) AS is_new FROM dated
+)
+SELECT month,
+  CAST(count(*) FILTER (WHERE is_new) AS BIGINT) AS new_orders,
+  CAST(count(*) FILTER (WHERE NOT is_new) AS BIGINT) AS returning_orders,
+  CAST(sum(order_total) FILTER (WHERE is_new) AS DECIMAL(28,4)) AS new_revenue,
+  CAST(sum(order_total) FILTER (WHERE NOT is_new) AS DECIMAL(28,4)) AS returning_revenue
+FROM tagged GROUP BY month"""
+
+PARTNER_TOTALS_SQL = _with(_CLEAN) + """
+SELECT partner_id,
+  CAST(count(*) AS BIGINT) AS orders,
+  CAST(sum(order_total) AS DECIMAL(28,4)) AS gross_revenue,
+  CAST(sum(order_total - platform_commission) AS DECIMAL(29,4)) AS partner_net_revenue,
+  CAST(sum(platform_commission) AS DECIMAL(20,2)) AS platform_revenue,
+  CAST(sum(cashback_redeemed) AS DECIMAL(20,2)) AS cashback_redeemed,
+  CAST(sum(discount) AS DECIMAL(20,2)) AS total_discounts,
+  CAST(sum(platform_discount_share) AS DECIMAL(20,2)) AS platform_discount_cost,
+  CAST(sum(merchant_discount_share) AS DECIMAL(20,2)) AS partner_discount_cost,
+  CAST(sum(platform_cashback_share) AS DECIMAL(20,2)) AS platform_cashback_cost,
+  CAST(sum(merchant_cashback_share) AS DECIMAL(20,2)) AS partner_cashback_cost,
+  min(order_date) AS first_order_date,
+  max(order_date) AS last_order_date
+FROM clean_orders GROUP BY partner_id"""
+
+CUSTOMER_STATE_AS_OF_SQL = _with(
+    _CLEAN,
+    "\nupto AS (SELECT * FROM clean_orders WHERE order_date IS NOT NULL AND order_date <= DATE '2024-12-31')",
+    _LEDGER_OF.format(name="ledger", src="upto"),
+    _SNAPSHOT,
+) + "SELECT * FROM snapshot"
+
+TOP_CUSTOMERS_BY_CLTV_SQL = _with(_CLEAN, _LEDGER, _SNAPSHOT) + """
+SELECT CAST(row_number() OVER (ORDER BY total_cltv DESC NULLS LAST, customer_id) AS INTEGER) AS position,
+  customer_id, total_cltv, total_orders, total_gross_revenue
+FROM snapshot WHERE customer_id IS NOT NULL
+ORDER BY total_cltv DESC NULLS LAST, customer_id LIMIT 100"""
+
+INACTIVE_CUSTOMERS_SQL = _with(_CLEAN) + """,
+latest AS (SELECT max(order_date) AS d FROM clean_orders),
+per AS (
+  SELECT customer_id, max(order_date) AS last_order_date, count(*) AS total_orders,
+         sum(platform_commission) AS total_cltv
+  FROM clean_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT customer_id, last_order_date, CAST(latest.d - last_order_date AS INTEGER) AS days_inactive,
+  CAST(total_orders AS BIGINT) AS total_orders, CAST(total_cltv AS DECIMAL(20,2)) AS total_cltv
+FROM per, latest WHERE latest.d - last_order_date > 90"""
+
+RFM_SEGMENT_COUNTS_SQL = (
+    "WITH tiers AS (" + RFM_TIERS_SQL + ")\n"
+    + """SELECT activity_status, frequency_segment, monetary_segment,
+  CAST(count(*) AS BIGINT) AS customers,
+  CAST(sum(total_gross_revenue) AS DECIMAL(38,4)) AS total_gross_revenue,
+  CAST(sum(order_count) AS BIGINT) AS orders
+FROM tiers GROUP BY 1, 2, 3"""
+)
+
+ACQUISITION_CAMPAIGN_VALUE_SQL = _with(_CLEAN, _LEDGER, _SNAPSHOT) + """
+SELECT acquisition_campaign,
+  CAST(count(*) AS BIGINT) AS customers,
+  CAST(sum(total_cltv) AS DECIMAL(30,2)) AS total_cltv,
+  CAST(sum(total_gross_revenue) AS DECIMAL(38,4)) AS total_gross_revenue,
+  CAST(sum(total_orders) AS BIGINT) AS orders,
+  CAST(sum(total_orders) AS DOUBLE) / count(*) AS orders_per_customer
+FROM snapshot GROUP BY acquisition_campaign"""
+
+CASHBACK_STATUS_BY_CAMPAIGN_SQL = _with(_CLEAN) + """
+SELECT campaign_name,
+  CASE WHEN cashback_gained IS NULL THEN 'No Cashback'
+       WHEN cashback_remaining < cashback_gained THEN 'Used The Promo'
+       ELSE 'Not Used' END AS cashback_promo_status,
+  CAST(count(*) AS BIGINT) AS orders,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM clean_orders GROUP BY 1, 2"""
+
+ORDER_GAP_DISTRIBUTION_SQL = _with(_CLEAN, _LEDGER) + """
+SELECT days_since_last_order AS gap_days, CAST(count(*) AS BIGINT) AS orders,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM ledger WHERE days_since_last_order IS NOT NULL GROUP BY 1"""
+
+DISCOUNT_DEPTH_BY_CAMPAIGN_SQL = _with(_CLEAN) + """
+SELECT campaign_name, CAST(floor(discount_percentage / 10) * 10 AS INTEGER) AS band,
+  CAST(count(*) AS BIGINT) AS orders,
+  CAST(sum(discount) AS DECIMAL(20,2)) AS discount,
+  CAST(sum(order_total) AS DECIMAL(28,4)) AS revenue
+FROM clean_orders
+WHERE campaign_name IS NOT NULL AND campaign_name <> 'NO PROMO' AND discount_percentage IS NOT NULL
+GROUP BY 1, 2"""
+
+CUSTOMER_MONTH_END_BALANCES_SQL = _with(_CLEAN, _LEDGER) + """
+SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+  running_gross_revenue, running_cashback_earned, running_cashback_redeemed, running_cltv,
+  running_total_orders
+FROM ledger
+QUALIFY row_number() OVER (PARTITION BY customer_id, date_trunc('month', order_date)
+                           ORDER BY running_total_orders DESC) = 1"""
+
+PARTNER_MONTH_END_BALANCES_SQL = _with(_CLEAN, _PARTNER_LEDGER) + """
+SELECT partner_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+  running_gross_revenue, running_partner_net_revenue, running_platform_revenue,
+  running_total_discounts, running_total_orders, running_platform_discount_cost,
+  running_partner_discount_cost, running_platform_cashback_cost, running_partner_cashback_cost
+FROM partner_ledger
+QUALIFY row_number() OVER (PARTITION BY partner_id, date_trunc('month', order_date)
+                           ORDER BY running_total_orders DESC) = 1"""
+
+ZONE_CUISINE_MONTHLY_SQL = _with(_CLEAN) + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, zone, cuisine,
+  CAST(count(*) AS BIGINT) AS orders,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+  CAST(sum(order_total) AS DECIMAL(28,4)) AS revenue,
+  CAST(sum(platform_commission) AS DECIMAL(20,2)) AS commission
+FROM clean_orders GROUP BY 1, 2, 3"""
+
+PARTNER_MONTHLY_REVENUE_SQL = _with(_CLEAN) + """
+SELECT partner_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+  CAST(count(*) AS BIGINT) AS orders,
+  CAST(sum(order_total) AS DECIMAL(28,4)) AS gross_revenue,
+  CAST(sum(order_total - platform_commission) AS DECIMAL(29,4)) AS partner_net_revenue,
+  CAST(sum(platform_commission) AS DECIMAL(20,2)) AS commission,
+  CAST(sum(platform_discount_share) AS DECIMAL(20,2)) AS platform_discount_cost,
+  CAST(sum(merchant_discount_share) AS DECIMAL(20,2)) AS partner_discount_cost,
+  CAST(sum(platform_cashback_share) AS DECIMAL(20,2)) AS platform_cashback_cost,
+  CAST(sum(merchant_cashback_share) AS DECIMAL(20,2)) AS partner_cashback_cost
+FROM clean_orders GROUP BY 1, 2"""
+
+CAMPAIGN_TOTALS_SQL = _with(_CLEAN) + """
+SELECT campaign_name,
+  CAST(count(order_id) AS BIGINT) AS conversions,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+  CAST(sum(order_total) AS DECIMAL(28,4)) AS revenue,
+  CAST(sum(platform_commission) AS DECIMAL(20,2)) AS ad_profit,
+  CAST(sum(discount) AS DECIMAL(20,2)) AS ad_spend,
+  CAST(sum(cashback_gained) AS DECIMAL(20,2)) AS incentives,
+  CAST(sum(discount + cashback_gained) AS DECIMAL(21,2)) AS campaign_cost,
+  min(order_date) AS first_day, max(order_date) AS last_day
+FROM clean_orders WHERE campaign_name IS NOT NULL AND campaign_name <> 'NO PROMO'
+GROUP BY campaign_name"""
+
+DAILY_ORDER_TOTALS_SQL = _with(_CLEAN) + """
+SELECT order_date,
+  CAST(count(*) AS BIGINT) AS orders,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+  CAST(sum(order_total) AS DECIMAL(28,4)) AS revenue,
+  CAST(sum(platform_commission) AS DECIMAL(20,2)) AS commission,
+  CAST(sum(discount) AS DECIMAL(20,2)) AS discount,
+  CAST(sum(cashback_gained) AS DECIMAL(20,2)) AS cashback_earned,
+  CAST(sum(cashback_redeemed) AS DECIMAL(20,2)) AS cashback_redeemed
+FROM clean_orders GROUP BY order_date"""
+
+PARTNER_KEY_MAP_SQL = _with(_CLEAN) + """
+SELECT store_name, branch_name, md5(store_name || branch_name) AS partner_id,
+  CAST(count(*) AS BIGINT) AS orders, min(order_date) AS first_order_date,
+  max(order_date) AS last_order_date
+FROM clean_orders GROUP BY store_name, branch_name"""
+
+CHECK_UNIQUE_KEYS_SQL = _with(_CLEAN, _LEDGER, _SNAPSHOT) + """
+SELECT 'customer_snapshot' AS model, customer_id AS key_value, CAST(count(*) AS BIGINT) AS occurrences
+FROM snapshot WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'clean_orders', order_id, CAST(count(*) AS BIGINT)
+FROM clean_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
+
+_SNAPSHOT_NULLS = """
+snapshot_nulls AS (
+  SELECT 'customer_snapshot' AS model, c AS column_name, CAST(n AS BIGINT) AS null_rows,
+         CAST(t AS BIGINT) AS total_rows
+  FROM (SELECT count(*) AS t,
+          count(*) FILTER (WHERE customer_id IS NULL) AS customer_id,
+          count(*) FILTER (WHERE total_gross_revenue IS NULL) AS total_gross_revenue,
+          count(*) FILTER (WHERE total_cashback_earned IS NULL) AS total_cashback_earned,
+          count(*) FILTER (WHERE total_cashback_redeemed IS NULL) AS total_cashback_redeemed,
+          count(*) FILTER (WHERE total_discount_applied IS NULL) AS total_discount_applied,
+          count(*) FILTER (WHERE total_cltv IS NULL) AS total_cltv,
+          count(*) FILTER (WHERE total_orders IS NULL) AS total_orders,
+          count(*) FILTER (WHERE last_order_date IS NULL) AS last_order_date,
+          count(*) FILTER (WHERE last_order_id IS NULL) AS last_order_id
+        FROM snapshot)
+  UNPIVOT (n FOR c IN (customer_id, total_gross_revenue, total_cashback_earned,
+      total_cashback_redeemed, total_discount_applied, total_cltv, total_orders,
+      last_order_date, last_order_id))
+)"""
+
+CHECK_NOT_NULL_SQL = _with(_CLEAN, _LEDGER, _SNAPSHOT, _SNAPSHOT_NULLS) + """
+SELECT * FROM snapshot_nulls
+UNION ALL
+SELECT 'clean_orders', c, CAST(n AS BIGINT), CAST(t AS BIGINT)
+FROM (SELECT count(*) AS t,
+        count(*) FILTER (WHERE order_id IS NULL) AS order_id,
+        count(*) FILTER (WHERE order_date IS NULL) AS order_date,
+        count(*) FILTER (WHERE customer_id IS NULL) AS customer_id
+      FROM clean_orders)
+UNPIVOT (n FOR c IN (order_id, order_date, customer_id))"""
+
+RUN_SNAPSHOT_TESTS_SQL = _with(_CLEAN, _LEDGER, _SNAPSHOT, _SNAPSHOT_NULLS) + """,
+tests AS (
+  SELECT 'unique' AS test, 'customer_id' AS column_name, CAST(count(*) AS BIGINT) AS failures
+  FROM (SELECT customer_id FROM snapshot WHERE customer_id IS NOT NULL
+        GROUP BY customer_id HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'not_null', column_name, null_rows FROM snapshot_nulls
+)
+SELECT test, column_name, failures, failures = 0 AS passed FROM tests"""
+
+DUPLICATE_ORDERS_REPORT_SQL = """
+WITH records AS (
+  SELECT index_id, order_id, date, customer_id, zone, cuisine, store_name, branch_name, promo_id,
+         promo_name, cashback_expiration_date, gmv, platform_commission, cashback_gained,
+         cashback_remaining_snapshot, discount, platform_discount_share, merchant_discount_share,
+         cashback_redeemed, platform_cashback_share, merchant_cashback_share, count(*) AS n
+  FROM order_log GROUP BY ALL
+)
+SELECT order_id, CAST(sum(n) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS distinct_records,
+  list_sort(list(DISTINCT index_id)) AS index_ids, count(*) > 1 AS conflicting
+FROM records GROUP BY order_id HAVING sum(n) > 1"""
+
+PARTNER_KEY_COLLISIONS_SQL = _with(_CLEAN) + """
+SELECT partner_id, CAST(count(DISTINCT (store_name, branch_name)) AS BIGINT) AS pairs,
+  CAST(count(*) AS BIGINT) AS orders
+FROM clean_orders WHERE partner_id IS NOT NULL
+GROUP BY partner_id HAVING count(DISTINCT (store_name, branch_name)) >= 2"""
+
+CAMPAIGN_NAME_VARIANTS_SQL = """
+WITH names AS (
+  SELECT promo_name,
+         lower(regexp_replace(regexp_replace(promo_name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS normal_name,
+         count(*) AS n
+  FROM order_log WHERE promo_name IS NOT NULL GROUP BY promo_name
+)
+SELECT normal_name, list_sort(list(promo_name)) AS spellings, CAST(sum(n) AS BIGINT) AS orders
+FROM names GROUP BY normal_name HAVING count(*) >= 2"""
+
+SHARE_CONSISTENCY_CHECK_SQL = """
+SELECT 'discount_split' AS rule,
+  CAST(count(*) FILTER (WHERE platform_discount_share + merchant_discount_share <> discount) AS BIGINT) AS failing_rows,
+  CAST(count(*) AS BIGINT) AS checked_rows
+FROM order_log
+WHERE discount IS NOT NULL AND platform_discount_share IS NOT NULL AND merchant_discount_share IS NOT NULL
+UNION ALL
+SELECT 'cashback_split',
+  CAST(count(*) FILTER (WHERE platform_cashback_share + merchant_cashback_share <> cashback_gained) AS BIGINT),
+  CAST(count(*) AS BIGINT)
+FROM order_log
+WHERE cashback_gained IS NOT NULL AND platform_cashback_share IS NOT NULL AND merchant_cashback_share IS NOT NULL"""
+
+NULL_PARTNER_ORDERS_SQL = """
+SELECT CASE WHEN store_name IS NULL AND branch_name IS NULL THEN 'both'
+            WHEN store_name IS NULL THEN 'store' ELSE 'branch' END AS missing_part,
+  CAST(count(*) AS BIGINT) AS orders,
+  CAST(sum(gmv) AS DECIMAL(28,4)) AS revenue,
+  CAST(count(DISTINCT store_name) AS BIGINT) AS stores
+FROM order_log WHERE store_name IS NULL OR branch_name IS NULL GROUP BY 1"""
+
+RECONCILE_MODELS_SQL = (
+    "WITH tiers AS (" + RFM_TIERS_SQL + "),\n"
+    + _CLEAN + "," + _LEDGER + "," + _SNAPSHOT + "," + _PARTNER_LEDGER + """,
+growth AS (""" + MONTHLY_GROWTH_SQL + """),
+campaigns AS (""" + CAMPAIGN_LEDGER_SQL + """),
+orders AS (SELECT CAST(count(order_id) AS DECIMAL(38,4)) AS v FROM clean_orders),
+revenue AS (SELECT CAST(sum(order_total) AS DECIMAL(38,4)) AS v FROM clean_orders),
+checks AS (
+  SELECT 'snapshot_orders' AS "check", (SELECT CAST(sum(total_orders) AS DECIMAL(38,4)) FROM snapshot) AS l,
+         (SELECT v FROM orders) AS r
+  UNION ALL SELECT 'growth_orders', (SELECT CAST(sum(total_orders) AS DECIMAL(38,4)) FROM growth),
+         (SELECT v FROM orders)
+  UNION ALL SELECT 'growth_revenue', (SELECT CAST(sum(total_revenue) AS DECIMAL(38,4)) FROM growth),
+         (SELECT v FROM revenue)
+  UNION ALL SELECT 'snapshot_revenue', (SELECT CAST(sum(total_gross_revenue) AS DECIMAL(38,4)) FROM snapshot),
+         (SELECT v FROM revenue)
+  UNION ALL SELECT 'partner_orders',
+         (SELECT CAST(sum(m) AS DECIMAL(38,4)) FROM (SELECT max(running_total_orders) AS m
+                                                     FROM partner_ledger GROUP BY partner_id)),
+         (SELECT v FROM orders)
+  UNION ALL SELECT 'campaign_conversions',
+         (SELECT CAST(sum(c) AS DECIMAL(38,4)) FROM (
+            SELECT running_total_conversions AS c FROM campaigns
+            QUALIFY row_number() OVER (PARTITION BY campaign_name
+                                       ORDER BY order_date DESC NULLS FIRST) = 1)),
+         (SELECT CAST(count(order_id) AS DECIMAL(38,4)) FROM clean_orders
+          WHERE campaign_name IS NOT NULL AND campaign_name <> 'NO PROMO')
+  UNION ALL SELECT 'rfm_customers', (SELECT CAST(count(*) AS DECIMAL(38,4)) FROM tiers),
+         (SELECT CAST(count(*) AS DECIMAL(38,4)) FROM snapshot)
+)
+SELECT "check", l AS left_value, r AS right_value, l IS NOT DISTINCT FROM r AS matches FROM checks"""
+)
