@@ -11,10 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.plans import checks, estimates, growth, models, reports
+from ledgerline.operators.merge import multiset_difference
+from ledgerline.plans import checks, estimates, growth, models, refresh, reports, warehouse
+from ledgerline.plans.warehouse import ModelStore
 from ledgerline.session import new_run_folder
-from ledgerline.sources.tables import read_raw_orders, table_path
+from ledgerline.sources.tables import read_arrivals, read_raw_orders, table_path
 
 
 def raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,3 +299,194 @@ def detect_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     for t in DELIVERIES[1:]:
         found += checks.schema_drift(history, spark.read.parquet(table_path(source_dir, t)).schema, t)
     return spark.createDataFrame(found, checks.DRIFT_SCHEMA)
+
+
+# Stored models and incremental refresh ---------------------------------------------
+
+def arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_arrivals(spark, table_path(source_dir, "order_arrivals"))
+
+
+def drifted_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_arrivals(spark, table_path(source_dir, "order_arrivals_v2"), drifted=True)
+
+
+def new_store(spark: SparkSession, purpose: str) -> ModelStore:
+    return ModelStore(spark, new_run_folder(spark, purpose))
+
+
+def build_all_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store all eight models from the order history; row count per model."""
+    return warehouse.build_all_models(new_store(spark, "build"), raw_orders(spark, source_dir))
+
+
+def refreshed_store(spark: SparkSession, source_dir: str, only: list[str] | None = None, stop=None) -> ModelStore:
+    """A store built from the history and refreshed with every delivered batch."""
+    needed = refresh.needed_for(only or warehouse.MODEL_ORDER)
+    store = new_store(spark, "refresh")
+    warehouse.build_all_models(store, raw_orders(spark, source_dir), only=needed)
+    refresh.refresh_from_deliveries(store, arrivals(spark, source_dir), only=needed, stop=stop)
+    return store
+
+
+def refresh_all_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply every delivery to all eight stored models; row count per model afterwards."""
+    return refreshed_store(spark, source_dir).counts()
+
+
+def refresh_clean_orders(spark: SparkSession, source_dir: str, lookback_days: int = 0) -> DataFrame:
+    """The clean order table after keyed, watermarked appends of every delivery."""
+    store = new_store(spark, "refresh")
+    warehouse.build_all_models(store, raw_orders(spark, source_dir), only={"clean_orders"})
+    refresh.load_deliveries(store, arrivals(spark, source_dir), lookback_days)
+    return store.read("clean_orders")
+
+
+def _refreshed_model(spark: SparkSession, source_dir: str, model: str) -> DataFrame:
+    return refreshed_store(spark, source_dir, only=[model]).read(model)
+
+
+def refresh_order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order fact table after every delivery."""
+    return _refreshed_model(spark, source_dir, "order_facts")
+
+
+def refresh_customer_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer ledger after every delivery."""
+    return _refreshed_model(spark, source_dir, "customer_ledger")
+
+
+def refresh_partner_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The partner ledger after every delivery."""
+    return _refreshed_model(spark, source_dir, "partner_ledger")
+
+
+def refresh_campaign_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The campaign ledger after every delivery."""
+    return _refreshed_model(spark, source_dir, "campaign_ledger")
+
+
+def refresh_customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer snapshot after every delivery."""
+    return _refreshed_model(spark, source_dir, "customer_snapshot")
+
+
+def refresh_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly growth table after every delivery."""
+    return _refreshed_model(spark, source_dir, "monthly_growth")
+
+
+def refresh_rfm_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The RFM tiers after every delivery."""
+    return _refreshed_model(spark, source_dir, "rfm_tiers")
+
+
+def arrival_acceptance_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivered row accounted for: accepted, known, undated or late, per batch."""
+    store = new_store(spark, "acceptance")
+    warehouse.build_all_models(store, raw_orders(spark, source_dir), only={"clean_orders"})
+    tagged = refresh.load_deliveries(store, arrivals(spark, source_dir), tag_outcomes=True)
+    return tagged.groupBy("batch_no", "outcome").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders")
+    )
+
+
+def rebuild_from_store(store: ModelStore, history: DataFrame) -> dict[str, DataFrame]:
+    """All eight models rebuilt from scratch over the history plus every accepted batch."""
+    accepted = [store.read_batch(c.batch) for c in store.commits() if c.model == refresh.ACCEPT]
+    clean_rows = models.clean_orders(history)
+    for b in accepted:
+        clean_rows = clean_rows.unionByName(b)
+    ledger = models.customer_ledger(clean_rows)
+    snap = models.customer_snapshot(ledger)
+    facts = models.order_facts(clean_rows)
+    return {
+        "clean_orders": clean_rows,
+        "order_facts": facts,
+        "customer_ledger": ledger,
+        "partner_ledger": models.partner_ledger(clean_rows),
+        "campaign_ledger": models.campaign_ledger(clean_rows),
+        "customer_snapshot": snap,
+        "monthly_growth": growth.monthly_growth(facts),
+        "rfm_tiers": models.rfm_tiers(snap),
+    }
+
+
+def compare_with_rebuild(store: ModelStore, history: DataFrame) -> DataFrame:
+    rebuilt = rebuild_from_store(store, history)
+    rows = []
+    for m in warehouse.MODEL_ORDER:
+        stored = store.read(m)
+        cols = [c for c in stored.columns if c != "created_at"]
+        a, b = rebuilt[m].select(*cols), stored.select(*cols)
+        rows.append((m, multiset_difference(a, b), multiset_difference(b, a)))
+    return store.spark.createDataFrame(rows, "model string, missing_rows bigint, extra_rows bigint")
+
+
+def refresh_equals_rebuild_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each refreshed model compared with a rebuild over the same accepted orders."""
+    store = refreshed_store(spark, source_dir)
+    return compare_with_rebuild(store, raw_orders(spark, source_dir))
+
+
+def rfm_tier_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer moves between RFM tiers from the history build to the refreshed state."""
+    before = models.rfm_tiers(snapshot(spark, source_dir))
+    after = refreshed_store(spark, source_dir, only=["rfm_tiers"]).read("rfm_tiers")
+    return reports.rfm_tier_transitions(before, after)
+
+
+def resume_interrupted_refresh(spark: SparkSession, source_dir: str, stops: int = 4) -> DataFrame:
+    """A refresh stopped part-way `stops` times (after a step of a batch), then resumed to the end.
+
+    The stops fall after the accepted rows are stored, after the clean orders are
+    appended, and after later models, of different batches. Each restart opens
+    the store afresh from its commit log, as a new process would.
+    """
+    root = new_run_folder(spark, "resume")
+    warehouse.build_all_models(ModelStore(spark, root), raw_orders(spark, source_dir))
+    points = [(refresh.ACCEPT, 1), ("clean_orders", 2), ("customer_ledger", 3), ("campaign_ledger", 5),
+              ("monthly_growth", 8)][:stops]
+    pending = list(points)
+
+    def stop(model: str, batch: int) -> None:
+        if pending and (model, batch) == pending[0]:
+            pending.pop(0)
+            raise refresh.RunStopped(f"stopped after {model} of batch {batch}")
+
+    deliveries = arrivals(spark, source_dir)
+    while True:
+        store = ModelStore(spark, root)
+        try:
+            refresh.refresh_from_deliveries(store, deliveries, stop=stop)
+            break
+        except refresh.RunStopped:
+            continue
+    return ModelStore(spark, root).counts()
+
+
+def replay_batches_to_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history loaded month by month through the incremental path from empty models."""
+    raw = raw_orders(spark, source_dir)
+    month = F.trunc(F.try_to_date(F.substring("date", 1, 10), "yyyy-MM-dd"), "month")
+    batches = raw.withColumn("batch_no", (F.year(month) * 100 + F.month(month)).cast("long")).where(
+        F.col("batch_no").isNotNull()
+    )
+    store = new_store(spark, "replay")
+    warehouse.build_all_models(store, raw.where(F.lit(False)))
+    refresh.refresh_from_deliveries(store, batches)
+    rows = []
+    stored = 0
+    for c in [c for c in store.commits() if c.model == "clean_orders" and c.kind == "append"]:
+        accepted = store.read_batch(c.batch).count()
+        stored += accepted
+        rows.append((dt.date(c.batch // 100, c.batch % 100, 1), accepted, stored))
+    return spark.createDataFrame(rows, "batch_month date, accepted_rows bigint, stored_rows bigint")
+
+
+def sync_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean order table after deliveries in a changed layout (zone dropped, channel added)."""
+    store = new_store(spark, "drift")
+    warehouse.build_all_models(store, raw_orders(spark, source_dir), only={"clean_orders"})
+    refresh.load_deliveries(store, drifted_arrivals(spark, source_dir))
+    return store.read("clean_orders")
