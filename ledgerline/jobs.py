@@ -18,6 +18,7 @@ from ledgerline.plans import checks, estimates, growth, models, refresh, reports
 from ledgerline.plans.warehouse import ModelStore
 from ledgerline.session import new_run_folder
 from ledgerline.sources.tables import read_arrivals, read_raw_orders, table_path
+from ledgerline.streaming import deliveries
 
 
 def raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -490,3 +491,58 @@ def sync_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse.build_all_models(store, raw_orders(spark, source_dir), only={"clean_orders"})
     refresh.load_deliveries(store, drifted_arrivals(spark, source_dir))
     return store.read("clean_orders")
+
+
+# Streaming ------------------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    schema = spark.read.parquet(table_path(source_dir, table)).schema
+    return deliveries.delivery_stream(spark, source_dir, schema, file_glob=f"{table}.parquet")
+
+
+def stream_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders streamed into clean form, each new order id once."""
+    run = new_run_folder(spark, "stream-clean")
+    return deliveries.stream_clean_orders(
+        spark, clean(spark, source_dir), _stream_of(spark, source_dir, "order_arrivals"),
+        f"{run}/clean_orders", f"{run}/_checkpoint",
+    )
+
+
+def stream_campaign_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-campaign daily totals over the streamed clean orders."""
+    run = new_run_folder(spark, "stream-campaigns")
+    sink = f"{run}/clean_orders"
+    loaded = deliveries.stream_clean_orders(
+        spark, clean(spark, source_dir), _stream_of(spark, source_dir, "order_arrivals"),
+        sink, f"{run}/_checkpoint_clean",
+    )
+    return deliveries.stream_campaign_daily_totals(
+        spark, sink, loaded.schema, f"{run}/campaign_daily", f"{run}/_checkpoint_totals"
+    )
+
+
+def stream_late_order_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery, rows dated before the order-date watermark already reached."""
+    run = new_run_folder(spark, "stream-late")
+    return deliveries.stream_late_order_monitor(
+        spark, clean(spark, source_dir), _stream_of(spark, source_dir, "order_arrivals"),
+        f"{run}/monitor", f"{run}/_checkpoint",
+    )
+
+
+def stream_drifted_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries in a changed layout streamed into the clean order table."""
+    store = new_store(spark, "stream-drift")
+    warehouse.build_all_models(store, raw_orders(spark, source_dir), only={"clean_orders"})
+    return deliveries.stream_drifted_deliveries(
+        store, _stream_of(spark, source_dir, "order_arrivals_v2"), f"{store.root}/_checkpoint"
+    )
+
+
+def stream_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries streamed into all stored models; the monthly growth table afterwards."""
+    store = new_store(spark, "stream-models")
+    warehouse.build_all_models(store, raw_orders(spark, source_dir))
+    deliveries.stream_into_models(store, _stream_of(spark, source_dir, "order_arrivals"), f"{store.root}/_checkpoint")
+    return store.read("monthly_growth")

@@ -29,13 +29,14 @@ def _as_double(c: Column, dtype: T.DataType) -> Column:
     return c.cast("double")
 
 
-def rank_of_values(df: DataFrame, col: str, buckets: int = BUCKETS, broadcast_values: int = BROADCAST_VALUES):
+def rank_of_values(df: DataFrame, col: str, n_values: int, buckets: int = BUCKETS,
+                   broadcast_values: int = BROADCAST_VALUES):
     """(values, small): one row per distinct value of `col` (NULL included) with `_below`,
-    the number of rows ordered strictly before it, NULLs last. `small` tells whether
-    the table was proven small enough to broadcast."""
+    the number of rows ordered strictly before it, NULLs last. `n_values` is the exact
+    number of distinct values; `small` tells whether the table is small enough to
+    broadcast."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(col).asc_nulls_last()
-    n_values = counts.limit(broadcast_values + 1).count()
     if n_values <= broadcast_values:
         w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         ranked = counts.select(col, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_below"))
@@ -67,10 +68,16 @@ def percent_ranks(df: DataFrame, ranks: dict[str, str], **kw) -> DataFrame:
     rank = rows strictly before / (n - 1) as a double, NULLs after every value and
     tied with each other; 0 when n = 1 (and for every row when n = 0).
     """
-    n = df.count()
+    cols = list(ranks.values())
+    # Row count and exact distinct-value counts (NULL counted as a value) in one scan.
+    sizes = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[(F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).alias(f"d{i}") for i, c in enumerate(cols)],
+    ).first()
+    n = sizes["n"]
     out = df
-    for name, col in ranks.items():
-        values, small = rank_of_values(df, col, **kw)
+    for i, (name, col) in enumerate(ranks.items()):
+        values, small = rank_of_values(df, col, sizes[f"d{i}"] or 0, **kw)
         denom = float(n - 1) if n > 1 else None
         values = values.select(
             F.col(col).alias("_v"),

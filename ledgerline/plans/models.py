@@ -37,14 +37,16 @@ from ledgerline.sources.schema import FACT_COLUMNS, SHARES
 ORDER_TIES = ["order_id", "index_id"]
 
 
-def clean_orders(raw: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def clean_orders(raw: DataFrame, as_of: datetime | None = None, carry: list[str] | None = None) -> DataFrame:
     """Type, rename and enrich every raw order record; nothing is filtered.
 
     Dates keep the first ten characters of the text; amounts other than the
     order value are rounded to cents; partner_id hashes store and branch; the
-    discount percentage uses the raw, unrounded amounts.
+    discount percentage uses the raw, unrounded amounts. A delivery without
+    `zone` gives a table without it; a `channel` column is kept, and so are the
+    columns named in `carry` (both before created_at).
     """
-    extra = [c for c in raw.columns if c == "channel"]
+    extra = [c for c in raw.columns if c == "channel"] + list(carry or [])
     return raw.select(
         "index_id",
         "order_id",

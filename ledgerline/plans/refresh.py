@@ -340,7 +340,7 @@ def load_deliveries(
             store.replace("clean_orders", sync_columns(stored, converted.schema), -b)
             stored = store.read("clean_orders")
         bound = lower_bound(watermark(stored, "order_date"), lookback_days)
-        tagged = classify_rows(converted, stored, bound)
+        tagged = classify_rows(converted, stored, bound).withColumn("batch_no", F.lit(b).cast("long"))
         path = f"{store.root}/_outcomes/batch-{b}"
         tagged.write.mode("overwrite").parquet(path)
         tagged_paths.append(path)
