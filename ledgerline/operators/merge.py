@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,10 +48,26 @@ def assert_unique(batch: DataFrame, keys: list[str]) -> None:
         raise DuplicateKeys(f"key {dict((k, dup[0][k]) for k in keys)} occurs {dup[0]['count']} times in the batch")
 
 
+def reject_repeated_keys(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """`batch` unchanged, but the job fails if a key occurs twice.
+
+    The check is a window over the key inside the same plan (no separate job); a
+    batch that is already partitioned by the key, such as a grouped result, adds
+    no shuffle for it.
+    """
+    repeated = F.count(F.lit(1)).over(Window.partitionBy(*keys)) > 1
+    first = keys[0]
+    guarded = F.when(repeated, F.raise_error(F.lit(f"upsert batch repeats a key of {keys}"))).otherwise(F.col(first))
+    return batch.withColumn(first, guarded.cast(batch.schema[first].dataType))
+
+
 def upsert(target: DataFrame, batch: DataFrame, keys: list[str], check: bool = True) -> DataFrame:
-    """Replace target rows whose key is in `batch`, insert the rest; nothing is deleted."""
+    """Replace target rows whose key is in `batch`, insert the rest; nothing is deleted.
+
+    With `check`, a batch holding a key twice fails the job instead of merging.
+    """
     if check:
-        assert_unique(batch, keys)
+        batch = reject_repeated_keys(batch, keys)
     kept = without_keys(target, keys_of(batch, keys), keys)
     return kept.unionByName(batch.select(*target.columns))
 

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,11 +77,15 @@ def classify_rows(converted: DataFrame, known_ids: DataFrame, bound: dt.date | N
 
 
 def accept_rows(converted: DataFrame, stored_clean: DataFrame, lookback_days: int = 0) -> DataFrame:
-    """Rows of a converted batch that the clean order table accepts."""
-    bound = lower_bound(watermark(stored_clean, "order_date"), lookback_days)
-    dated = converted.where(F.col("order_date").isNotNull())
-    if bound is not None:
-        dated = dated.where(F.col("order_date") >= F.lit(bound))
+    """Rows of a converted batch that the clean order table accepts.
+
+    The watermark is a scalar subquery of the same plan (an empty table accepts
+    every dated row).
+    """
+    mark = stored_clean.agg(F.date_sub(F.max("order_date"), lookback_days).alias("w")).scalar()
+    dated = converted.where(
+        F.col("order_date").isNotNull() & F.coalesce(F.col("order_date") >= mark, F.lit(True))
+    )
     return append_new_keys(dated, stored_clean, "order_id")
 
 
@@ -173,12 +178,10 @@ def refresh_monthly_growth(table: DataFrame, facts: DataFrame, snapshot: DataFra
     New customers per month come from the snapshot's first order dates, which
     cover the whole history, so the fact table is only read from that month on.
     """
-    m0 = batch.agg(F.min(month_start("order_date")).alias("m")).first()["m"]
-    if m0 is None:
-        return table
-    recent = facts.where(F.col("order_date") >= F.lit(m0))
+    m0 = batch.agg(F.min(month_start("order_date")).alias("m")).scalar()
+    recent = facts.where(F.col("order_date") >= m0)
     firsts = snapshot.select("customer_id", month_start("first_order_date").alias("first_order_month"))
-    new = growth.new_customers_per_month(firsts).where(F.col("month") >= F.lit(m0))
+    new = growth.new_customers_per_month(firsts).where(F.col("month") >= m0)
     restated = growth.assemble_growth(growth.monthly_totals(recent), new)
     return upsert(table, restated.select(*table.columns), ["month"], check=False)
 
@@ -201,6 +204,7 @@ def apply_batch(
     lookback_days: int = 0,
     only: Iterable[str] | None = None,
     stop: StopHook | None = None,
+    parallel: bool = True,
 ) -> None:
     """Apply one delivery to the stored models, skipping steps the commit log records.
 
@@ -223,56 +227,43 @@ def apply_batch(
             stop(ACCEPT, batch_no)
     batch = store.read_batch(batch_no)
 
-    step("clean_orders", lambda: store.append("clean_orders", batch, batch_no))
-    step("order_facts", lambda: store.append("order_facts", models.order_facts(batch), batch_no))
-    step(
-        "customer_ledger",
-        lambda: store.replace(
-            "customer_ledger",
-            refresh_customer_ledger(store.read("customer_ledger"), store.read("clean_orders"), batch),
-            batch_no,
-        ),
-    )
-    step(
-        "partner_ledger",
-        lambda: store.replace(
-            "partner_ledger",
-            refresh_partner_ledger(store.read("partner_ledger"), store.read("clean_orders"), batch),
-            batch_no,
-        ),
-    )
-    step(
-        "campaign_ledger",
-        lambda: store.replace(
-            "campaign_ledger",
-            refresh_campaign_ledger(store.read("campaign_ledger"), store.read("clean_orders"), batch),
-            batch_no,
-        ),
-    )
-    step(
-        "customer_snapshot",
-        lambda: store.replace(
-            "customer_snapshot",
-            refresh_customer_snapshot(store.read("customer_snapshot"), store.read("customer_ledger"), batch),
-            batch_no,
-        ),
-    )
-    step(
-        "monthly_growth",
-        lambda: store.replace(
-            "monthly_growth",
-            refresh_monthly_growth(
-                store.read("monthly_growth"), store.read("order_facts"), store.read("customer_snapshot"), batch
-            ),
-            batch_no,
-        ),
-    )
-    step(
-        "rfm_tiers",
-        lambda: store.replace(
-            "rfm_tiers", refresh_rfm_tiers(store.read("rfm_tiers"), store.read("customer_snapshot")), batch_no
-        ),
-    )
+    def replace(name: str, make: Callable[[], DataFrame]) -> Callable[[], None]:
+        return lambda: store.replace(name, make(), batch_no)
+
+    levels = [
+        [("clean_orders", lambda: store.append("clean_orders", batch, batch_no))],
+        [
+            ("order_facts", lambda: store.append("order_facts", models.order_facts(batch), batch_no)),
+            ("customer_ledger", replace("customer_ledger", lambda: refresh_customer_ledger(
+                store.read("customer_ledger"), store.read("clean_orders"), batch))),
+            ("partner_ledger", replace("partner_ledger", lambda: refresh_partner_ledger(
+                store.read("partner_ledger"), store.read("clean_orders"), batch))),
+            ("campaign_ledger", replace("campaign_ledger", lambda: refresh_campaign_ledger(
+                store.read("campaign_ledger"), store.read("clean_orders"), batch))),
+        ],
+        [("customer_snapshot", replace("customer_snapshot", lambda: refresh_customer_snapshot(
+            store.read("customer_snapshot"), store.read("customer_ledger"), batch)))],
+        [
+            ("monthly_growth", replace("monthly_growth", lambda: refresh_monthly_growth(
+                store.read("monthly_growth"), store.read("order_facts"), store.read("customer_snapshot"), batch))),
+            ("rfm_tiers", replace("rfm_tiers", lambda: refresh_rfm_tiers(
+                store.read("rfm_tiers"), store.read("customer_snapshot")))),
+        ],
+    ]
+    # Steps of one level read only models of earlier levels, so they run as
+    # concurrent Spark jobs; a level finishes before the next starts.
+    for level in levels:
+        todo = [(n, run) for n, run in level if n in wanted and not store.applied(n, batch_no)]
+        if len(todo) <= 1 or not parallel:
+            for n, run in todo:
+                step(n, run)
+            continue
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            futures = [pool.submit(step, n, run) for n, run in todo]
+            errors = [f.exception() for f in futures]
+        for e in errors:
+            if e is not None:
+                raise e
 
 
 DEPENDS = {

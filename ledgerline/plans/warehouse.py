@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,7 @@ class ModelStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits: list[Commit] | None = None
+        self._lock = threading.Lock()
 
     # -- commit log -------------------------------------------------------------
     @property
@@ -95,7 +97,12 @@ class ModelStore:
     def commits(self) -> list[Commit]:
         if self._commits is None:
             try:
-                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
+                rows = (
+                    self.spark.read.schema(_LOG_SCHEMA)
+                    .option("recursiveFileLookup", "true")
+                    .parquet(self.log_path)
+                    .collect()
+                )
             except Exception as e:
                 if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
                     raise
@@ -107,19 +114,25 @@ class ModelStore:
         return self._commits
 
     def _commit(self, c: Commit) -> None:
+        """Record a step. Each record is its own small folder, so steps of one batch
+        that run at the same time never write into the same folder."""
         row = [(c.model, c.batch, c.version, c.kind, c.schema, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self.commits().append(c)
+        path = f"{self.log_path}/{c.model}-{c.batch}-{c.version}-{c.kind}"
+        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+        with self._lock:
+            self.commits().append(c)
 
     def applied(self, model: str, batch: int) -> bool:
-        return any(c.model == model and c.batch == batch for c in self.commits())
+        with self._lock:
+            return any(c.model == model and c.batch == batch for c in self.commits())
 
     def last_batch(self, model: str) -> int | None:
         done = [c.batch for c in self.commits() if c.model == model]
         return max(done) if done else None
 
     def _current(self, model: str) -> Commit | None:
-        mine = [c for c in self.commits() if c.model == model and c.kind == "replace"]
+        with self._lock:
+            mine = [c for c in self.commits() if c.model == model and c.kind == "replace"]
         return max(mine, key=lambda c: c.version) if mine else None
 
     # -- locations --------------------------------------------------------------
@@ -172,7 +185,8 @@ class ModelStore:
         return self.read_batch(batch)
 
     def read_batch(self, batch: int) -> DataFrame:
-        c = [c for c in self.commits() if c.model == "_accepted" and c.batch == batch][-1]
+        with self._lock:
+            c = [c for c in self.commits() if c.model == "_accepted" and c.batch == batch][-1]
         return self.spark.read.schema(T.StructType.fromJson(json.loads(c.schema))).parquet(self.batch_path(batch))
 
     def counts(self) -> DataFrame:
