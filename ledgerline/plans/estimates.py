@@ -1,9 +1,12 @@
 """Fast approximate counts and quantiles for dashboards.
 
-Distinct counts use HyperLogLog++ sketches (`approx_count_distinct`), which merge
-partially before the shuffle, so a partner holding a third of all orders costs a
-fixed-size sketch per task. Quantiles use Spark's Greenwald-Khanna summaries
-(`percentile_approx`), with rank error bounded by 1 / accuracy.
+Distinct counts use Apache DataSketches HLL sketches (`hll_sketch_agg`). While a
+set is small the sketch keeps exact 26-bit hash coupons, so small groups come out
+exact; large groups switch to an HLL array with about 0.8% relative error at
+lg_k = 14. Sketches merge partially before the shuffle, so a partner holding a
+third of all orders costs one fixed-size sketch per task, and stored sketches can
+be unioned later (`hll_union_agg`) for other rollups. Quantiles use Spark's
+Greenwald-Khanna summaries (`percentile_approx`), rank error at most 1 / accuracy.
 """
 
 from __future__ import annotations
@@ -13,25 +16,30 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import month_start
 
-# Relative standard deviation of the distinct-count sketches (about 1%).
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: 2^14 registers, about 0.8% relative standard error.
+SKETCH_LG_K = 14
 # Quantile accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 # The RFM cut points and the deciles around them.
 REVENUE_QUANTILES = [0.1, 0.3, 0.5, 0.7, 0.9]
 
 
-def approx_monthly_active_customers(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(c: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Estimated number of distinct non-NULL values of `c` in a group (0 when none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("double")
+
+
+def approx_monthly_active_customers(clean: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct customers per month (NULL month included)."""
     return clean.groupBy(month_start("order_date").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers_estimate")
+        distinct_estimate("customer_id", lg_k).alias("active_customers_estimate")
     )
 
 
-def approx_partner_reach(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_partner_reach(clean: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct customers and exact orders per partner (NULL partner included)."""
     return clean.groupBy("partner_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate"),
+        distinct_estimate("customer_id", lg_k).alias("customers_estimate"),
         F.count(F.lit(1)).alias("orders"),
     )
 

@@ -117,7 +117,9 @@ class ModelStore:
         """Record a step. Each record is its own small folder, so steps of one batch
         that run at the same time never write into the same folder."""
         row = [(c.model, c.batch, c.version, c.kind, c.schema, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        path = f"{self.log_path}/{c.model}-{c.batch}-{c.version}-{c.kind}"
+        # Names starting with "_" or "." are hidden from Spark's file listing, so
+        # every record folder starts with a letter.
+        path = f"{self.log_path}/commit-{c.model.lstrip('_')}-{c.batch}-{c.version}-{c.kind}"
         self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
         with self._lock:
             self.commits().append(c)
