@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import multiset_difference
-from ledgerline.plans import checks, estimates, growth, models, refresh, reports, warehouse
+from ledgerline.plans import checks, estimates, growth, models, parity, refresh, reports, warehouse
 from ledgerline.plans.warehouse import ModelStore
 from ledgerline.session import new_run_folder
 from ledgerline.sources.tables import read_arrivals, read_raw_orders, table_path
@@ -73,14 +73,24 @@ def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return growth.monthly_growth(models.order_facts(clean(spark, source_dir)))
 
 
+def stored_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The snapshot written to the shared checkpoint folder (lineage cut).
+
+    Ranking reads the snapshot several times (a size probe, then one value count
+    per ranked column); reading it back from storage avoids recomputing the
+    ledger each time.
+    """
+    return snapshot(spark, source_dir).checkpoint(eager=True)
+
+
 def rfm_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and monetary tiers for every customer."""
-    return models.rfm_tiers(snapshot(spark, source_dir))
+    return models.rfm_tiers(stored_snapshot(spark, source_dir))
 
 
 def customer_percent_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The exact percent ranks behind the RFM tiers."""
-    return models.customer_percent_ranks(snapshot(spark, source_dir))
+    return models.customer_percent_ranks(stored_snapshot(spark, source_dir))
 
 
 def first_order_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,7 +147,7 @@ def inactive_customers(spark: SparkSession, source_dir: str, days: int = 90) ->
 
 def rfm_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size and revenue of each RFM tier combination."""
-    return reports.rfm_segment_counts(models.rfm_tiers(snapshot(spark, source_dir)))
+    return reports.rfm_segment_counts(models.rfm_tiers(stored_snapshot(spark, source_dir)))
 
 
 def acquisition_campaign_value(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -432,7 +442,7 @@ def refresh_equals_rebuild_check(spark: SparkSession, source_dir: str) -> DataFr
 
 def rfm_tier_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer moves between RFM tiers from the history build to the refreshed state."""
-    before = models.rfm_tiers(snapshot(spark, source_dir))
+    before = models.rfm_tiers(stored_snapshot(spark, source_dir))
     after = refreshed_store(spark, source_dir, only=["rfm_tiers"]).read("rfm_tiers")
     return reports.rfm_tier_transitions(before, after)
 
@@ -546,3 +556,40 @@ def stream_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse.build_all_models(store, raw_orders(spark, source_dir))
     deliveries.stream_into_models(store, _stream_of(spark, source_dir, "order_arrivals"), f"{store.root}/_checkpoint")
     return store.read("monthly_growth")
+
+
+def reference_parity_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The previous warehouse's literal incremental run next to the corrected one.
+
+    Both start from the models built over the history and take every delivery in
+    order. The literal run reads the raw source as it grows (history plus the
+    deliveries so far); the corrected run is a rebuild over the accepted orders.
+    One row per model: both row counts and the rows only the corrected run has
+    (missing) or only the literal run has (extra).
+    """
+    history = raw_orders(spark, source_dir)
+    delivered = arrivals(spark, source_dir)
+    literal = new_store(spark, "parity-literal")
+    warehouse.build_all_models(literal, history)
+    raw_cols = [c for c in delivered.columns if c not in ("batch_no", "arrived_at")]
+    for b in refresh.batch_numbers(delivered):
+        source = history.unionByName(delivered.where(F.col("batch_no") <= b).select(*raw_cols))
+        parity.literal_refresh(literal, source, b)
+    accepted = new_store(spark, "parity-accepted")
+    warehouse.build_all_models(accepted, history, only={"clean_orders"})
+    refresh.load_deliveries(accepted, delivered)
+    clean_rows = accepted.read("clean_orders")
+    ledger = models.customer_ledger(clean_rows)
+    snap = models.customer_snapshot(ledger)
+    facts = models.order_facts(clean_rows)
+    corrected = {
+        "clean_orders": clean_rows,
+        "order_facts": facts,
+        "customer_ledger": ledger,
+        "partner_ledger": models.partner_ledger(clean_rows),
+        "campaign_ledger": models.campaign_ledger(clean_rows),
+        "customer_snapshot": snap,
+        "monthly_growth": growth.monthly_growth(facts),
+        "rfm_tiers": models.rfm_tiers(snap),
+    }
+    return parity.compare_models(literal, corrected)

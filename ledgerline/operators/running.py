@@ -80,6 +80,29 @@ def _order_struct(spec: LedgerSpec) -> Column:
     return F.struct(d.isNull().alias("m"), d.alias("d"), *[F.col(t).alias(f"t{i}") for i, t in enumerate(spec.ties)])
 
 
+def _last_of_day(df: DataFrame, ordered: Window, date: str, values: dict[str, Column], prefix: str) -> DataFrame:
+    """Add, per row, each value as it stands on the last row sharing the row's date.
+
+    Uses the rows' existing order (no second sort): a row is the last of its day
+    when the next row has another date (NULL dates are one date) or there is no
+    next row; each row then takes the first such marked row at or after it. Values
+    are wrapped in a struct so a NULL value is still found.
+    """
+    d = F.col(date)
+    nxt = F.lead(F.struct(d.alias("d"))).over(ordered)
+    marked = df.withColumn("_day_end", nxt.isNull() | ~nxt["d"].eqNullSafe(d))
+    forward = ordered.rowsBetween(_CURRENT, _FOLLOWING)
+    return marked.select(
+        "*",
+        *[
+            F.first(F.when(F.col("_day_end"), F.struct(c.alias("v"))), ignorenulls=True).over(forward)["v"].alias(
+                f"{prefix}{n}"
+            )
+            for n, c in values.items()
+        ],
+    ).drop("_day_end")
+
+
 def find_hot_keys(df: DataFrame, keys: list[str], split: HotKeySplit) -> list[tuple]:
     """The (at most `max_keys`) keys holding more than `max_rows` rows.
 
@@ -147,14 +170,10 @@ def _single_level(df: DataFrame, spec: LedgerSpec) -> DataFrame:
     if spec.gap_days:
         d = F.col(spec.date)
         out.append(F.datediff(d, F.lag(d).over(ordered)).alias(spec.gap_days))
+    result = df.select(*out)
     if spec.last_of_date:
-        same_day = (
-            Window.partitionBy(*spec.keys, spec.date)
-            .orderBy(*[F.col(t).asc() for t in spec.ties])
-            .rowsBetween(_UNBOUNDED, _FOLLOWING)
-        )
-        out += [F.last(c, ignorenulls=False).over(same_day).alias(n) for n, c in spec.last_of_date.items()]
-    return df.select(*out)
+        result = _last_of_day(result, ordered, spec.date, spec.last_of_date, "")
+    return result
 
 
 def _two_level(df: DataFrame, spec: LedgerSpec, split: HotKeySplit, hot: list[tuple]) -> DataFrame:
@@ -184,16 +203,9 @@ def _two_level(df: DataFrame, spec: LedgerSpec, split: HotKeySplit, hot: list[tu
     level1_cols.append(F.count(F.lit(1)).over(rows).alias("_w_count"))
     if spec.gap_days:
         level1_cols.append(F.lag(d).over(in_bucket).alias("_w_prev_date"))
-    if spec.last_of_date:
-        same_day = (
-            Window.partitionBy(*bucket, spec.date)
-            .orderBy(*[F.col(t).asc() for t in spec.ties])
-            .rowsBetween(_UNBOUNDED, _FOLLOWING)
-        )
-        level1_cols += [
-            F.last(c, ignorenulls=False).over(same_day).alias(f"_w_last_{n}") for n, c in spec.last_of_date.items()
-        ]
     level1 = base.select(*level1_cols)
+    if spec.last_of_date:
+        level1 = _last_of_day(level1, in_bucket, spec.date, spec.last_of_date, "_w_last_")
 
     # Summary: one row per bucket. Grouping on the bucket columns reuses the window's
     # partitioning, so it adds no shuffle of the rows.
