@@ -593,3 +593,8 @@ def reference_parity_incremental_run(spark: SparkSession, source_dir: str) -> Da
         "rfm_tiers": models.rfm_tiers(snap),
     }
     return parity.compare_models(literal, corrected)
+
+
+def cashback_liability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outstanding customer cashback at every month end."""
+    return reports.cashback_liability(clean(spark, source_dir))

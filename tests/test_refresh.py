@@ -75,9 +75,12 @@ def golden_raw(spark, ids, batch_no=None):
         row = (oid, oid, day, cust, "Z", "C", store, branch, None, promo, exp,
                d(gmv), d(comm), d(gained), d(remaining), d(disc), d(pd_), d(md), d(redeemed), d(pc), d(mc))
         rows.append(row + ((batch_no,) if batch_no is not None else ()))
+    from pyspark.sql import types as T
+
     from ledgerline.sources.schema import RAW_ORDER_SCHEMA
 
-    schema = RAW_ORDER_SCHEMA.add("batch_no", "long") if batch_no is not None else RAW_ORDER_SCHEMA
+    extra = [T.StructField("batch_no", T.LongType())] if batch_no is not None else []
+    schema = T.StructType(RAW_ORDER_SCHEMA.fields + extra)
     return spark.createDataFrame(rows, schema)
 
 
