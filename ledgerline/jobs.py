@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.merge import multiset_difference
 from ledgerline.plans import checks, estimates, growth, models, parity, refresh, reports, warehouse
 from ledgerline.plans.warehouse import ModelStore
-from ledgerline.session import new_run_folder
+from ledgerline.session import checkpoint_root, new_run_folder
 from ledgerline.sources.tables import read_arrivals, read_raw_orders, table_path
 from ledgerline.streaming import deliveries
 
@@ -80,6 +80,7 @@ def stored_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     per ranked column); reading it back from storage avoids recomputing the
     ledger each time.
     """
+    checkpoint_root(spark)
     return snapshot(spark, source_dir).checkpoint(eager=True)
 
 

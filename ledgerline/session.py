@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,13 +29,23 @@ def build_session(master: str | None = None, app_name: str = "ledgerline", **con
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`).
+
+    A local-mode session without one gets a fresh temporary folder (its executors
+    share the machine); on a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (a folder every executor can reach) "
-            "or call spark.sparkContext.setCheckpointDir(...)"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir (a folder every executor can reach) "
+                "or call spark.sparkContext.setCheckpointDir(...)"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-checkpoints-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
