@@ -72,7 +72,9 @@ class LedgerSpec:
 
 
 def _order(spec: LedgerSpec) -> list[Column]:
-    return [F.col(spec.date).asc_nulls_last(), *[F.col(t).asc() for t in spec.ties]]
+    """Row order: date with NULLs last, written as (date is NULL, date) so that the
+    per-day window below needs exactly the same sort (no second sort)."""
+    return [F.col("_dnull").asc(), F.col(spec.date).asc(), *[F.col(t).asc() for t in spec.ties]]
 
 
 def _order_struct(spec: LedgerSpec) -> Column:
@@ -80,27 +82,19 @@ def _order_struct(spec: LedgerSpec) -> Column:
     return F.struct(d.isNull().alias("m"), d.alias("d"), *[F.col(t).alias(f"t{i}") for i, t in enumerate(spec.ties)])
 
 
-def _last_of_day(df: DataFrame, ordered: Window, date: str, values: dict[str, Column], prefix: str) -> DataFrame:
-    """Add, per row, each value as it stands on the last row sharing the row's date.
+def _last_of_day(partition: list[str], spec: LedgerSpec, values: dict[str, Column], prefix: str) -> list[Column]:
+    """Each value as it stands on the last row sharing the row's date (NULL dates are one date).
 
-    Uses the rows' existing order (no second sort): a row is the last of its day
-    when the next row has another date (NULL dates are one date) or there is no
-    next row; each row then takes the first such marked row at or after it. Values
-    are wrapped in a struct so a NULL value is still found.
+    The window is partitioned by (partition, date is NULL, date) and ordered by the
+    tie-breakers, which is the sort the running window already produced, so Spark
+    adds no sort for it; its frame is the whole day, evaluated once per day.
     """
-    d = F.col(date)
-    nxt = F.lead(F.struct(d.alias("d"))).over(ordered)
-    marked = df.withColumn("_day_end", nxt.isNull() | ~nxt["d"].eqNullSafe(d))
-    forward = ordered.rowsBetween(_CURRENT, _FOLLOWING)
-    return marked.select(
-        "*",
-        *[
-            F.first(F.when(F.col("_day_end"), F.struct(c.alias("v"))), ignorenulls=True).over(forward)["v"].alias(
-                f"{prefix}{n}"
-            )
-            for n, c in values.items()
-        ],
-    ).drop("_day_end")
+    day = (
+        Window.partitionBy(*partition, "_dnull", spec.date)
+        .orderBy(*[F.col(t).asc() for t in spec.ties])
+        .rowsBetween(_UNBOUNDED, _FOLLOWING)
+    )
+    return [F.last(c, ignorenulls=False).over(day).alias(f"{prefix}{n}") for n, c in values.items()]
 
 
 def find_hot_keys(df: DataFrame, keys: list[str], split: HotKeySplit) -> list[tuple]:
@@ -150,9 +144,10 @@ def running_ledger(df: DataFrame, spec: LedgerSpec, split: HotKeySplit | None =
     results are identical either way.
     """
     hot = find_hot_keys(df, spec.keys, split) if split is not None else []
+    marked = df.withColumn("_dnull", F.col(spec.date).isNull())
     if not hot:
-        return _single_level(df, spec)
-    return _two_level(df, spec, split, hot)
+        return _single_level(marked, spec).drop("_dnull")
+    return _two_level(marked, spec, split, hot).drop("_dnull")
 
 
 def _single_level(df: DataFrame, spec: LedgerSpec) -> DataFrame:
@@ -172,7 +167,7 @@ def _single_level(df: DataFrame, spec: LedgerSpec) -> DataFrame:
         out.append(F.datediff(d, F.lag(d).over(ordered)).alias(spec.gap_days))
     result = df.select(*out)
     if spec.last_of_date:
-        result = _last_of_day(result, ordered, spec.date, spec.last_of_date, "")
+        result = result.select("*", *_last_of_day(spec.keys, spec, spec.last_of_date, ""))
     return result
 
 
@@ -205,7 +200,7 @@ def _two_level(df: DataFrame, spec: LedgerSpec, split: HotKeySplit, hot: list[tu
         level1_cols.append(F.lag(d).over(in_bucket).alias("_w_prev_date"))
     level1 = base.select(*level1_cols)
     if spec.last_of_date:
-        level1 = _last_of_day(level1, in_bucket, spec.date, spec.last_of_date, "_w_last_")
+        level1 = level1.select("*", *_last_of_day(bucket, spec, spec.last_of_date, "_w_last_"))
 
     # Summary: one row per bucket. Grouping on the bucket columns reuses the window's
     # partitioning, so it adds no shuffle of the rows.
