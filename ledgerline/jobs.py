@@ -34,29 +34,36 @@ def load_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_orders(spark, source_dir)
 
 
+def stored(spark: SparkSession, model: str, df: DataFrame) -> DataFrame:
+    """Write a model to its layer in a fresh model store and return the stored rows."""
+    store = new_store(spark, model)
+    store.replace(model, df, warehouse.BUILD_BATCH)
+    return store.read(model)
+
+
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every raw order typed, renamed and enriched."""
-    return clean(spark, source_dir)
+    """Every raw order typed, renamed and enriched; stored in the staging layer."""
+    return stored(spark, "clean_orders", clean(spark, source_dir))
 
 
 def order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The narrow order fact table."""
-    return models.order_facts(clean(spark, source_dir))
+    """The narrow order fact table; stored in the staging layer."""
+    return stored(spark, "order_facts", models.order_facts(clean(spark, source_dir)))
 
 
 def customer_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Running per-customer history, one row per order."""
-    return models.customer_ledger(clean(spark, source_dir))
+    """Running per-customer history, one row per order; stored sorted by customer and date within files."""
+    return stored(spark, "customer_ledger", models.customer_ledger(clean(spark, source_dir)))
 
 
 def partner_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Running per-partner revenue and costs, one row per order."""
-    return models.partner_ledger(clean(spark, source_dir))
+    """Running per-partner revenue and costs, one row per order; stored sorted by partner and date within files."""
+    return stored(spark, "partner_ledger", models.partner_ledger(clean(spark, source_dir)))
 
 
 def campaign_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Running campaign results per campaign and day."""
-    return models.campaign_ledger(clean(spark, source_dir))
+    """Running campaign results per campaign and day; stored sorted by date within files."""
+    return stored(spark, "campaign_ledger", models.campaign_ledger(clean(spark, source_dir)))
 
 
 def snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,13 +71,13 @@ def snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer lifetime snapshot from each customer's latest ledger row."""
-    return snapshot(spark, source_dir)
+    """Customer lifetime snapshot from each customer's latest ledger row; stored in the intermediate layer."""
+    return stored(spark, "customer_snapshot", snapshot(spark, source_dir))
 
 
 def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly acquisition, activity and platform profit."""
-    return growth.monthly_growth(models.order_facts(clean(spark, source_dir)))
+    """Monthly acquisition, activity and platform profit; stored in the intermediate layer."""
+    return stored(spark, "monthly_growth", growth.monthly_growth(models.order_facts(clean(spark, source_dir))))
 
 
 def stored_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,8 +92,8 @@ def stored_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rfm_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Recency, frequency and monetary tiers for every customer."""
-    return models.rfm_tiers(stored_snapshot(spark, source_dir))
+    """Recency, frequency and monetary tiers for every customer; stored in the modeling layer."""
+    return stored(spark, "rfm_tiers", models.rfm_tiers(stored_snapshot(spark, source_dir)))
 
 
 def customer_percent_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
