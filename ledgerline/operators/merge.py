@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-class DuplicateKeys(ValueError):
-    """An upsert batch holds the same key more than once."""
-
-
 def null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
@@ -41,13 +37,6 @@ def with_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFra
     return target.join(k, cond, "left_semi")
 
 
-def assert_unique(batch: DataFrame, keys: list[str]) -> None:
-    """Fail when a key occurs more than once in `batch` (one probe row reaches the driver)."""
-    dup = batch.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise DuplicateKeys(f"key {dict((k, dup[0][k]) for k in keys)} occurs {dup[0]['count']} times in the batch")
-
-
 def reject_repeated_keys(batch: DataFrame, keys: list[str]) -> DataFrame:
     """`batch` unchanged, but the job fails if a key occurs twice.
 
@@ -90,19 +79,24 @@ def watermark(target: DataFrame, col: str, agg: str = "max"):
     return target.agg(fn(col).alias("w")).first()["w"]
 
 
-def rows_since_watermark(src: DataFrame, col: str, mark, floor=None) -> DataFrame:
-    """Rows with `col` on or after `mark` (or `floor` when there is no mark)."""
-    bound = mark if mark is not None else floor
-    if bound is None:
-        return src.where(F.col(col).isNotNull())
-    return src.where(F.col(col) >= F.lit(bound))
+def rows_since_watermark(src: DataFrame, col: str, mark) -> DataFrame:
+    """Dated rows with `col` on or after `mark`; every dated row when there is no mark.
+
+    `mark` is a value, None, or a Column such as a scalar subquery
+    (`target.agg(F.max(...)).scalar()`), which keeps the watermark inside the plan.
+    """
+    d = F.col(col)
+    if mark is None:
+        return src.where(d.isNotNull())
+    return src.where(d.isNotNull() & F.coalesce(d >= mark, F.lit(True)))
 
 
 def rows_after_watermark(src: DataFrame, col: str, mark) -> DataFrame:
-    """Rows with `col` strictly after `mark`; every dated row when there is no mark."""
+    """Dated rows with `col` strictly after `mark`; every dated row when there is no mark."""
+    d = F.col(col)
     if mark is None:
-        return src.where(F.col(col).isNotNull())
-    return src.where(F.col(col) > F.lit(mark))
+        return src.where(d.isNotNull())
+    return src.where(d.isNotNull() & F.coalesce(d > mark, F.lit(True)))
 
 
 def sync_columns(target: DataFrame, layout: T.StructType) -> DataFrame:

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import add_nullable, is_promoted, month_start
 from ledgerline.operators.merge import (
     append_new_keys,
+    rows_since_watermark,
     sync_columns,
     keys_of,
     upsert,
@@ -83,10 +84,7 @@ def accept_rows(converted: DataFrame, stored_clean: DataFrame, lookback_days: in
     every dated row).
     """
     mark = stored_clean.agg(F.date_sub(F.max("order_date"), lookback_days).alias("w")).scalar()
-    dated = converted.where(
-        F.col("order_date").isNotNull() & F.coalesce(F.col("order_date") >= mark, F.lit(True))
-    )
-    return append_new_keys(dated, stored_clean, "order_id")
+    return append_new_keys(rows_since_watermark(converted, "order_date", mark), stored_clean, "order_id")
 
 
 # -- per-model refresh steps ----------------------------------------------------

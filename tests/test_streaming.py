@@ -114,3 +114,29 @@ def test_drifted_stream_equals_batch_sync(spark):
     from compare import assert_same_df
 
     assert_same_df(jobs.stream_drifted_deliveries(spark, folder), jobs.sync_schema_drift(spark, folder))
+
+
+def test_stream_into_models_survives_stops(spark):
+    from ledgerline.plans import refresh
+
+    folder = data_dir("sf0.001")
+    root = new_run_folder(spark, "test-stream-stops")
+    warehouse.build_all_models(ModelStore(spark, root), jobs.raw_orders(spark, folder))
+    schema = spark.read.parquet(f"{folder}/order_arrivals.parquet").schema
+    pending = [("customer_ledger", 3), (refresh.ACCEPT, 7), ("rfm_tiers", 12)]
+
+    def stop(model, batch):
+        if pending and (model, batch) == pending[0]:
+            pending.pop(0)
+            raise refresh.RunStopped(f"stopped after {model} of batch {batch}")
+
+    for _ in range(len(pending) + 1):
+        stream = deliveries.delivery_stream(spark, folder, schema, "order_arrivals.parquet")
+        try:
+            deliveries.stream_into_models(ModelStore(spark, root), stream, f"{root}/_checkpoint", stop=stop)
+            break
+        except Exception:
+            continue
+    assert not pending
+    rows = jobs.compare_with_rebuild(ModelStore(spark, root), jobs.raw_orders(spark, folder)).collect()
+    assert all(r.missing_rows == 0 and r.extra_rows == 0 for r in rows), rows
