@@ -299,14 +299,14 @@ DELIVERIES = ("order_log", "order_arrivals", "order_arrivals_v2")
 def validate_raw_orders(spark: SparkSession, source_dir: str, quarantine: str | None = None) -> DataFrame:
     """Rule counts per delivery; rows failing a conversion rule go to a quarantine table.
 
-    The quarantine table is written under `quarantine`, by default a new folder
-    under the session's checkpoint folder.
+    The quarantine tables are written to new folders `<quarantine>/<table>` (an
+    existing folder is an error), by default under a new folder in the session's
+    checkpoint folder.
     """
     tables = {t: spark.read.parquet(table_path(source_dir, t)) for t in DELIVERIES}
     location = quarantine or new_run_folder(spark, "quarantine")
-    bad = [checks.quarantine_rows(df.select(*[c for c in df.columns]), t) for t, df in tables.items()]
-    for t, rows in zip(tables, bad):
-        rows.write.mode("overwrite").parquet(f"{location}/{t}")
+    for t, df in tables.items():
+        checks.quarantine_rows(df, t).write.mode("errorifexists").parquet(f"{location}/{t}")
     counts = [checks.validation_counts(df, t) for t, df in tables.items()]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
@@ -566,7 +566,7 @@ def stream_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("monthly_growth")
 
 
-def reference_parity_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def previous_warehouse_parity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The previous warehouse's literal incremental run next to the corrected one.
 
     Both start from the models built over the history and take every delivery in

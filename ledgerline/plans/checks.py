@@ -339,9 +339,9 @@ def quarantine_rows(df: DataFrame, table_name: str) -> DataFrame:
     return df.select(F.lit(table_name).alias("table_name"), "*", rules.alias("rules")).where(F.size("rules") > 0)
 
 
-def schema_drift(reference: T.StructType, delivery: T.StructType, table_name: str) -> list[tuple]:
-    """Columns added, dropped or retyped in `delivery` relative to `reference`."""
-    old = {f.name: f.dataType.simpleString() for f in reference.fields}
+def schema_drift(history: T.StructType, delivery: T.StructType, table_name: str) -> list[tuple]:
+    """Columns added, dropped or retyped in `delivery` relative to the `history` layout."""
+    old = {f.name: f.dataType.simpleString() for f in history.fields}
     new = {f.name: f.dataType.simpleString() for f in delivery.fields}
     out = []
     for name in sorted(set(old) | set(new)):

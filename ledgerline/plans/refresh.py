@@ -330,8 +330,8 @@ def load_deliveries(
             stored = store.read("clean_orders")
         bound = lower_bound(watermark(stored, "order_date"), lookback_days)
         tagged = classify_rows(converted, stored, bound).withColumn("batch_no", F.lit(b).cast("long"))
-        path = f"{store.root}/_outcomes/batch-{b}"
-        tagged.write.mode("overwrite").parquet(path)
+        path = store.scratch(f"outcomes-{b}")
+        tagged.write.mode("errorifexists").parquet(path)
         tagged_paths.append(path)
         if not store.applied("clean_orders", b):
             outcome = store.spark.read.parquet(path)

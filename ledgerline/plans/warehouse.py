@@ -2,16 +2,16 @@
 
 Layout under a root folder (a shared location every executor can reach):
 
-    <root>/<layer>/<model>/v<n>/...        one folder per stored version
-    <root>/<layer>/<model>/v<n>/part-<b>   appended batches of an append model
-    <root>/_batches/batch-<b>              accepted rows of batch b, kept until done
-    <root>/_commits                        commit log: which model applied which batch
-
-A model is never overwritten in place: a replace writes version n + 1 and the
-commit log then points readers at it. An append writes its batch into its own
-sub-folder, so repeating it after a failure rewrites the same rows. The commit
-log is a small Parquet table (a few rows per batch); its schema column lets an
-empty version be read back with its columns.
+    <root>/<layer>/<model>/v<n>-<token>           one folder per stored version
+    <root>/<layer>/<model>/v<n>-b<b>-<token>      rows appended to version n by batch b
+    <root>/batches/batch-<b>-<token>              accepted rows of batch b
+    <root>/commits/commit-...                     commit log: which model applied which batch
+
+Nothing is ever overwritten or deleted. Every write goes to a fresh folder, and
+the commit log records it; readers read exactly the committed folders. A write
+cut short by a crash leaves an uncommitted folder that no reader sees, and the
+step runs again into a new folder. The commit log is a small Parquet table (a
+few rows per batch); its schema column lets an empty version be read back.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,11 +67,16 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("version", T.IntegerType()),
         T.StructField("kind", T.StringType()),
         T.StructField("schema", T.StringType()),
+        T.StructField("path", T.StringType()),
         T.StructField("at", T.TimestampType()),
     ]
 )
 
 
+def _token() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 @dataclass
 class Commit:
     model: str
@@ -78,6 +84,7 @@ class Commit:
     version: int
     kind: str
     schema: str
+    path: str
 
 
 class ModelStore:
@@ -92,7 +99,7 @@ class ModelStore:
     # -- commit log -------------------------------------------------------------
     @property
     def log_path(self) -> str:
-        return f"{self.root}/_commits"
+        return f"{self.root}/commits"
 
     def commits(self) -> list[Commit]:
         if self._commits is None:
@@ -108,7 +115,7 @@ class ModelStore:
                     raise
                 rows = []
             self._commits = sorted(
-                (Commit(r.model, r.batch, r.version, r.kind, r.schema) for r in rows),
+                (Commit(r.model, r.batch, r.version, r.kind, r.schema, r.path) for r in rows),
                 key=lambda c: (c.version, c.batch),
             )
         return self._commits
@@ -116,11 +123,12 @@ class ModelStore:
     def _commit(self, c: Commit) -> None:
         """Record a step. Each record is its own small folder, so steps of one batch
         that run at the same time never write into the same folder."""
-        row = [(c.model, c.batch, c.version, c.kind, c.schema, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = [(c.model, c.batch, c.version, c.kind, c.schema, c.path, now)]
         # Names starting with "_" or "." are hidden from Spark's file listing, so
         # every record folder starts with a letter.
-        path = f"{self.log_path}/commit-{c.model.lstrip('_')}-{c.batch}-{c.version}-{c.kind}"
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+        path = f"{self.log_path}/commit-{c.model.lstrip('_')}-{c.batch}-{c.version}-{c.kind}-{_token()}"
+        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
         with self._lock:
             self.commits().append(c)
 
@@ -141,23 +149,21 @@ class ModelStore:
     def _dir(self, model: str, version: int) -> str:
         return f"{self.root}/{LAYERS.get(model, 'staging')}/{model}/v{version}"
 
-    def batch_path(self, batch: int) -> str:
-        return f"{self.root}/_batches/batch-{batch}"
 
     def has(self, model: str) -> bool:
         return self._current(model) is not None
 
     # -- reading and writing ----------------------------------------------------
     def read(self, model: str) -> DataFrame:
+        """The committed rows of `model`: its current version plus the batches appended to it."""
         cur = self._current(model)
         if cur is None:
             raise KeyError(f"model {model} is not stored")
-        schema = T.StructType.fromJson(json.loads(cur.schema))
-        return (
-            self.spark.read.schema(schema)
-            .option("recursiveFileLookup", "true")
-            .parquet(self._dir(model, cur.version))
-        )
+        with self._lock:
+            parts = [cur.path] + [
+                c.path for c in self.commits() if c.model == model and c.kind == "append" and c.version == cur.version
+            ]
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(cur.schema))).parquet(*parts)
 
     def replace(self, model: str, df: DataFrame, batch: int) -> None:
         """Store `df` as a new version of `model` and record it as applied for `batch`."""
@@ -166,30 +172,39 @@ class ModelStore:
         out = df
         if model in SORT_WITHIN:
             out = out.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in SORT_WITHIN[model]])
-        out.write.mode("overwrite").parquet(f"{self._dir(model, version)}/part-{batch}")
-        self._commit(Commit(model, batch, version, "replace", df.schema.json()))
+        path = f"{self._dir(model, version)}-{_token()}"
+        out.write.mode("errorifexists").parquet(path)
+        self._commit(Commit(model, batch, version, "replace", df.schema.json(), path))
 
     def append(self, model: str, df: DataFrame, batch: int) -> None:
-        """Add `df` to the current version of `model` as batch `batch` (idempotent per batch)."""
+        """Add `df` to the current version of `model` as batch `batch`.
+
+        The rows go to a new folder that counts once committed; a repeat after a
+        crash writes a new folder and the uncommitted one is never read.
+        """
         cur = self._current(model)
         if cur is None:
             self.replace(model, df, batch)
             return
-        df.select(*self.read(model).columns).write.mode("overwrite").parquet(
-            f"{self._dir(model, cur.version)}/part-{batch}"
-        )
-        self._commit(Commit(model, batch, cur.version, "append", cur.schema))
+        path = f"{self._dir(model, cur.version)}-b{batch}-{_token()}"
+        df.select(*self.read(model).columns).write.mode("errorifexists").parquet(path)
+        self._commit(Commit(model, batch, cur.version, "append", cur.schema, path))
 
     def save_batch(self, df: DataFrame, batch: int) -> DataFrame:
         """Store accepted rows before any model changes; return them as read back."""
-        df.write.mode("overwrite").parquet(self.batch_path(batch))
-        self._commit(Commit("_accepted", batch, 0, "batch", df.schema.json()))
+        path = f"{self.root}/batches/batch-{batch}-{_token()}"
+        df.write.mode("errorifexists").parquet(path)
+        self._commit(Commit("_accepted", batch, 0, "batch", df.schema.json(), path))
         return self.read_batch(batch)
 
     def read_batch(self, batch: int) -> DataFrame:
         with self._lock:
             c = [c for c in self.commits() if c.model == "_accepted" and c.batch == batch][-1]
-        return self.spark.read.schema(T.StructType.fromJson(json.loads(c.schema))).parquet(self.batch_path(batch))
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(c.schema))).parquet(c.path)
+
+    def scratch(self, name: str) -> str:
+        """A fresh folder under the store for intermediate tables of one step."""
+        return f"{self.root}/scratch/{name}-{_token()}"
 
     def counts(self) -> DataFrame:
         """Stored row count per model, as build_all_models reports it."""

@@ -65,14 +65,15 @@ def read_model(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_model(df: DataFrame, location: str, sort_within: list[str] | None = None) -> None:
-    """Store a whole model at `location`, replacing what is there.
+    """Store a whole model at a new `location`; an existing location is an error.
 
     `sort_within` orders rows inside each file (no global sort, which would add a
-    range shuffle). The caller must not overwrite a location the same plan reads.
+    range shuffle). Writing to a new location also keeps a plan from overwriting
+    the table it reads.
     """
     if sort_within:
         df = df.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in sort_within])
-    df.write.mode("overwrite").parquet(location)
+    df.write.mode("errorifexists").parquet(location)
 
 
 def append_model(df: DataFrame, location: str) -> None:
