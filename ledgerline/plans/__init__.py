@@ -1,0 +1 @@
+"""The models, reports, checks, estimates, model store and incremental refresh."""
