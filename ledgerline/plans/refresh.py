@@ -98,6 +98,18 @@ def refresh_customer_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFram
     return without_keys(ledger, touched, ["customer_id"]).unionByName(restated.select(*ledger.columns))
 
 
+def since_earliest(clean: DataFrame, batch: DataFrame) -> DataFrame:
+    """Clean orders dated on or after the batch's earliest day (and undated ones).
+
+    The day is fetched as a literal (one small job over the stored batch) so the
+    filter reaches the Parquet scan and row groups of older orders are skipped.
+    """
+    earliest = batch.agg(F.min("order_date").alias("d")).first()["d"]
+    if earliest is None:
+        return clean.where(F.col("order_date").isNull())
+    return clean.where(F.col("order_date").isNull() | (F.col("order_date") >= F.lit(earliest)))
+
+
 def refresh_partner_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFrame,
                            split: HotKeySplit | None = HotKeySplit()) -> DataFrame:
     """Restate each touched partner from its earliest new day, adding its stored balance."""
@@ -114,7 +126,7 @@ def refresh_partner_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFrame
         .agg(F.max_by(F.struct(*value_cols), F.col("running_total_orders")).alias("_o"))
     )
     # Orders of the touched partners on or after their restart day (NULL dates sort last).
-    rows = clean.join(s, clean["partner_id"].eqNullSafe(s["_sk"]), "inner")
+    rows = since_earliest(clean, batch).join(s, clean["partner_id"].eqNullSafe(s["_sk"]), "inner")
     rows = rows.where(F.col("order_date").isNull() | (F.col("order_date") >= F.col("_d0"))).drop("_sk", "_d0")
     within = models.partner_ledger(rows, split=split)
     o = opening.select(F.col("partner_id").alias("_ok"), "_o")
@@ -146,7 +158,7 @@ def refresh_campaign_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFram
         .groupBy("campaign_name")
         .agg(F.max_by(F.struct(*value_cols), F.col("order_date")).alias("_o"))
     )
-    rows = clean.join(s, clean["campaign_name"] == s["_sk"], "inner")
+    rows = since_earliest(clean, batch).join(s, clean["campaign_name"] == s["_sk"], "inner")
     rows = rows.where(F.col("order_date").isNull() | (F.col("order_date") >= F.col("_d0"))).drop("_sk", "_d0")
     within = models.campaign_ledger(rows)
     cont = within.join(opening, "campaign_name", "left")
