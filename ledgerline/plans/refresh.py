@@ -92,10 +92,71 @@ def accept_rows(converted: DataFrame, stored_clean: DataFrame, lookback_days: in
 
 def refresh_customer_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFrame,
                             split: HotKeySplit | None = HotKeySplit()) -> DataFrame:
-    """Recompute the ledger of customers with new orders over their whole history."""
-    touched = keys_of(batch, ["customer_id"])
-    restated = models.customer_ledger(with_keys(clean, touched, ["customer_id"]), split=split)
-    return without_keys(ledger, touched, ["customer_id"]).unionByName(restated.select(*ledger.columns))
+    """Bring the ledger of customers with new orders up to date; other customers are untouched.
+
+    New orders of a customer all fall on or after its earliest new day d0, so its
+    stored rows before d0 keep their running values; they only take the new
+    last_order_date. Rows from d0 on (and undated ones, which sort last) are
+    recomputed from the clean orders and continue from the stored balance of the
+    last row before d0: running sums and count, first campaign, first order date,
+    and the date that the first recomputed row's gap is measured from. Only the
+    recent rows are windowed, not each touched customer's whole history.
+    """
+    starts = batch.groupBy("customer_id").agg(F.min("order_date").alias("_d0"))
+    s = starts.select(F.col("customer_id").alias("_sk"), "_d0")
+    joined = ledger.join(s, ledger["customer_id"].eqNullSafe(s["_sk"]), "left")
+    touched = F.col("_d0").isNotNull()
+    before = F.col("order_date").isNotNull() & (F.col("order_date") < F.col("_d0"))
+    untouched = joined.where(~touched).drop("_sk", "_d0")
+    old = joined.where(touched & before).drop("_sk", "_d0")
+    sums = list(models.CUSTOMER_MEASURES)
+    opening = old.groupBy("customer_id").agg(
+        F.max_by(
+            F.struct(*sums, "running_total_orders", "acquisition_campaign", "first_order_date",
+                     F.col("order_date").alias("last_date")),
+            F.col("running_total_orders"),
+        ).alias("_o")
+    )
+    rows = since_earliest(clean, batch).join(s, clean["customer_id"].eqNullSafe(s["_sk"]), "inner")
+    rows = rows.where(F.col("order_date").isNull() | (F.col("order_date") >= F.col("_d0"))).drop("_sk", "_d0")
+    within = models.customer_ledger(rows, split=split)
+    o = opening.select(F.col("customer_id").alias("_ok"), "_o")
+    cont = within.join(o, within["customer_id"].eqNullSafe(o["_ok"]), "left")
+    has_opening = F.col("_o").isNotNull()
+    first_row = F.col("running_total_orders") == 1
+    restated = cont.select(
+        "customer_id",
+        "order_date",
+        *[add_nullable(F.col(f"_o.{c}"), F.col(c)).cast(ledger.schema[c].dataType).alias(c) for c in sums],
+        (F.coalesce(F.col("_o.running_total_orders"), F.lit(0)) + F.col("running_total_orders")).alias(
+            "running_total_orders"
+        ),
+        F.when(has_opening, F.col("_o.acquisition_campaign"))
+        .otherwise(F.col("acquisition_campaign"))
+        .alias("acquisition_campaign"),
+        "last_campaign_engaged",
+        "last_order_id",
+        "last_partner_id",
+        F.when(has_opening, F.col("_o.first_order_date")).otherwise(F.col("first_order_date")).alias(
+            "first_order_date"
+        ),
+        F.greatest(F.col("last_order_date"), F.col("_o.last_date")).alias("last_order_date"),
+        F.when(first_row & has_opening, F.datediff(F.col("order_date"), F.col("_o.last_date")))
+        .otherwise(F.col("days_since_last_order"))
+        .alias("days_since_last_order"),
+        "cashback_promo_status",
+        "created_at",
+    )
+    # Rows before d0 keep everything but the customer's new last order date.
+    latest = restated.groupBy("customer_id").agg(F.max("last_order_date").alias("_last"))
+    lt = latest.select(F.col("customer_id").alias("_lk"), "_last")
+    old_updated = old.join(lt, old["customer_id"].eqNullSafe(lt["_lk"]), "left").select(
+        *[
+            F.greatest(F.col("last_order_date"), F.col("_last")).alias(c) if c == "last_order_date" else F.col(c)
+            for c in ledger.columns
+        ]
+    )
+    return untouched.unionByName(old_updated).unionByName(restated.select(*ledger.columns))
 
 
 def since_earliest(clean: DataFrame, batch: DataFrame) -> DataFrame:

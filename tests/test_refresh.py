@@ -118,3 +118,16 @@ def test_schema_drift_sync(spark):
     hist_rows = out.where(F.col("order_id") < 100800000000)
     assert hist_rows.where(F.col("channel").isNotNull()).count() == 0
     assert out.where(F.col("channel").isNotNull()).count() > 0
+
+
+def test_late_orders_within_lookback_equal_rebuild(spark):
+    # A long lookback accepts orders dated before customers' and partners' stored rows,
+    # so restatements start in the middle of stored histories.
+    folder = data_dir("sf0.001")
+    store = ModelStore(spark, new_run_folder(spark, "test-lookback"))
+    warehouse.build_all_models(store, jobs.raw_orders(spark, folder))
+    refresh.refresh_from_deliveries(store, jobs.arrivals(spark, folder).where("batch_no <= 4"), lookback_days=400)
+    late = store.read("clean_orders").where(F.col("order_date") < F.lit("2025-06-30").cast("date"))
+    assert late.count() > jobs.raw_orders(spark, folder).where(F.col("date") < "2025-06-30").count()
+    rows = jobs.compare_with_rebuild(store, jobs.raw_orders(spark, folder)).collect()
+    assert all(r.missing_rows == 0 and r.extra_rows == 0 for r in rows), rows
