@@ -102,13 +102,21 @@ def refresh_customer_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFram
     and the date that the first recomputed row's gap is measured from. Only the
     recent rows are windowed, not each touched customer's whole history.
     """
-    starts = batch.groupBy("customer_id").agg(F.min("order_date").alias("_d0"))
-    s = starts.select(F.col("customer_id").alias("_sk"), "_d0")
+    starts = batch.groupBy("customer_id").agg(F.min("order_date").alias("_d0"), F.max("order_date").alias("_d1"))
+    s = starts.select(F.col("customer_id").alias("_sk"), "_d0", "_d1")
     joined = ledger.join(s, ledger["customer_id"].eqNullSafe(s["_sk"]), "left")
     touched = F.col("_d0").isNotNull()
     before = F.col("order_date").isNotNull() & (F.col("order_date") < F.col("_d0"))
-    untouched = joined.where(~touched).drop("_sk", "_d0")
-    old = joined.where(touched & before).drop("_sk", "_d0")
+    untouched = joined.where(~touched).drop("_sk", "_d0", "_d1")
+    # Rows before d0 keep everything but the customer's new last order date, the later
+    # of the stored one and the batch's latest order of that customer.
+    old = joined.where(touched & before)
+    old_updated = old.select(
+        *[
+            F.greatest(F.col("last_order_date"), F.col("_d1")).alias(c) if c == "last_order_date" else F.col(c)
+            for c in ledger.columns
+        ]
+    )
     sums = list(models.CUSTOMER_MEASURES)
     opening = old.groupBy("customer_id").agg(
         F.max_by(
@@ -118,7 +126,7 @@ def refresh_customer_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFram
         ).alias("_o")
     )
     rows = since_earliest(clean, batch).join(s, clean["customer_id"].eqNullSafe(s["_sk"]), "inner")
-    rows = rows.where(F.col("order_date").isNull() | (F.col("order_date") >= F.col("_d0"))).drop("_sk", "_d0")
+    rows = rows.where(F.col("order_date").isNull() | (F.col("order_date") >= F.col("_d0"))).drop("_sk", "_d0", "_d1")
     within = models.customer_ledger(rows, split=split)
     o = opening.select(F.col("customer_id").alias("_ok"), "_o")
     cont = within.join(o, within["customer_id"].eqNullSafe(o["_ok"]), "left")
@@ -147,15 +155,6 @@ def refresh_customer_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFram
         "cashback_promo_status",
         "created_at",
     )
-    # Rows before d0 keep everything but the customer's new last order date.
-    latest = restated.groupBy("customer_id").agg(F.max("last_order_date").alias("_last"))
-    lt = latest.select(F.col("customer_id").alias("_lk"), "_last")
-    old_updated = old.join(lt, old["customer_id"].eqNullSafe(lt["_lk"]), "left").select(
-        *[
-            F.greatest(F.col("last_order_date"), F.col("_last")).alias(c) if c == "last_order_date" else F.col(c)
-            for c in ledger.columns
-        ]
-    )
     return untouched.unionByName(old_updated).unionByName(restated.select(*ledger.columns))
 
 
