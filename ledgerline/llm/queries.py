@@ -10,11 +10,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ledgerline.llm.decontamination import documents_with_passages
+from ledgerline.llm.languages import fit_languages, identify_languages
 from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.personal_data import KINDS, with_personal_data
 from ledgerline.llm.sharding import shuffle_into_shards
 from ledgerline.llm.simhash import group_near_duplicates
 from ledgerline.llm.token_counts import count_tokens
 from ledgerline.llm.token_files import read_token_files, write_token_files
+from ledgerline.llm.vectors import group_similar_vectors
 from ledgerline.llm.warc import read_archives, write_archives
 from ledgerline.session import new_run_folder
 
@@ -76,3 +80,41 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the two thirds that are not held out."""
+    docs = _table(spark, folder, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    )
+    model = fit_languages(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and where it begins."""
+    return documents_with_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of their places, and all protected spans."""
+    found = with_personal_data(_table(spark, folder, "documents"))
+    spans = F.col("personal_data")
+
+    def count_of(kind: str):
+        return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(some):
+        return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count_of, KINDS[:4]),
+        F.sha2(listed(F.filter(spans, lambda s: s.kind != "term")), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links to others of its label with a cosine of 0.93 or more, and its group."""
+    return group_similar_vectors(_table(spark, folder, "embeddings"), cosine=0.93)

@@ -18,6 +18,7 @@ ID_BYTES = 4  # ids are little-endian unsigned 32-bit integers
 # A space that white space or the end of the text follows: not a place to cut.
 _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
+_LINE_END = re.compile(r"\S\n\S")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -43,11 +44,14 @@ class _Ids(dict):
     MARKS = frozenset(".,;:!?")
     LONGEST_KEPT = 64
 
-    def __init__(self, tokenizer, lead: str, most: int):
+    def __init__(self, tokenizer, lead: str, most: int, first: _Ids | None = None):
         super().__init__()
+        self.first = self if first is None else first  # for words that no space leads
         self.tokenizer, self.model, self.lead, self.most = tokenizer, tokenizer.model, lead, most
         self.older: dict[str, bytes] = {}
-        self.marks = {m: _packed([t.id for t in self.model.tokenize(m)]) for m in self.MARKS}
+        self.marks = {
+            m: _packed([t.id for t in self.model.tokenize(m.translate(self.LETTERS))]) for m in (*self.MARKS, "\n")
+        }
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
@@ -57,6 +61,9 @@ class _Ids(dict):
                 ids = _packed([t.id for t in self.model.tokenize(letters)])
             elif word[-1:] in self.MARKS and word[:-1].isalpha():  # two pre-tokens
                 ids = self[word[:-1]] + self.marks[word[-1]]
+            elif word.count("\n") == 1 and _LINE_END.search(word):  # two words, a line end between them
+                before, _, after = word.partition("\n")
+                return self[before] + self.marks["\n"] + self.first[after]
             else:
                 ids = _packed(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids)
         if len(word) <= self.LONGEST_KEPT:
@@ -95,7 +102,7 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.first = _Ids(self.tokenizer, "", max_words // 20)
-        self.later = _Ids(self.tokenizer, " ", max_words // 2)
+        self.later = _Ids(self.tokenizer, " ", max_words // 2, self.first)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids, ID_BYTES each; a missing text counts as empty."""
