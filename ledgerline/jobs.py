@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.merge import multiset_difference
+from ledgerline.operators.merge import multiset_difference, sync_columns
 from ledgerline.plans import checks, estimates, growth, models, parity, refresh, reports, warehouse
 from ledgerline.plans.warehouse import ModelStore
 from ledgerline.session import checkpoint_root, new_run_folder
@@ -280,17 +280,17 @@ def null_partner_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cross-checks of totals between the models built over the history."""
-    c = clean(spark, source_dir)
-    snap = models.customer_snapshot(models.customer_ledger(c))
-    return checks.reconcile_models(
-        c,
-        snap,
-        growth.monthly_growth(models.order_facts(c)),
-        models.partner_ledger(c),
-        models.campaign_ledger(c),
-        models.rfm_tiers(snap),
-    )
+    """Cross-checks of totals between the stored models after a build over the history."""
+    store = new_store(spark, "reconcile")
+    warehouse.build_all_models(store, raw_orders(spark, source_dir))
+    return reconcile_store(store)
+
+
+def reconcile_store(store: ModelStore) -> DataFrame:
+    """Cross-checks of totals between the models as they are stored."""
+    return checks.reconcile_models(*map(store.read, (
+        "clean_orders", "customer_snapshot", "monthly_growth", "partner_ledger", "campaign_ledger", "rfm_tiers"
+    )))
 
 
 DELIVERIES = ("order_log", "order_arrivals", "order_arrivals_v2")
@@ -413,9 +413,10 @@ def arrival_acceptance_report(spark: SparkSession, source_dir: str) -> DataFrame
 def rebuild_from_store(store: ModelStore, history: DataFrame) -> dict[str, DataFrame]:
     """All eight models rebuilt from scratch over the history plus every accepted batch."""
     accepted = [store.read_batch(c.batch) for c in store.commits() if c.model == refresh.ACCEPT]
-    clean_rows = models.clean_orders(history)
+    layout = store.read("clean_orders").schema
+    clean_rows = sync_columns(models.clean_orders(history), layout)
     for b in accepted:
-        clean_rows = clean_rows.unionByName(b)
+        clean_rows = clean_rows.unionByName(sync_columns(b, layout))
     ledger = models.customer_ledger(clean_rows)
     snap = models.customer_snapshot(ledger)
     facts = models.order_facts(clean_rows)
@@ -455,7 +456,7 @@ def rfm_tier_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.rfm_tier_transitions(before, after)
 
 
-def resume_interrupted_refresh(spark: SparkSession, source_dir: str, stops: int = 4) -> DataFrame:
+def resume_interrupted_refresh(spark: SparkSession, source_dir: str, stops: int = 5) -> DataFrame:
     """A refresh stopped part-way `stops` times (after a step of a batch), then resumed to the end.
 
     The stops fall after the accepted rows are stored, after the clean orders are
@@ -514,8 +515,13 @@ def sync_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streaming ------------------------------------------------------------------------
 
 def _stream_of(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(source_dir, table)).schema
-    return deliveries.delivery_stream(spark, source_dir, schema, file_glob=f"{table}.parquet")
+    """The table's files as a stream, whether the table is one file or a folder of part files."""
+    path = table_path(source_dir, table)
+    stored = spark.read.parquet(path)
+    name = path.rpartition("/")[2]
+    if any(f.rpartition("/")[2] == name for f in stored.inputFiles()):
+        return deliveries.delivery_stream(spark, source_dir, stored.schema, file_glob=name)
+    return deliveries.delivery_stream(spark, path, stored.schema, file_glob="*")
 
 
 def stream_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -612,21 +612,23 @@ SELECT "check", l AS left_value, r AS right_value, l IS NOT DISTINCT FROM r AS m
 CASHBACK_LIABILITY_SQL = _with(_CLEAN) + """,
 per AS (
   SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
-         coalesce(cashback_remaining, 0) AS bal
-  FROM clean_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+         cashback_remaining AS bal
+  FROM clean_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND cashback_remaining IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY customer_id, date_trunc('month', order_date)
                              ORDER BY order_date DESC, order_id DESC, index_id DESC) = 1
 ),
 calendar AS (
-  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM per
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(order_date)), date_trunc('month', max(order_date)),
+                                     INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM clean_orders WHERE customer_id IS NOT NULL
 ),
 latest AS (
   SELECT c.month, p.customer_id, arg_max(p.bal, p.month) AS bal
-  FROM calendar c JOIN per p ON p.month <= c.month
+  FROM calendar c LEFT JOIN per p ON p.month <= c.month
   GROUP BY c.month, p.customer_id
 ),
 totals AS (
-  SELECT month, sum(bal) AS outstanding, count(*) FILTER (WHERE bal > 0) AS holders FROM latest GROUP BY month
+  SELECT month, coalesce(sum(bal), 0) AS outstanding, count(*) FILTER (WHERE bal > 0) AS holders FROM latest GROUP BY month
 )
 SELECT month,
   CAST(outstanding AS DECIMAL(20,2)) AS outstanding_cashback,

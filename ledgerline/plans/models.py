@@ -74,8 +74,11 @@ def clean_orders(raw: DataFrame, as_of: datetime | None = None, carry: list[str]
 
 
 def order_facts(clean: DataFrame) -> DataFrame:
-    """The narrow order fact table read by the monthly growth model."""
-    return clean.select(*FACT_COLUMNS)
+    """The narrow order fact table read by the monthly growth model.
+
+    Columns that a later layout of the deliveries no longer has are left out.
+    """
+    return clean.select(*[c for c in FACT_COLUMNS if c in clean.columns])
 
 
 CUSTOMER_MEASURES = {

@@ -29,6 +29,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.columns import add_nullable, is_promoted, month_start
 from ledgerline.operators.merge import (
@@ -43,7 +44,7 @@ from ledgerline.operators.merge import (
 )
 from ledgerline.operators.running import HotKeySplit
 from ledgerline.plans import growth, models
-from ledgerline.plans.warehouse import MODEL_ORDER, ModelStore
+from ledgerline.plans.warehouse import MODEL_ORDER, ModelStore, part_of_delivery
 
 ACCEPT = "_accepted"
 
@@ -267,6 +268,13 @@ def refresh_rfm_tiers(table: DataFrame, snapshot: DataFrame) -> DataFrame:
 StopHook = Callable[[str, int], None]
 
 
+def adopt_layout(store: ModelStore, model: str, layout: T.StructType, batch_no: int) -> None:
+    """Rewrite a stored model whose columns differ from `layout`: new ones NULL, dropped ones gone."""
+    stored = store.read(model)
+    if [(f.name, f.dataType) for f in stored.schema.fields] != [(f.name, f.dataType) for f in layout.fields]:
+        store.replace(model, sync_columns(stored, layout), -batch_no)
+
+
 def apply_batch(
     store: ModelStore,
     batch_no: int,
@@ -291,19 +299,26 @@ def apply_batch(
                 stop(name, batch_no)
 
     if not store.applied(ACCEPT, batch_no):
-        accepted = accept_rows(converted(), store.read("clean_orders"), lookback_days)
+        rows = converted()
+        adopt_layout(store, "clean_orders", rows.schema, batch_no)
+        accepted = accept_rows(rows, store.read("clean_orders", before=batch_no), lookback_days)
         store.save_batch(accepted, batch_no)
         if stop:
             stop(ACCEPT, batch_no)
     batch = store.read_batch(batch_no)
 
+    def append_facts() -> None:
+        facts = models.order_facts(batch)
+        adopt_layout(store, "order_facts", facts.schema, batch_no)
+        store.append("order_facts", facts, batch_no)
+
     def replace(name: str, make: Callable[[], DataFrame]) -> Callable[[], None]:
         return lambda: store.replace(name, make(), batch_no)
 
     levels = [
         [("clean_orders", lambda: store.append("clean_orders", batch, batch_no))],
         [
-            ("order_facts", lambda: store.append("order_facts", models.order_facts(batch), batch_no)),
+            ("order_facts", append_facts),
             ("customer_ledger", replace("customer_ledger", lambda: refresh_customer_ledger(
                 store.read("customer_ledger"), store.read("clean_orders"), batch))),
             ("partner_ledger", replace("partner_ledger", lambda: refresh_partner_ledger(
@@ -367,12 +382,17 @@ def refresh_from_deliveries(
     lookback_days: int = 0,
     only: Iterable[str] | None = None,
     stop: StopHook | None = None,
+    part: int = 0,
 ) -> None:
-    """Apply every delivery of `deliveries` (raw rows with batch_no) in ascending order."""
+    """Apply every delivery of `deliveries` (raw rows with batch_no) in ascending order.
+
+    `part` tells apart the parts of a delivery whose files arrive at different times;
+    together they give what the whole delivery gives.
+    """
     raw_cols = [c for c in deliveries.columns if c not in ("batch_no", "arrived_at")]
     for b in batch_numbers(deliveries):
         rows = deliveries.where(F.col("batch_no") == b).select(*raw_cols)
-        apply_batch(store, b, lambda rows=rows: models.clean_orders(rows), lookback_days, only, stop)
+        apply_batch(store, part_of_delivery(b, part), lambda rows=rows: models.clean_orders(rows), lookback_days, only, stop)
 
 
 def load_deliveries(
@@ -380,12 +400,15 @@ def load_deliveries(
     deliveries: DataFrame,
     lookback_days: int = 0,
     tag_outcomes: bool = False,
+    part: int = 0,
 ) -> DataFrame | None:
     """Keep only the clean order table up to date with `deliveries`, batch by batch.
 
     A delivery whose layout differs from the stored table's (columns added,
     dropped or retyped) first makes the store adopt the new layout: the stored
     rows are rewritten to a new version, new columns NULL, dropped ones gone.
+    The accepted rows are stored first, so that a later refresh of the other models
+    finds them. `part` is that of `refresh_from_deliveries`.
     With `tag_outcomes`, every delivered row's outcome is stored and the tagged
     rows (batch_no, order_id, outcome) are returned.
     """
@@ -394,21 +417,21 @@ def load_deliveries(
     for b in batch_numbers(deliveries):
         rows = deliveries.where(F.col("batch_no") == b).select(*raw_cols)
         converted = models.clean_orders(rows)
-        if store.applied("clean_orders", b) and not tag_outcomes:
+        number = part_of_delivery(b, part)
+        if store.applied("clean_orders", number) and not tag_outcomes:
             continue
-        stored = store.read("clean_orders")
-        if [(f.name, f.dataType) for f in stored.schema.fields] != [(f.name, f.dataType) for f in converted.schema.fields]:
-            store.replace("clean_orders", sync_columns(stored, converted.schema), -b)
-            stored = store.read("clean_orders")
+        adopt_layout(store, "clean_orders", converted.schema, number)
+        stored = store.read("clean_orders", before=number)
         bound = lower_bound(watermark(stored, "order_date"), lookback_days)
         tagged = classify_rows(converted, stored, bound).withColumn("batch_no", F.lit(b).cast("long"))
-        path = store.scratch(f"outcomes-{b}")
+        path = store.scratch(f"outcomes-{number}")
         tagged.write.mode("errorifexists").parquet(path)
         tagged_paths.append(path)
-        if not store.applied("clean_orders", b):
-            outcome = store.spark.read.parquet(path)
-            accepted = outcome.where(F.col("outcome") == ACCEPTED).select(*stored.columns)
-            store.append("clean_orders", accepted, b)
+        if not store.applied("clean_orders", number):
+            if not store.applied(ACCEPT, number):
+                outcome = store.spark.read.parquet(path)
+                store.save_batch(outcome.where(F.col("outcome") == ACCEPTED).select(*stored.columns), number)
+            store.append("clean_orders", store.read_batch(number), number)
     if not tag_outcomes:
         return None
     if not tagged_paths:

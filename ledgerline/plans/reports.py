@@ -278,7 +278,7 @@ def cashback_liability(clean: DataFrame) -> DataFrame:
     """The platform's outstanding cashback at every month end.
 
     A customer's balance at a month end is the unspent cashback reported on its
-    latest dated order up to then (an unknown balance counts as zero). Each
+    latest dated order up to then that reports one. Each
     customer's balance is taken per month it ordered; its change against the
     customer's previous such month is summed per month and accumulated over a
     calendar from the first to the last month. No customer-by-month grid is built:
@@ -286,8 +286,9 @@ def cashback_liability(clean: DataFrame) -> DataFrame:
     """
     dated = clean.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
     order = F.struct("order_date", "order_id", "index_id")
-    per = dated.groupBy("customer_id", month_start("order_date").alias("month")).agg(
-        F.max_by(F.coalesce(F.col("cashback_remaining"), F.lit(0).cast("decimal(10,2)")), order).alias("bal")
+    reported = dated.where(F.col("cashback_remaining").isNotNull())
+    per = reported.groupBy("customer_id", month_start("order_date").alias("month")).agg(
+        F.max_by("cashback_remaining", order).alias("bal")
     )
     w = Window.partitionBy("customer_id").orderBy("month")
     prev = F.lag("bal").over(w)
@@ -297,7 +298,7 @@ def cashback_liability(clean: DataFrame) -> DataFrame:
         ((F.col("bal") > 0).cast("int") - F.coalesce((prev > 0).cast("int"), F.lit(0))).alias("holders"),
     )
     by_month = moves.groupBy("month").agg(F.sum("change").alias("change"), F.sum("holders").alias("holders"))
-    bounds = per.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    bounds = dated.agg(F.min(month_start("order_date")).alias("lo"), F.max(month_start("order_date")).alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     # One row per calendar month: a running sum over months is a small window.
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)

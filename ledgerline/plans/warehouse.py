@@ -87,6 +87,19 @@ class Commit:
     path: str
 
 
+# A delivery whose files arrive apart is applied in parts, each recorded as a batch of its own.
+_PART = 10**9
+
+
+def part_of_delivery(delivery: int, part: int) -> int:
+    """The batch number under which one part of a delivery is recorded; part 0 is the delivery's own."""
+    return delivery + part * _PART
+
+
+def delivery_of(batch: int) -> int:
+    return batch % _PART
+
+
 class ModelStore:
     """Stored models under `root`, with a commit log for restartable refreshes."""
 
@@ -154,14 +167,18 @@ class ModelStore:
         return self._current(model) is not None
 
     # -- reading and writing ----------------------------------------------------
-    def read(self, model: str) -> DataFrame:
-        """The committed rows of `model`: its current version plus the batches appended to it."""
+    def read(self, model: str, before: int | None = None) -> DataFrame:
+        """The committed rows of `model`: its current version plus the batches appended to it.
+
+        With `before`, the appended parts of that batch's delivery are left out.
+        """
         cur = self._current(model)
         if cur is None:
             raise KeyError(f"model {model} is not stored")
         with self._lock:
             parts = [cur.path] + [
                 c.path for c in self.commits() if c.model == model and c.kind == "append" and c.version == cur.version
+                and (before is None or delivery_of(c.batch) != delivery_of(before))
             ]
         return self.spark.read.schema(T.StructType.fromJson(json.loads(cur.schema))).parquet(*parts)
 
