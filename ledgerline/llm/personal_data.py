@@ -122,7 +122,16 @@ def disclosing_terms(
         .groupBy("entity", "term").agg(F.countDistinct("text_hash").alias("together"))
         .where(F.col("together") >= least_contexts)
     )
-    pairs = stored(pairs, "repeated-terms")
+    with_entity = around.select("entity", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    everything = texts.select(F.xxhash64("text").alias("h")).distinct().agg(F.count("*").alias("texts"))
+    near_any = around.select("term", "text_hash").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
+    information = F.log(F.col("texts") / F.col("with_entity"))
+    mutual = F.log(F.col("texts") * F.col("together") / (F.col("with_term") * F.col("with_entity")))
+    enough = (information > 0) & (mutual >= share * information)
+    # A term is in at least as many texts as have it near an entity. If it reveals too
+    # little by that count, it does so by the full one, which need not be taken then.
+    counts = pairs.join(near_any, "term").join(with_entity, "entity").join(F.broadcast(everything), F.lit(True))
+    pairs = stored(counts.where(enough).drop("with_term"), "telling-terms")
     if pairs.isEmpty():
         return around.select(*key, F.array(F.struct("start", "end")).alias("terms")).limit(0)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
@@ -130,12 +139,7 @@ def disclosing_terms(
         texts.select(F.xxhash64("text").alias("text_hash"), F.explode(words).alias("term"))
         .join(pairs.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
     )
-    with_entity = around.select("entity", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    everything = texts.select(F.xxhash64("text").alias("h")).distinct().agg(F.count("*").alias("texts"))
-    counts = pairs.join(with_term, "term").join(with_entity, "entity").join(F.broadcast(everything), F.lit(True))
-    information = F.log(F.col("texts") / F.col("with_entity"))
-    mutual = F.log(F.col("texts") * F.col("together") / (F.col("with_term") * F.col("with_entity")))
-    telling = counts.where((information > 0) & (mutual >= share * information)).select("entity", "term")
+    telling = pairs.join(with_term, "term").where(enough).select("entity", "term")
     return stored(
         around.join(telling, ["entity", "term"]).groupBy(*key).agg(
             F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms")
