@@ -75,7 +75,10 @@ def write_token_files(
 
     def run(batches):
         encoder, end = word_encoder(tokenizer_path), end_id.to_bytes(ID_BYTES, "little")
-        compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(content))
+        dictionary = _dictionary(content)
+        if dictionary:
+            dictionary.precompute_compress(level=LEVEL)  # else it is prepared anew for every frame
+        compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary)
         part = TaskContext.get().partitionId()
         name, place, before = files.unique_name(part, ".zst"), 0, 0
         with files.create(f"{folder}/tokens/{name}") as out:
