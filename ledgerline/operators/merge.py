@@ -50,14 +50,18 @@ def reject_repeated_keys(batch: DataFrame, keys: list[str]) -> DataFrame:
     return batch.withColumn(first, guarded.cast(batch.schema[first].dataType))
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: list[str], check: bool = True) -> DataFrame:
+def upsert(
+    target: DataFrame, batch: DataFrame, keys: list[str], check: bool = True, batch_keys: DataFrame | None = None
+) -> DataFrame:
     """Replace target rows whose key is in `batch`, insert the rest; nothing is deleted.
 
-    With `check`, a batch holding a key twice fails the job instead of merging.
+    With `check`, a batch holding a key twice fails the job instead of merging. A caller
+    that has the batch's keys at hand passes them as `batch_keys`, which saves working
+    out the batch a second time for its keys.
     """
     if check:
         batch = reject_repeated_keys(batch, keys)
-    kept = without_keys(target, keys_of(batch, keys), keys)
+    kept = without_keys(target, keys_of(batch, keys) if batch_keys is None else batch_keys, keys)
     return kept.unionByName(batch.select(*target.columns))
 
 

@@ -1,13 +1,12 @@
 """Exact percent ranks without a single-partition window.
 
 `F.percent_rank().over(Window.orderBy(c))` moves every row to one task. Here a
-rank is computed from the distinct values instead: count rows per value, take
-an exclusive running sum of those counts in value order, and join the result
-back. When the distinct values are few (dates, order counts) they are ranked in
-one small window and broadcast; the number of values is checked first. When they
-are many (revenue), approximate quantiles cut the values into ordered buckets, the
-running sum runs inside each bucket, and each bucket adds the total of the
-buckets before it. Approximation only chooses bucket edges; ranks stay exact.
+rank is computed from the distinct values instead: count rows per value, take an
+exclusive running sum of those counts in value order, and join the result back.
+The values are cut into buckets of a fixed relative width; the running sum runs
+inside each bucket, and each bucket adds the total of the buckets before it. The
+buckets depend on the value alone, so no pass over the data is needed to find them,
+and Spark picks the joins by measured size.
 """
 
 from __future__ import annotations
@@ -16,74 +15,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Above this many distinct values the values are ranked in buckets and joined back
-# with a shuffle; at or below it they are ranked in one window and broadcast.
-BROADCAST_VALUES = 200_000
-BUCKETS = 256
+# Buckets per doubling of a value: each spans 0.3% of its values.
+BUCKETS_PER_DOUBLING = 256
 
 
-def _as_double(c: Column, dtype: T.DataType) -> Column:
-    """An order-preserving double of a date or numeric column, for bucket edges."""
+def value_bucket(c: Column, dtype: T.DataType, per_doubling: int = BUCKETS_PER_DOUBLING) -> Column:
+    """A number that never falls as a date or numeric value rises; NULL for NULL.
+
+    Whatever the data, a decimal of 38 digits has at most 127 doublings either side of
+    zero, and so some 65,000 buckets.
+    """
     if isinstance(dtype, T.DateType):
-        return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("double")
-    return c.cast("double")
+        return F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long")
+    x = c.cast("double")
+    return (F.signum(x) * F.floor(F.log2(F.greatest(F.abs(x), F.lit(1.0))) * per_doubling)).cast("long")
 
 
-def rank_of_values(df: DataFrame, col: str, n_values: int, buckets: int = BUCKETS,
-                   broadcast_values: int = BROADCAST_VALUES):
-    """(values, small): one row per distinct value of `col` (NULL included) with `_below`,
-    the number of rows ordered strictly before it, NULLs last. `n_values` is the exact
-    number of distinct values; `small` tells whether the table is small enough to
-    broadcast."""
+def rows_below(df: DataFrame, col: str, per_doubling: int = BUCKETS_PER_DOUBLING) -> DataFrame:
+    """One row per distinct value of `col` (NULL included) with `_below`, the number of
+    rows ordered strictly before it, NULLs last."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    order = F.col(col).asc_nulls_last()
-    if n_values <= broadcast_values:
-        w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.select(col, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_below"))
-        return ranked, True
-
-    from pyspark.ml.feature import Bucketizer
-
-    dtype = df.schema[col].dataType
-    with_x = counts.withColumn("_x", _as_double(F.col(col), dtype))
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = sorted(set(with_x.approxQuantile("_x", probs, 1.0 / (4 * buckets))))
-    splits = [float("-inf"), *edges, float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_x", outputCol="_b", handleInvalid="keep").transform(with_x)
-    # NULL values sort after every bucket.
-    bucketed = bucketed.withColumn("_b", F.coalesce(F.col("_b"), F.lit(float(len(splits)))))
-    within = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = bucketed.select(col, "_b", F.coalesce(F.sum("_n").over(within), F.lit(0)).alias("_in"))
-    # At most len(splits) + 1 bucket rows: safe to rank in one window and broadcast.
-    totals = bucketed.groupBy("_b").agg(F.sum("_n").alias("_tot"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_b", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
-    ranked = inside.join(F.broadcast(offsets), "_b").select(col, (F.col("_off") + F.col("_in")).alias("_below"))
-    return ranked, False
-
-
-def percent_ranks(df: DataFrame, ranks: dict[str, str], **kw) -> DataFrame:
+    # NULL sorts after every bucket.
+    bucket = F.coalesce(value_bucket(F.col(col), df.schema[col].dataType, per_doubling), F.lit(2**62))
+    bucketed = counts.withColumn("_b", bucket)
+    before = Window.partitionBy("_b").orderBy(F.col(col).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    inside = bucketed.select(col, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_in"))
+    # The number of buckets is bounded: safe to sum in one window and to broadcast.
+    totals = bucketed.groupBy("_b").agg(F.sum("_n").alias("_total"))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_b", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    return inside.join(F.broadcast(offsets), "_b").select(col, (F.col("_offset") + F.col("_in")).alias("_below"))
+
+
+def percent_ranks(df: DataFrame, ranks: dict[str, str], per_doubling: int = BUCKETS_PER_DOUBLING) -> DataFrame:
     """Add one percent-rank column per entry of `ranks` (output name -> ranked column).
 
     rank = rows strictly before / (n - 1) as a double, NULLs after every value and
-    tied with each other; 0 when n = 1 (and for every row when n = 0).
+    tied with each other; 0 when n = 1.
     """
-    cols = list(ranks.values())
-    # Row count and exact distinct-value counts (NULL counted as a value) in one scan.
-    sizes = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[(F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).alias(f"d{i}") for i, c in enumerate(cols)],
-    ).first()
-    n = sizes["n"]
+    others = F.greatest(df.agg(F.count(F.lit(1))).scalar() - 1, F.lit(1)).cast("double")
     out = df
-    for i, (name, col) in enumerate(ranks.items()):
-        values, small = rank_of_values(df, col, sizes[f"d{i}"] or 0, **kw)
-        denom = float(n - 1) if n > 1 else None
-        values = values.select(
-            F.col(col).alias("_v"),
-            (F.col("_below") / F.lit(denom) if denom else F.lit(0.0)).cast("double").alias(name),
-        )
-        if small:
-            values = F.broadcast(values)
+    for name, col in ranks.items():
+        values = rows_below(df, col, per_doubling).select(F.col(col).alias("_v"), (F.col("_below") / others).alias(name))
         out = out.join(values, F.col(col).eqNullSafe(F.col("_v")), "left").drop("_v")
     return out

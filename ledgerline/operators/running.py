@@ -2,27 +2,27 @@
 
 A plain `Window.partitionBy(key)` sends every row of a key to one task. When one
 customer or partner holds a large share of all rows, that task holds the same
-share of the data. `running_ledger` therefore finds the hot keys first (a small,
-capped aggregate) and splits only their rows into buckets that are contiguous in
-the row order: the order day, and inside a day a block of order ids. Each bucket
-is windowed on its own; a summary with one row per bucket (tiny next to the rows)
-gives every bucket the totals of the buckets before it. Ordinary keys keep a single
-window partition, so when no key is hot the plan is one shuffle and one sort.
+share of the data. `running_ledger` therefore divides the rows of keys above a row
+threshold into buckets that are contiguous in the row order: the order day, and
+inside a day a block of order ids. Each bucket is windowed on its own; a summary of
+the hot keys, with one row per bucket, gives every bucket the totals of the buckets
+before it. An ordinary key is one bucket. The hot keys are a table inside the plan,
+so it is the same plan for all data: one shuffle and one sort of the rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.columns import add_nullable
-
-_UNBOUNDED = Window.unboundedPreceding
-_CURRENT = Window.currentRow
-_FOLLOWING = Window.unboundedFollowing
+# Window frames. The expressions of this module are SQL text: a ledger has some hundred of
+# them, and each Column operation in Python costs a call into Spark of its own.
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass
@@ -30,15 +30,11 @@ class HotKeySplit:
     """When a key counts as hot and how its rows are split.
 
     max_rows: a key with more rows than this is split.
-    max_keys: at most this many of the largest keys are split; the rest still get
-        exact results, in one window partition each. This bounds the key list that
-        is sent to every task.
     ids_per_bucket: within one order day, a hot key's rows are split into blocks of
         this many consecutive order ids.
     """
 
     max_rows: int = 2_000_000
-    max_keys: int = 10_000
     ids_per_bucket: int = 1 << 24
 
 
@@ -70,188 +66,126 @@ class LedgerSpec:
     key_max: dict[str, Column] = field(default_factory=dict)
     gap_days: str | None = None
 
+    def inputs(self) -> list[Column]:
+        """The columns to accumulate, each named `_in_` and its output name."""
+        groups = (self.sums, self.first_of_key, self.last_of_date, self.key_min, self.key_max)
+        return [c.alias(f"_in_{n}") for group in groups for n, c in group.items()]
 
-def _order(spec: LedgerSpec) -> list[Column]:
-    """Row order: date with NULLs last, written as (date is NULL, date) so that the
-    per-day window below needs exactly the same sort (no second sort)."""
-    return [F.col("_dnull").asc(), F.col(spec.date).asc(), *[F.col(t).asc() for t in spec.ties]]
 
+def hot_keys(df: DataFrame, keys: list[str], split: HotKeySplit) -> DataFrame:
+    """The keys holding more than `max_rows` rows, NULL being one key.
 
-def _order_struct(spec: LedgerSpec) -> Column:
-    d = F.col(spec.date)
-    return F.struct(d.isNull().alias("m"), d.alias("d"), *[F.col(t).alias(f"t{i}") for i, t in enumerate(spec.ties)])
+    There are at most (rows of `df`) / `max_rows` of them, so the table is small enough
+    to broadcast at any size. The count is combined before its shuffle.
+    """
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > split.max_rows).drop("_rows")
 
 
-def _last_of_day(partition: list[str], spec: LedgerSpec, values: dict[str, Column], prefix: str) -> list[Column]:
-    """Each value as it stands on the last row sharing the row's date (NULL dates are one date).
+def _mark_hot(df: DataFrame, keys: list[str], split: HotKeySplit) -> DataFrame:
+    """`df` with `_hot`: whether the row's key is split."""
+    hot = hot_keys(df, keys, split).select(*[F.col(k).alias(f"_h{i}") for i, k in enumerate(keys)], F.lit(True).alias("_is"))
+    same = [F.col(k).eqNullSafe(F.col(f"_h{i}")) for i, k in enumerate(keys)]
+    marked = df.join(F.broadcast(hot), same, "left")
+    return marked.select(*df.columns, F.col("_is").isNotNull().alias("_hot"))
 
-    The window is partitioned by (partition, date is NULL, date) and ordered by the
-    tie-breakers, which is the sort the running window already produced, so Spark
-    adds no sort for it; its frame is the whole day, evaluated once per day.
-    """
-    day = (
-        Window.partitionBy(*partition, "_dnull", spec.date)
-        .orderBy(*[F.col(t).asc() for t in spec.ties])
-        .rowsBetween(_UNBOUNDED, _FOLLOWING)
-    )
-    return [F.last(c, ignorenulls=False).over(day).alias(f"{prefix}{n}") for n, c in values.items()]
 
+def _encoded(expression: str, dtype: T.DataType, name: str) -> list[str]:
+    """A NULL-safe equi-join key as two never-NULL columns: value or default, and is-NULL."""
+    kind = dtype.simpleString()
+    default = {"string": "''", "date": "DATE'1970-01-01'", "boolean": "false"}.get(kind, f"CAST(0 AS {kind})")
+    return [f"coalesce({expression}, {default}) AS {name}_v", f"({expression}) IS NULL AS {name}_n"]
 
-def find_hot_keys(df: DataFrame, keys: list[str], split: HotKeySplit) -> list[tuple]:
-    """The (at most `max_keys`) keys holding more than `max_rows` rows.
 
-    Partial aggregation before the shuffle keeps this cheap even for a key that
-    holds a third of all rows; only the capped key list reaches the driver.
+def running_ledger(df: DataFrame, spec: LedgerSpec, split: HotKeySplit | None = None) -> DataFrame:
+    """Add the running columns of `spec` to every row of `df`.
+
+    With `split` given, hot keys are computed in buckets; results are identical
+    either way.
     """
-    counts = df.groupBy(*keys).count().where(F.col("count") > split.max_rows)
-    top = counts.orderBy(F.col("count").desc()).limit(split.max_keys).collect()
-    return [tuple(r[k] for k in keys) for r in top]
-
-
-def _is_hot(keys: list[str], hot: list[tuple]) -> Column:
-    if len(keys) == 1:
-        values = [h[0] for h in hot]
-        cond = F.col(keys[0]).isin([v for v in values if v is not None])
-        if any(v is None for v in values):
-            cond = cond | F.col(keys[0]).isNull()
-        return F.coalesce(cond, F.lit(False))
-    cond = F.lit(False)
-    for h in hot:
-        match = F.lit(True)
-        for k, v in zip(keys, h):
-            match = match & F.col(k).eqNullSafe(F.lit(v))
-        cond = cond | match
-    return cond
-
-
-def _encode(c: Column, dtype: T.DataType, name: str) -> list[Column]:
-    """A NULL-safe equi-join key as two never-NULL columns: value or default, and is-NULL."""
-    if isinstance(dtype, T.StringType):
-        default = F.lit("")
-    elif isinstance(dtype, T.DateType):
-        default = F.lit("1970-01-01").cast("date")
-    elif isinstance(dtype, T.BooleanType):
-        default = F.lit(False)
+    rows = df.select("*", F.col(spec.date).isNull().alias("_dnull"), *spec.inputs())
+    if split is None:
+        ledger = _in_buckets(rows, spec, [f"`{k}`" for k in spec.keys], "")
     else:
-        default = F.lit(0).cast(dtype)
-    return [F.coalesce(c, default).alias(f"{name}_v"), c.isNull().alias(f"{name}_n")]
+        ledger = _split_ledger(rows, spec, split)
+    return ledger.drop("_dnull", *[c for c in rows.columns if c.startswith("_in_")])
 
 
-def running_ledger(df: DataFrame, spec: LedgerSpec, split: HotKeySplit | None = None) -> DataFrame:
-    """Add the running columns of `spec` to every row of `df`.
+def _in_buckets(df: DataFrame, spec: LedgerSpec, bucket: list[str], prefix: str) -> DataFrame:
+    """The running columns, each named with `prefix`, inside every bucket.
 
-    With `split` given, hot keys are found first and computed in buckets;
-    results are identical either way.
+    Rows are ordered by (date is NULL, date) and the tie-breakers, so NULL dates come last.
+    The window over a whole day is partitioned by (bucket, date is NULL, date), which is
+    the order that the running windows already need, so Spark adds no second sort for it.
     """
-    hot = find_hot_keys(df, spec.keys, split) if split is not None else []
-    marked = df.withColumn("_dnull", F.col(spec.date).isNull())
-    if not hot:
-        return _single_level(marked, spec).drop("_dnull")
-    return _two_level(marked, spec, split, hot).drop("_dnull")
-
-
-def _single_level(df: DataFrame, spec: LedgerSpec) -> DataFrame:
-    by_key = Window.partitionBy(*spec.keys)
-    ordered = by_key.orderBy(*_order(spec))
-    rows = ordered.rowsBetween(_UNBOUNDED, _CURRENT)
-    whole = ordered.rowsBetween(_UNBOUNDED, _FOLLOWING)
-    out = [F.col(c) for c in df.columns]
-    out += [F.sum(m).over(rows).alias(name) for name, m in spec.sums.items()]
+    ties = ", ".join(f"`{t}`" for t in spec.ties)
+    part = f"PARTITION BY {', '.join(bucket)}"
+    ordered = f"{part} ORDER BY _dnull, `{spec.date}`, {ties}"
+    out = [f"sum(_in_{n}) OVER ({ordered} {SO_FAR}) AS {prefix}{n}" for n in spec.sums]
     if spec.count:
-        out.append(F.count(F.lit(1)).over(rows).alias(spec.count))
-    out += [F.first(c, ignorenulls=False).over(whole).alias(n) for n, c in spec.first_of_key.items()]
-    out += [F.min(c).over(by_key).alias(n) for n, c in spec.key_min.items()]
-    out += [F.max(c).over(by_key).alias(n) for n, c in spec.key_max.items()]
+        out.append(f"count(1) OVER ({ordered} {SO_FAR}) AS {prefix}{spec.count}")
+    out += [f"first(_in_{n}) OVER ({ordered} {ALL}) AS {prefix}{n}" for n in spec.first_of_key]
+    out += [f"min(_in_{n}) OVER ({part}) AS {prefix}{n}" for n in spec.key_min]
+    out += [f"max(_in_{n}) OVER ({part}) AS {prefix}{n}" for n in spec.key_max]
     if spec.gap_days:
-        d = F.col(spec.date)
-        out.append(F.datediff(d, F.lag(d).over(ordered)).alias(spec.gap_days))
-    result = df.select(*out)
+        out.append(f"datediff(`{spec.date}`, lag(`{spec.date}`) OVER ({ordered})) AS {prefix}{spec.gap_days}")
+        if prefix:
+            out.append(f"row_number() OVER ({ordered}) = 1 AS _starts")
+    result = df.selectExpr("*", *out)
     if spec.last_of_date:
-        result = result.select("*", *_last_of_day(spec.keys, spec, spec.last_of_date, ""))
+        day = f"{part}, _dnull, `{spec.date}` ORDER BY {ties} {ALL}"
+        result = result.selectExpr("*", *[f"last(_in_{n}) OVER ({day}) AS {prefix}{n}" for n in spec.last_of_date])
     return result
 
 
-def _two_level(df: DataFrame, spec: LedgerSpec, split: HotKeySplit, hot: list[tuple]) -> DataFrame:
-    types = {f.name: f.dataType for f in df.schema.fields}
-    hot_flag = _is_hot(spec.keys, hot)
-    d = F.col(spec.date)
-    block = F.floor(F.col(spec.ties[0]) / F.lit(split.ids_per_bucket)).cast("long")
-
-    # Encoded (never NULL) key and bucket columns. Windows and the join back all use
-    # exactly these columns, so the rows are shuffled once.
-    key_cols: list[Column] = []
-    for i, k in enumerate(spec.keys):
-        key_cols += _encode(F.col(k), types[k], f"_k{i}")
-    split_cols = _encode(F.when(hot_flag, d), T.DateType(), "_sd") + _encode(
-        F.when(hot_flag, block), T.LongType(), "_sb"
-    )
-    base = df.select("*", *key_cols, hot_flag.alias("_hot"), *split_cols)
-    key_names = [f"_k{i}_{s}" for i in range(len(spec.keys)) for s in ("v", "n")]
-    split_names = ["_sd_v", "_sd_n", "_sb_v", "_sb_n"]
-    bucket = key_names + split_names
-
-    # Level 1: inside each bucket.
-    in_bucket = Window.partitionBy(*bucket).orderBy(*_order(spec))
-    rows = in_bucket.rowsBetween(_UNBOUNDED, _CURRENT)
-    level1_cols = [F.col(c) for c in base.columns]
-    level1_cols += [F.sum(m).over(rows).alias(f"_w_{n}") for n, m in spec.sums.items()]
-    level1_cols.append(F.count(F.lit(1)).over(rows).alias("_w_count"))
-    if spec.gap_days:
-        level1_cols.append(F.lag(d).over(in_bucket).alias("_w_prev_date"))
-    level1 = base.select(*level1_cols)
-    if spec.last_of_date:
-        level1 = level1.select("*", *_last_of_day(bucket, spec, spec.last_of_date, "_w_last_"))
-
-    # Summary: one row per bucket. Grouping on the bucket columns reuses the window's
-    # partitioning, so it adds no shuffle of the rows.
-    order = _order_struct(spec)
-    aggs = [F.sum(m).alias(f"_t_{n}") for n, m in spec.sums.items()]
-    aggs.append(F.count(F.lit(1)).alias("_t_count"))
-    aggs += [F.min_by(c, order).alias(f"_f_{n}") for n, c in spec.first_of_key.items()]
-    aggs += [F.max_by(c, order).alias(f"_l_{n}") for n, c in spec.last_of_date.items()]
-    aggs += [F.min(c).alias(f"_mn_{n}") for n, c in spec.key_min.items()]
-    aggs += [F.max(c).alias(f"_mx_{n}") for n, c in spec.key_max.items()]
-    aggs.append(F.max_by(d, order).alias("_last_date"))
-    summary = level1.groupBy(*bucket).agg(*aggs)
-
-    # Level 2: carry totals across the buckets of a key.
-    across = Window.partitionBy(*key_names).orderBy(
-        F.col("_sd_n"), F.col("_sd_v"), F.col("_sb_n"), F.col("_sb_v")
+def _carried(hot: DataFrame, spec: LedgerSpec, key: list[str], bucket: list[str]) -> DataFrame:
+    """One row per bucket of the hot rows: what the key's other buckets add to its rows.
+
+    The buckets are summed before the shuffle, so only summaries of hot rows move.
+    """
+    order = f"struct(_dnull, `{spec.date}`, {', '.join(f'`{t}`' for t in spec.ties)})"
+    summary = hot.groupBy(*bucket).agg(*map(F.expr, [
+        *[f"sum(_in_{n}) AS _t_{n}" for n in spec.sums],
+        "count(1) AS _t_count",
+        *[f"min_by(_in_{n}, {order}) AS _t_{n}" for n in spec.first_of_key],
+        *[f"max_by(_in_{n}, {order}) AS _t_{n}" for n in spec.last_of_date],
+        *[f"min(_in_{n}) AS _t_{n}" for n in spec.key_min],
+        *[f"max(_in_{n}) AS _t_{n}" for n in spec.key_max],
+        f"max_by(`{spec.date}`, {order}) AS _t_date",
+    ]))
+    part = f"PARTITION BY {', '.join(key)}"
+    across = f"{part} ORDER BY _sd_n, _sd_v, _sb_v"
+    return summary.selectExpr(
+        *bucket,
+        *[f"sum(_t_{n}) OVER ({across} {BEFORE}) AS _p_{n}" for n in spec.sums],
+        f"sum(_t_count) OVER ({across} {BEFORE}) AS _p_count",
+        *[f"first(_t_{n}) OVER ({across} {ALL}) AS _p_{n}" for n in spec.first_of_key],
+        *[f"min(_t_{n}) OVER ({part}) AS _p_{n}" for n in spec.key_min],
+        *[f"max(_t_{n}) OVER ({part}) AS _p_{n}" for n in spec.key_max],
+        f"lag(_t_date) OVER ({across}) AS _p_date",
+        *[f"last(_t_{n}) OVER ({part}, _sd_n, _sd_v ORDER BY _sb_v {ALL}) AS _p_{n}" for n in spec.last_of_date],
     )
-    before = across.rowsBetween(_UNBOUNDED, -1)
-    whole = across.rowsBetween(_UNBOUNDED, _FOLLOWING)
-    key_only = Window.partitionBy(*key_names)
-    s_cols = [F.col(c) for c in bucket]
-    s_cols += [F.sum(f"_t_{n}").over(before).alias(f"_p_{n}") for n in spec.sums]
-    s_cols.append(F.sum("_t_count").over(before).alias("_p_count"))
-    s_cols += [F.first(f"_f_{n}", ignorenulls=False).over(whole).alias(f"_F_{n}") for n in spec.first_of_key]
-    s_cols += [F.min(f"_mn_{n}").over(key_only).alias(f"_MN_{n}") for n in spec.key_min]
-    s_cols += [F.max(f"_mx_{n}").over(key_only).alias(f"_MX_{n}") for n in spec.key_max]
-    s_cols.append(F.lag("_last_date").over(across).alias("_prev_bucket_date"))
-    if spec.last_of_date:
-        day_of_hot = (
-            Window.partitionBy(*key_names, "_sd_v", "_sd_n")
-            .orderBy("_sb_n", "_sb_v")
-            .rowsBetween(_UNBOUNDED, _FOLLOWING)
-        )
-        s_cols += [F.last(f"_l_{n}", ignorenulls=False).over(day_of_hot).alias(f"_L_{n}") for n in spec.last_of_date]
-    carried = summary.select(*s_cols)
-
-    joined = level1.join(carried, on=bucket, how="inner")
-
-    out = [F.col(c) for c in df.columns]
-    for n in spec.sums:
-        within = F.col(f"_w_{n}")
-        dtype = level1.schema[f"_w_{n}"].dataType
-        out.append(add_nullable(F.col(f"_p_{n}"), within).cast(dtype).alias(n))
+
+
+def _split_ledger(df: DataFrame, spec: LedgerSpec, split: HotKeySplit) -> DataFrame:
+    types = {f.name: f.dataType for f in df.schema.fields}
+    # Never-NULL key and bucket columns. The windows and the join use exactly these
+    # columns, so the rows are shuffled once.
+    encoded = [e for i, k in enumerate(spec.keys) for e in _encoded(f"`{k}`", types[k], f"_k{i}")]
+    encoded += _encoded(f"IF(_hot, `{spec.date}`, NULL)", T.DateType(), "_sd")
+    block = f"CAST(floor(`{spec.ties[0]}` / {split.ids_per_bucket}) AS BIGINT)"
+    base = _mark_hot(df, spec.keys, split).selectExpr("*", *encoded, f"IF(_hot, {block}, 0) AS _sb_v")
+    key = [f"_k{i}_{s}" for i in range(len(spec.keys)) for s in ("v", "n")]
+    bucket = [*key, "_sd_v", "_sd_n", "_sb_v"]
+
+    within = _in_buckets(base, spec, bucket, "_w_")
+    kinds = {f.name: f.dataType.simpleString() for f in within.schema.fields}
+    out = [f"CAST(coalesce(_p_{n} + _w_{n}, _p_{n}, _w_{n}) AS {kinds[f'_w_{n}']}) AS {n}" for n in spec.sums]
     if spec.count:
-        out.append((F.coalesce(F.col("_p_count"), F.lit(0)) + F.col("_w_count")).alias(spec.count))
-    out += [F.col(f"_F_{n}").alias(n) for n in spec.first_of_key]
-    out += [F.col(f"_MN_{n}").alias(n) for n in spec.key_min]
-    out += [F.col(f"_MX_{n}").alias(n) for n in spec.key_max]
+        out.append(f"coalesce(_p_count, 0) + _w_{spec.count} AS {spec.count}")
+    out += [f"IF(_hot, _p_{n}, _w_{n}) AS {n}" for n in [*spec.first_of_key, *spec.key_min, *spec.key_max]]
     if spec.gap_days:
-        prev = F.when(F.col("_w_count") == 1, F.col("_prev_bucket_date")).otherwise(F.col("_w_prev_date"))
-        out.append(F.datediff(d, prev).alias(spec.gap_days))
-    for n in spec.last_of_date:
-        out.append(F.when(F.col("_hot"), F.col(f"_L_{n}")).otherwise(F.col(f"_w_last_{n}")).alias(n))
-    return joined.select(*out)
+        since_last_bucket = f"datediff(`{spec.date}`, _p_date)"
+        out.append(f"IF(_hot AND _starts, {since_last_bucket}, _w_{spec.gap_days}) AS {spec.gap_days}")
+    out += [f"IF(_hot, _p_{n}, _w_{n}) AS {n}" for n in spec.last_of_date]
+    joined = within.join(_carried(base.where("_hot"), spec, key, bucket), bucket, "left")
+    return joined.selectExpr(*[f"`{c}`" for c in df.columns], *out)

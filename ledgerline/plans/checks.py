@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,14 +83,28 @@ def run_snapshot_tests(snapshot: DataFrame) -> DataFrame:
     return dup.unionByName(nulls).withColumn("passed", F.col("failures") == 0)
 
 
-def duplicate_orders_report(raw: DataFrame) -> DataFrame:
-    """Order ids delivered more than once: copies, distinct records and their index ids.
+def record_digest(columns: list[str]) -> list[Column]:
+    """128 bits that stand for a whole record, equal for equal records.
+
+    Hashing skips NULLs, so which columns are NULL is hashed too.
+    """
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(F.lit(i), *values).alias(f"_record{i}") for i in range(2)]
+
+
+def copies_of_records(df: DataFrame, keep: list[str]) -> DataFrame:
+    """`keep`, the record's digest and `_copies`, one row per distinct record.
 
-    Identical rows are first collapsed with a grouped count (partial aggregation),
-    so a group of many identical copies costs one row per task.
+    Only the digests are shuffled, not the full-width rows, and the copies are counted
+    before that, so a record repeated many times costs one row per task.
     """
-    records = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    per_order = records.groupBy("order_id").agg(
+    digest = record_digest(df.columns)
+    return df.select(*keep, *digest).groupBy(*keep, "_record0", "_record1").agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def duplicate_orders_report(raw: DataFrame) -> DataFrame:
+    """Order ids delivered more than once: copies, distinct records and their index ids."""
+    per_order = copies_of_records(raw.select(*RAW_COLUMNS), ["order_id", "index_id"]).groupBy("order_id").agg(
         F.sum("_copies").alias("copies"),
         F.count(F.lit(1)).alias("distinct_records"),
         F.array_sort(F.collect_set("index_id")).alias("index_ids"),
@@ -317,9 +331,8 @@ def validation_counts(df: DataFrame, table_name: str) -> DataFrame:
         .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("order_id_repeated"))
     )
     by_record = (
-        df.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("record_repeated"))
+        copies_of_records(df, [])
+        .agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("record_repeated"))
     )
     row_rules = [n for n, _ in flags]
     long_rows = per_row.select(

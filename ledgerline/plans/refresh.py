@@ -108,18 +108,17 @@ def refresh_customer_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFram
     joined = ledger.join(s, ledger["customer_id"].eqNullSafe(s["_sk"]), "left")
     touched = F.col("_d0").isNotNull()
     before = F.col("order_date").isNotNull() & (F.col("order_date") < F.col("_d0"))
-    untouched = joined.where(~touched).drop("_sk", "_d0", "_d1")
-    # Rows before d0 keep everything but the customer's new last order date, the later
-    # of the stored one and the batch's latest order of that customer.
-    old = joined.where(touched & before)
-    old_updated = old.select(
+    # Rows of other customers stay. Rows before d0 keep everything but the customer's last
+    # order date, now the later of the stored one and the batch's latest order of that customer
+    # (greatest skips the NULL of customers without new orders).
+    kept = joined.where(~touched | before).select(
         *[
             F.greatest(F.col("last_order_date"), F.col("_d1")).alias(c) if c == "last_order_date" else F.col(c)
             for c in ledger.columns
         ]
     )
     sums = list(models.CUSTOMER_MEASURES)
-    opening = old.groupBy("customer_id").agg(
+    opening = joined.where(touched & before).groupBy("customer_id").agg(
         F.max_by(
             F.struct(*sums, "running_total_orders", "acquisition_campaign", "first_order_date",
                      F.col("order_date").alias("last_date")),
@@ -156,35 +155,37 @@ def refresh_customer_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFram
         "cashback_promo_status",
         "created_at",
     )
-    return untouched.unionByName(old_updated).unionByName(restated.select(*ledger.columns))
+    return kept.unionByName(restated.select(*ledger.columns))
 
 
 def since_earliest(clean: DataFrame, batch: DataFrame) -> DataFrame:
     """Clean orders dated on or after the batch's earliest day (and undated ones).
 
-    The day is fetched as a literal (one small job over the stored batch) so the
-    filter reaches the Parquet scan and row groups of older orders are skipped.
+    The day is a scalar subquery: Spark pushes its value into the Parquet scan, so row
+    groups of older orders are skipped.
     """
-    earliest = batch.agg(F.min("order_date").alias("d")).first()["d"]
-    if earliest is None:
-        return clean.where(F.col("order_date").isNull())
-    return clean.where(F.col("order_date").isNull() | (F.col("order_date") >= F.lit(earliest)))
+    day = F.col("order_date")
+    return clean.where(day.isNull() | (day >= batch.agg(F.min("order_date")).scalar()))
 
 
 def refresh_partner_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFrame,
                            split: HotKeySplit | None = HotKeySplit()) -> DataFrame:
-    """Restate each touched partner from its earliest new day, adding its stored balance."""
+    """Restate each touched partner from its earliest new day, adding its stored balance.
+
+    The result has the columns of the model: one that the stored ledger lacks is NULL in
+    its rows and accumulates from the restated ones, and one the model dropped is gone.
+    """
     starts = batch.groupBy("partner_id").agg(F.min("order_date").alias("_d0"))
     s = starts.select(F.col("partner_id").alias("_sk"), "_d0")
     joined = ledger.join(s, ledger["partner_id"].eqNullSafe(s["_sk"]), "left")
     touched = F.col("_d0").isNotNull()
     before = F.col("order_date").isNotNull() & (F.col("order_date") < F.col("_d0"))
     kept = joined.where(~touched | before).drop("_sk", "_d0")
-    value_cols = [c for c in models.PARTNER_LEDGER_COLUMNS if c not in ("partner_id", "order_date")]
+    balances = [c for c in ledger.columns if c not in ("partner_id", "order_date")]
     opening = (
         joined.where(touched & before)
         .groupBy("partner_id")
-        .agg(F.max_by(F.struct(*value_cols), F.col("running_total_orders")).alias("_o"))
+        .agg(F.max_by(F.struct(*balances), F.col("running_total_orders")).alias("_o"))
     )
     # Orders of the touched partners on or after their restart day (NULL dates sort last).
     rows = since_earliest(clean, batch).join(s, clean["partner_id"].eqNullSafe(s["_sk"]), "inner")
@@ -192,17 +193,15 @@ def refresh_partner_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFrame
     within = models.partner_ledger(rows, split=split)
     o = opening.select(F.col("partner_id").alias("_ok"), "_o")
     cont = within.join(o, within["partner_id"].eqNullSafe(o["_ok"]), "left")
-    restated = cont.select(
-        "partner_id",
-        "order_date",
-        *[
-            (F.coalesce(F.col("_o.running_total_orders"), F.lit(0)) + F.col(c)).alias(c)
-            if c == "running_total_orders"
-            else add_nullable(F.col(f"_o.{c}"), F.col(c)).cast(within.schema[c].dataType).alias(c)
-            for c in value_cols
-        ],
-    )
-    return kept.unionByName(restated.select(*ledger.columns))
+
+    def continued(c: str) -> F.Column:
+        if c not in balances:
+            return F.col(c)
+        if c == "running_total_orders":
+            return (F.coalesce(F.col("_o.running_total_orders"), F.lit(0)) + F.col(c)).alias(c)
+        return add_nullable(F.col(f"_o.{c}"), F.col(c)).cast(within.schema[c].dataType).alias(c)
+
+    return sync_columns(kept, within.schema).unionByName(cont.select(*map(continued, within.columns)))
 
 
 def refresh_campaign_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFrame) -> DataFrame:
@@ -240,7 +239,7 @@ def refresh_customer_snapshot(snapshot: DataFrame, ledger: DataFrame, batch: Dat
     """Upsert the snapshot rows of customers with new orders (NULL-safe on customer_id)."""
     touched = keys_of(batch, ["customer_id"])
     fresh = models.customer_snapshot(with_keys(ledger, touched, ["customer_id"]))
-    return upsert(snapshot, fresh, ["customer_id"])
+    return upsert(snapshot, fresh, ["customer_id"], batch_keys=touched)
 
 
 def refresh_monthly_growth(table: DataFrame, facts: DataFrame, snapshot: DataFrame, batch: DataFrame) -> DataFrame:
@@ -254,12 +253,16 @@ def refresh_monthly_growth(table: DataFrame, facts: DataFrame, snapshot: DataFra
     firsts = snapshot.select("customer_id", month_start("first_order_date").alias("first_order_month"))
     new = growth.new_customers_per_month(firsts).where(F.col("month") >= m0)
     restated = growth.assemble_growth(growth.monthly_totals(recent), new)
-    return upsert(table, restated.select(*table.columns), ["month"], check=False)
+    earlier = table.where(F.coalesce(F.col("month") < m0, F.lit(True)))
+    return earlier.unionByName(restated.select(*table.columns))
+
 
+def refresh_rfm_tiers(snapshot: DataFrame) -> DataFrame:
+    """Re-rank every customer: ranks are relative, so one new order can move anyone's tier.
 
-def refresh_rfm_tiers(table: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Re-rank every customer and merge the tiers on customer_id (NULL-safe)."""
-    return upsert(table, models.rfm_tiers(snapshot), ["customer_id"], check=False)
+    The snapshot never loses a customer, so this replaces every stored row and adds new ones.
+    """
+    return models.rfm_tiers(snapshot)
 
 
 # -- running a batch through the models --------------------------------------------
@@ -332,7 +335,7 @@ def apply_batch(
             ("monthly_growth", replace("monthly_growth", lambda: refresh_monthly_growth(
                 store.read("monthly_growth"), store.read("order_facts"), store.read("customer_snapshot"), batch))),
             ("rfm_tiers", replace("rfm_tiers", lambda: refresh_rfm_tiers(
-                store.read("rfm_tiers"), store.read("customer_snapshot")))),
+                store.read("customer_snapshot")))),
         ],
     ]
     # Steps of one level read only models of earlier levels, so they run as

@@ -10,8 +10,8 @@ Layout under a root folder (a shared location every executor can reach):
 Nothing is ever overwritten or deleted. Every write goes to a fresh folder, and
 the commit log records it; readers read exactly the committed folders. A write
 cut short by a crash leaves an uncommitted folder that no reader sees, and the
-step runs again into a new folder. The commit log is a small Parquet table (a
-few rows per batch); its schema column lets an empty version be read back.
+step runs again into a new folder. The commit log is a folder of small JSON files (one
+per step of a batch); its schema column lets an empty version be read back.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import datetime as dt
 import json
 import threading
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +77,16 @@ def _token() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """A small new file in whichever file system the path names, without a Spark job."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
 @dataclass
 class Commit:
     model: str
@@ -119,8 +129,8 @@ class ModelStore:
             try:
                 rows = (
                     self.spark.read.schema(_LOG_SCHEMA)
-                    .option("recursiveFileLookup", "true")
-                    .parquet(self.log_path)
+                    .option("mode", "DROPMALFORMED")
+                    .json(self.log_path)
                     .collect()
                 )
             except Exception as e:
@@ -134,14 +144,13 @@ class ModelStore:
         return self._commits
 
     def _commit(self, c: Commit) -> None:
-        """Record a step. Each record is its own small folder, so steps of one batch
-        that run at the same time never write into the same folder."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = [(c.model, c.batch, c.version, c.kind, c.schema, c.path, now)]
+        """Record a step. Each record is a file of its own, so steps that run at the same
+        time never write into the same one; one cut short by a crash does not count."""
+        at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="milliseconds")
         # Names starting with "_" or "." are hidden from Spark's file listing, so
-        # every record folder starts with a letter.
-        path = f"{self.log_path}/commit-{c.model.lstrip('_')}-{c.batch}-{c.version}-{c.kind}-{_token()}"
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
+        # every record starts with a letter.
+        name = f"commit-{c.model.lstrip('_')}-{c.batch}-{c.version}-{c.kind}-{_token()}.json"
+        write_text(self.spark, f"{self.log_path}/{name}", json.dumps({**asdict(c), "at": at}) + "\n")
         with self._lock:
             self.commits().append(c)
 
@@ -204,7 +213,7 @@ class ModelStore:
             self.replace(model, df, batch)
             return
         path = f"{self._dir(model, cur.version)}-b{batch}-{_token()}"
-        df.select(*self.read(model).columns).write.mode("errorifexists").parquet(path)
+        df.select(*[f["name"] for f in json.loads(cur.schema)["fields"]]).write.mode("errorifexists").parquet(path)
         self._commit(Commit(model, batch, cur.version, "append", cur.schema, path))
 
     def save_batch(self, df: DataFrame, batch: int) -> DataFrame:

@@ -8,13 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job expects: ANSI casts (bad input fails the job), UTC, and
-# adaptive execution with skew-join splitting.
+# adaptive execution with skew-join splitting. Call sites are not recorded for every
+# column expression, which would take most of the time of a small refresh.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

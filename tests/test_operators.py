@@ -9,7 +9,7 @@ from ledgerline import jobs
 from ledgerline.functions.columns import FREQUENCY_LABELS, band
 from ledgerline.operators.merge import upsert, sync_columns
 from ledgerline.operators.ranking import percent_ranks
-from ledgerline.operators.running import HotKeySplit, find_hot_keys
+from ledgerline.operators.running import HotKeySplit, hot_keys
 from ledgerline.plans import models
 
 from compare import assert_same_df
@@ -22,12 +22,13 @@ def clean(spark):
 
 
 # Every key with more than 20 rows is split, into blocks of 7 order ids.
-TINY = HotKeySplit(max_rows=20, max_keys=50, ids_per_bucket=7)
+TINY = HotKeySplit(max_rows=20, ids_per_bucket=7)
 
 
-def test_hot_keys_are_capped(clean):
-    hot = find_hot_keys(clean, ["customer_id"], TINY)
-    assert 0 < len(hot) <= TINY.max_keys
+def test_hot_keys_are_those_above_the_threshold(clean):
+    counts = clean.groupBy("customer_id").count().where("count > 20").select("customer_id")
+    assert counts.count() > 0
+    assert_same_df(hot_keys(clean, ["customer_id"], TINY), counts)
 
 
 def test_split_customer_ledger_equals_single_window(clean):
@@ -38,11 +39,11 @@ def test_split_partner_ledger_equals_single_window(clean):
     assert_same_df(models.partner_ledger(clean, split=TINY), models.partner_ledger(clean, split=None))
 
 
-def test_percent_ranks_match_pandas_on_both_paths(spark, clean):
+def test_percent_ranks_match_pandas_for_any_width_of_buckets(spark, clean):
     snap = models.customer_snapshot(models.customer_ledger(clean)).cache()
     cols = {"r": "last_order_date", "f": "total_orders", "m": "total_gross_revenue"}
     small = percent_ranks(snap, cols).select("customer_id", *cols)
-    bucketed = percent_ranks(snap, cols, broadcast_values=3, buckets=16).select("customer_id", *cols)
+    bucketed = percent_ranks(snap, cols, per_doubling=1).select("customer_id", *cols)
     assert_same_df(small, bucketed)
     pdf = snap.select("customer_id", *cols.values()).toPandas()
     n = len(pdf)
