@@ -103,14 +103,3 @@ def add_nullable(a: str | Column, b: str | Column) -> Column:
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
         F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
     )
-
-
-def order_key(date: str = "order_date", *tie_breakers: str) -> list[Column]:
-    """Sort order of orders: date with NULL last, then the tie-breaking ids."""
-    return [F.col(date).asc_nulls_last(), *[F.col(t).asc() for t in tie_breakers]]
-
-
-def order_struct(date: str = "order_date", *tie_breakers: str) -> Column:
-    """A struct that compares like `order_key` (NULL dates last), for min_by/max_by."""
-    d = F.col(date)
-    return F.struct(d.isNull().alias("_date_missing"), d.alias("_date"), *[F.col(t) for t in tie_breakers])
