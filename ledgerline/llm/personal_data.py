@@ -94,7 +94,7 @@ def disclosing_terms(
     """Terms to protect in each text: text_hash, text_bytes and terms (array of start and end).
 
     A term discloses an entity if it stands near it in at least `least_contexts` different
-    surroundings, and if their mutual information is at least `share` of the entity's
+    texts, and if their mutual information is at least `share` of the entity's
     information content. Counts are of different texts, so that copies are no evidence.
     """
     texts = docs.select(F.col(text_column).alias("text")).where(F.col("text").isNotNull())
@@ -106,20 +106,18 @@ def disclosing_terms(
                 text = text.as_py()
                 spans = protected_spans(text)
                 for entity, term, start, end in terms_around(text, spans, reach) if spans else ():
-                    near = text[max(0, start - 30):end + 30]
-                    rows.append((text_hash.as_py(), size.as_py(), entity, term, start, end, near))
+                    rows.append((text_hash.as_py(), size.as_py(), entity, term, start, end))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
 
-    schema = "text_hash long, text_bytes long, entity string, term string, start long, end long, near string"
+    schema = "text_hash long, text_bytes long, entity string, term string, start long, end long"
     names = [c.split()[0] for c in schema.split(", ")]
     keyed = texts.select(F.xxhash64("text"), F.octet_length("text").cast("long"), "text")
-    around = keyed.mapInArrow(run, schema).withColumn("near", F.xxhash64("near"))
-    around = stored(around, "terms-near-entities")
+    around = stored(keyed.mapInArrow(run, schema), "terms-near-entities")
     key = ["text_hash", "text_bytes"]
     pairs = (
-        around.groupBy("entity", "term", "near").agg(F.min("text_hash").alias("text_hash"))
-        .groupBy("entity", "term").agg(F.countDistinct("text_hash").alias("together"))
+        around.select("entity", "term", "text_hash").distinct()
+        .groupBy("entity", "term").agg(F.count("*").alias("together"))
         .where(F.col("together") >= least_contexts)
     )
     with_entity = around.select("entity", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))

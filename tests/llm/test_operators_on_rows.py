@@ -123,6 +123,16 @@ def test_terms_that_reveal_an_entity_are_protected(spark):
     assert all(not rows[i][1] for i in (0, 199, 204, 205))
 
 
+def test_terms_in_a_footer_of_many_texts_are_protected(spark):
+    # A made-up person and address.
+    footer = "for any question about this notice please write to Quendrix at q.two@mail.example.com during the usual office hours"
+    texts = [f"notice {i} about the weather {footer}" for i in range(40)] + [f"please write about day {i}" for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: masked(r.text, r.personal_data) for r in with_personal_data(docs).collect()}
+    assert all("Quendrix" not in rows[i] and "[EMAIL]" in rows[i] for i in range(40))
+    assert all(rows[i] == texts[i] for i in range(40, 440))
+
+
 def test_patterns_take_the_leftmost_match_and_check_it():
     text = "a.b@c-d.example.org 256.1.1.1 10.0.0.255 4111 1111 1111 1111 4111 1111 1111 1112 +49 (30) 1234-5678 x@y"
     assert [(s.kind, text[s.start:s.end]) for s in protected_spans(text)] == [
