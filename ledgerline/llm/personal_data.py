@@ -10,6 +10,7 @@ that reveal more than a set share of it are protected too.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -72,15 +73,27 @@ def protected_spans(text: str | None) -> list[Span]:
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def terms_around(text: str, spans: list[Span], reach: int) -> list[tuple[str, str, int, int]]:
-    """Entity, term and the term's place for each term within `reach` code points of an entity."""
-    found = []
+def terms_outside(text: str, spans: list[Span]) -> list[tuple[str, int, int]]:
+    """Each term that no span touches, in lower case, with its place; both in order of place."""
+    found, at, reached = [], 0, 0
+    for m in _TERM.finditer(text):
+        while at < len(spans) and spans[at].start < m.end():
+            reached = max(reached, spans[at].end)
+            at += 1
+        if reached <= m.start():
+            found.append((m[0].lower(), *m.span()))
+    return found
+
+
+def terms_around(text: str, spans: list[Span], reach: int) -> set[tuple[str, str | None]]:
+    """Entity and term for each term within `reach` code points of an entity; None for an entity without any."""
+    terms, found = terms_outside(text, spans), set()
     for span in spans:
         entity = f"{span.kind}:{text[span.start:span.end].lower()}"
-        for m in _TERM.finditer(text, max(0, span.start - reach), min(len(text), span.end + reach)):
-            cut = (m.start() and text[m.start() - 1].isalpha()) or text[m.end():m.end() + 1].isalpha()
-            if not cut and not any(m.start() < s.end and s.start < m.end() for s in spans):
-                found.append((entity, m[0].lower(), *m.span()))
+        first = bisect_left(terms, span.start - reach, key=lambda t: t[1])
+        last = bisect_right(terms, span.end + reach, key=lambda t: t[2])
+        found.update((entity, term) for term, _, _ in terms[first:last])
+        found.add((entity, None))
     return found
 
 
@@ -91,38 +104,35 @@ def _key(text: Column) -> list[Column]:
 def disclosing_terms(
     docs: DataFrame, text_column: str = "text", reach: int = 100, share: float = 0.9, least_contexts: int = 3
 ) -> DataFrame:
-    """Terms to protect in each text: text_hash, text_bytes and terms (array of start and end).
+    """Terms to protect in each text that holds any: text_hash, text_bytes and terms (array of lower-case terms).
 
     A term discloses an entity if it stands near it in at least `least_contexts` different
-    texts, and if their mutual information is at least `share` of the entity's
-    information content. Counts are of different texts, so that copies are no evidence.
+    texts, and if their mutual information is at least `share` of the entity's information
+    content. It is then protected wherever it occurs, also in texts without the entity. All
+    counts are of different texts, so that copies are no evidence.
     """
     texts = docs.select(F.col(text_column).alias("text")).where(F.col("text").isNotNull())
 
     def run(batches):
         for batch in batches:
             rows = []
-            for text_hash, size, text in zip(*batch.columns):
+            for text_hash, text in zip(*batch.columns):
                 text = text.as_py()
                 spans = protected_spans(text)
-                for entity, term, start, end in terms_around(text, spans, reach) if spans else ():
-                    rows.append((text_hash.as_py(), size.as_py(), entity, term, start, end))
+                if spans:
+                    rows += [(text_hash.as_py(), *pair) for pair in terms_around(text, spans, reach)]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["text_hash", "entity", "term"])
 
-    schema = "text_hash long, text_bytes long, entity string, term string, start long, end long"
-    names = [c.split()[0] for c in schema.split(", ")]
-    keyed = texts.select(F.xxhash64("text"), F.octet_length("text").cast("long"), "text")
-    around = stored(keyed.mapInArrow(run, schema), "terms-near-entities")
+    around = texts.select(F.xxhash64("text"), "text").mapInArrow(run, "text_hash long, entity string, term string")
+    around = stored(around.distinct(), "terms-near-entities")
     key = ["text_hash", "text_bytes"]
-    pairs = (
-        around.select("entity", "term", "text_hash").distinct()
-        .groupBy("entity", "term").agg(F.count("*").alias("together"))
-        .where(F.col("together") >= least_contexts)
-    )
-    with_entity = around.select("entity", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    near = around.where(F.col("term").isNotNull())
+    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least_contexts)
+    with_entity = around.where(F.col("term").isNull()).groupBy("entity").agg(F.count("*").alias("with_entity"))
     everything = texts.select(F.xxhash64("text").alias("h")).distinct().agg(F.count("*").alias("texts"))
-    near_any = around.select("term", "text_hash").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
+    near_any = near.select("term", "text_hash").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
     information = F.log(F.col("texts") / F.col("with_entity"))
     mutual = F.log(F.col("texts") * F.col("together") / (F.col("with_term") * F.col("with_entity")))
     enough = (information > 0) & (mutual >= share * information)
@@ -130,19 +140,17 @@ def disclosing_terms(
     # little by that count, it does so by the full one, which need not be taken then.
     counts = pairs.join(near_any, "term").join(with_entity, "entity").join(F.broadcast(everything), F.lit(True))
     pairs = stored(counts.where(enough).drop("with_term"), "telling-terms")
-    if pairs.isEmpty():
-        return around.select(*key, F.array(F.struct("start", "end")).alias("terms")).limit(0)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    with_term = (
-        texts.select(F.xxhash64("text").alias("text_hash"), F.explode(words).alias("term"))
-        .join(pairs.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
+    # The same characters as in _TERM; lower case comes after the split, as it does there.
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{Nl}\p{No}]{3,}"), F.lit(0)))
+    holding = stored(
+        texts.select(*_key(F.col("text")), F.explode(words).alias("term")).withColumn("term", F.lower("term"))
+        .join(pairs.select("term").distinct(), "term", "left_semi").distinct(),
+        "texts-with-terms",
     )
-    telling = pairs.join(with_term, "term").where(enough).select("entity", "term")
+    with_term = holding.groupBy("term").agg(F.count("*").alias("with_term"))
+    telling = pairs.join(with_term, "term").where(enough).select("term").distinct()
     return stored(
-        around.join(telling, ["entity", "term"]).groupBy(*key).agg(
-            F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms")
-        ),
-        "disclosing-terms",
+        holding.join(telling, "term", "left_semi").groupBy(*key).agg(F.collect_set("term").alias("terms")), "disclosing-terms"
     )
 
 
@@ -163,7 +171,8 @@ def with_personal_data(docs: DataFrame, text_column: str = "text", **options) ->
         for text, extra in zip(texts, terms):
             own = protected_spans(text)
             if extra is not None:
-                own += [Span("term", int(t["start"]), int(t["end"])) for t in extra]
+                telling = set(extra)
+                own += [Span("term", start, end) for term, start, end in terms_outside(text, own) if term in telling]
                 own.sort(key=lambda s: (s.start, KINDS.index(s.kind)))
             found.append([s._asdict() for s in own])
         return pd.Series(found)

@@ -123,6 +123,17 @@ def test_terms_that_reveal_an_entity_are_protected(spark):
     assert all(not rows[i][1] for i in (0, 199, 204, 205))
 
 
+def test_telling_terms_are_protected_in_every_text(spark):
+    # Made-up people and addresses.
+    filler = [f"quiet day number {i} with nothing to report about weather" for i in range(200)]
+    told = [f"{w} message from Zorblatt at z.one@mail.example.com {'about the weather ' * 20} says ZORBLATT" for w in ("garden", "bridge", "market")]
+    docs = spark.createDataFrame(list(enumerate([*filler, *told, "a visit by Zorblatt"])), "doc_id long, text string")
+    rows = {r.doc_id: masked(r.text, r.personal_data) for r in with_personal_data(docs).collect()}
+    assert rows[203] == "a visit by [TERM]"
+    assert all("zorblatt" not in rows[i].lower() and rows[i].endswith("[TERM]") for i in (200, 201, 202))
+    assert rows[0] == filler[0]
+
+
 def test_terms_in_a_footer_of_many_texts_are_protected(spark):
     # A made-up person and address.
     footer = "for any question about this notice please write to Quendrix at q.two@mail.example.com during the usual office hours"
