@@ -1,8 +1,11 @@
 """Search for benchmark passages in a corpus, with DataFrame functions only.
 
-A passage is compared with windows of its own length in words. Only windows that share a
-word shingle with it, at the same distance from its start, can be similar, so only those
-are looked at. Their SimHash fingerprints are compared with those of the passages of that
+A passage is compared with windows of its own length in words; one that runs over an end
+of the text is compared with what the text holds of it. Only windows in which enough
+shingles are known from passages can be similar. A shared shingle tells where the passage
+would start if nothing before it were changed. A window that starts before or after all of
+these places only gets more similar by moving towards them, so the starts between them are
+looked at. The windows' SimHash fingerprints are compared with those of the passages of that
 length: the fingerprint is cut into one block more than the largest distance, so two
 fingerprints within that distance have an equal block, and joining on blocks misses none
 of them. The weighted similarity of the shingles then decides.
@@ -10,7 +13,7 @@ of them. The weighted similarity of the shingles then decides.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerline.llm.tables import stored
 
@@ -69,6 +72,33 @@ def blocks_of(print_column: Column, distance: int) -> Column:
     ))
 
 
+def window_starts(places: DataFrame, key: list[str], shingle_words: int, similarity: float) -> DataFrame:
+    """`key`, length and start of the windows among which each passage's most similar one is.
+
+    `places` has a row for each place `at` of a text whose shingle is in passages of a
+    `length`, with the places `first` and `last` in them. A window belongs to the first such
+    place in it. From there, a window's length holds all that the window can share.
+    """
+    # Places in fractions of a window, so that one frame fits all lengths; one more for rounding.
+    fraction = F.expr(f"shiftleft(cast(at as bigint), 31) div greatest(length - {shingle_words}, 1)")
+    ordered = Window.partitionBy(*key, "length").orderBy(fraction)
+    ahead = ordered.rangeBetween(0, (1 << 31) + 1)
+    shingles = F.col("length") - shingle_words + 1
+    needed = F.ceil(shingles * similarity - 1e-6)
+    found = places.select(
+        *key, "length", "at",
+        F.lag("at").over(ordered).alias("previous"),
+        F.count("*").over(ahead).alias("known"),
+        F.min(F.col("at") - F.col("last")).over(ahead).alias("least"),
+        F.max(F.col("at") - F.col("first")).over(ahead).alias("most"),
+    ).where(F.col("known") >= needed)
+    begin = F.greatest(F.col("previous") + 1, F.col("at") - (shingles - needed), "least").cast("int")
+    end = F.least("at", "most").cast("int")
+    return found.select(*key, "length", begin.alias("begin"), end.alias("end")).where("begin <= end").select(
+        *key, "length", F.explode(F.sequence("begin", "end")).alias("start")
+    )
+
+
 def text_key(text: Column) -> list[Column]:
     """What stands for a text, so that copies are searched once."""
     return [F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("text_bytes")]
@@ -97,6 +127,7 @@ def find_passages(
     items = items.where(F.size("words") >= shingle_words).distinct().withColumn("shingles", shingle_hashes(F.col("words"), shingle_words))
     items = stored(items.withColumn("number", F.monotonically_increasing_id()).withColumn("length", F.size("words")), "passages")
     anchors = items.select("length", F.posexplode("shingles").alias("place", "shingle"))
+    anchors = anchors.groupBy("length", "shingle").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     known = anchors.select("shingle").distinct()
     blocks = max(1, -(-known.count() // shingles_at_once))
 
@@ -117,8 +148,7 @@ def find_passages(
     held = stored(held.select(*key, word_hashes(F.col("text")).alias("all_words")), "suspect-words")
     places = held.select(*key, F.posexplode(shingle_hashes(F.col("all_words"), shingle_words)).alias("at", "shingle"))
     windows = (
-        in_blocks(places, anchors.distinct(), "inner")
-        .select(*key, (F.col("at") - F.col("place")).alias("start"), "length").distinct()
+        window_starts(in_blocks(places, anchors, "inner"), key, shingle_words, similarity)
         .join(held, key)
         .select(*key, "start", "length", F.slice(
             "all_words", F.greatest("start", F.lit(0)) + 1, F.col("length") + F.least("start", F.lit(0))

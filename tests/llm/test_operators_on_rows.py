@@ -113,6 +113,18 @@ def test_benchmark_passages_are_found_with_small_edits(spark):
     assert sorted(r.doc_id for r in without_passages(docs, items).collect()) == [3, 4, 5]
 
 
+def test_benchmark_passages_are_found_with_edits_at_both_ends_and_inside(spark):
+    items, docs = [], []
+    for n, (size, ends, inside) in enumerate([(59, 1, 2), (200, 8, 16)]):
+        item = [f"p{n}w{i}" for i in range(size)]
+        kept, half = item[ends:-ends], size // 2 - ends
+        copy = [*["left"] * ends, *kept[:half], *(f"new{i}" for i in range(inside)), *kept[half:], *["right"] * ends]
+        items.append((n, " ".join(item)))
+        docs.append((n, " ".join([*(f"a{i}" for i in range(300)), *copy, *(f"b{i}" for i in range(300))])))
+    found = documents_with_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.passage_id): round(r.similarity, 3) for r in found.collect()} == {(0, 0): 0.803, (1, 1): 0.815}
+
+
 def test_terms_that_reveal_an_entity_are_protected(spark):
     # Made-up people and addresses.
     filler = [f"quiet day number {i} with nothing to report about weather" for i in range(200)]
