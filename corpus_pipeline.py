@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.llm.decontamination import without_passages
-from ledgerline.llm.languages import UNKNOWN, fit_languages, identify_languages
+from ledgerline.llm.languages import fit_languages, identify_languages
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.personal_data import without_personal_data
 from ledgerline.llm.queries import tokenizer_path
@@ -21,9 +21,14 @@ SEQUENCE_TOKENS = 2048
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letter go."""
-    labelled = identify_languages(docs, fit_languages(docs))
-    return labelled.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Documents in some language; only texts that are null or have no letter go.
+
+    If no document is labelled, languages cannot be told apart, and all texts with a letter stay.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, model).where(F.size("lang_spans") > 0).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import languages, simhash
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.decontamination import documents_with_passages, without_passages
@@ -174,6 +175,11 @@ def test_mixed_texts_get_language_spans(spark):
     assert [rows[i].lang_pred for i in (1, 2, 3)] == ["und", "und", "de"]
 
 
+def test_unlabelled_documents_stay_if_they_have_a_letter(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None), (3, "12 ½ !", None), (4, "漢字", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
 def test_vectors_are_linked_as_brute_force_links_them(spark):
     random_of = np.random.default_rng(1)
     base = random_of.normal(size=(40, 16))
