@@ -32,10 +32,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id."""
-    groups = group_near_duplicates(docs, shingle_words=3, max_distance=2)
-    copies = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "near-duplicates")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: that with the smallest id, or one of those if several have it.
+
+    Ids may be null or repeat, so every row gets a number of its own; rows without an id come last.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    numbered = stored(docs.withColumn("_row", row), "numbered-documents")
+    groups = group_near_duplicates(numbered, id_column="_row", shingle_words=3, max_distance=2)
+    copies = groups.where(F.col("_row") != F.col("component_id")).select(F.col("_row.number").alias("_copy"))
+    copies = stored(copies, "near-duplicates")
+    return numbered.join(copies, F.col("_row.number") == F.col("_copy"), "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

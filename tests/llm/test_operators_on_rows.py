@@ -102,6 +102,14 @@ def test_near_duplicates_of_odd_rows(odd_docs):
     assert rows[None].component_id == rows[4].component_id == 4
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    one, other = ("the cat sat on the warm mat all day", "a ship left the harbour before the storm came")
+    rows = [(1, one), (1, one), (None, one), (2, one), (2, other), (None, "nothing like it was ever seen around here"), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[4], rows[5]], key=str)
+
+
 def test_benchmark_passages_are_found_with_small_edits(spark):
     words = [f"w{i}" for i in range(400)]
     item = words[100:160]
