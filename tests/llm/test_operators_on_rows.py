@@ -14,7 +14,7 @@ from ledgerline.llm.decontamination import documents_with_passages, without_pass
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.personal_data import masked, protected_spans, with_personal_data
 from ledgerline.llm.queries import tokenizer_path
-from ledgerline.llm.sharding import shuffle_into_shards
+from ledgerline.llm.sharding import communication_matrix, shuffle_into_shards
 from ledgerline.llm.simhash import group_near_duplicates, links_within
 from ledgerline.llm.token_counts import count_tokens
 from ledgerline.llm.token_files import read_token_files, write_token_files
@@ -212,6 +212,14 @@ def test_shards_are_full_and_gapless(spark, odd_docs):
     assert rows.text.isna().sum() == 1
 
 
+def test_shards_of_billions_of_rows_are_drawn_exactly():
+    sources = [3_000_000_001, 0, 5, 40_000_000_000]
+    matrix = communication_matrix(sources, 7, seed=1)
+    assert matrix.sum(axis=1).tolist() == sources and (matrix >= 0).all()
+    assert np.ptp(matrix.sum(axis=0)) <= 1
+    assert np.abs(matrix[0] - sources[0] / 7).max() < 1_000_000
+
+
 def test_empty_tables_give_empty_results(spark, odd_docs):
     none = odd_docs.where(F.lit(False))
     items = spark.createDataFrame([], "item_id long, text string")
