@@ -14,6 +14,7 @@ from ledgerline.llm.decontamination import documents_with_passages
 from ledgerline.llm.languages import fit_languages, identify_languages
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.personal_data import KINDS, with_personal_data
+from ledgerline.llm.repeats import without_repeats
 from ledgerline.llm.sharding import shuffle_into_shards
 from ledgerline.llm.simhash import group_near_duplicates
 from ledgerline.llm.token_counts import count_tokens
@@ -118,3 +119,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links to others of its label with a cosine of 0.93 or more, and its group."""
     return group_similar_vectors(_table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 100-byte strings that begin earlier in the corpus: what was removed, and a digest of the rest."""
+    return without_repeats(_table(spark, folder, "documents"), length=100).select(
+        "doc_id", "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
