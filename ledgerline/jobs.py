@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import multiset_difference, sync_columns
-from ledgerline.plans import checks, estimates, growth, models, parity, refresh, reports, warehouse
+from ledgerline.plans import checks, corrections, estimates, growth, models, parity, refresh, reports, warehouse
 from ledgerline.plans.warehouse import ModelStore
 from ledgerline.session import checkpoint_root, new_run_folder
 from ledgerline.sources.tables import read_arrivals, read_raw_orders, table_path
@@ -512,6 +512,26 @@ def sync_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("clean_orders")
 
 
+# Corrections -----------------------------------------------------------------------
+
+def order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(source_dir, "order_updates"))
+
+
+def apply_order_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All eight models built over the history, then corrected by every order update; the customer snapshot."""
+    store = new_store(spark, "corrections")
+    warehouse.build_all_models(store, raw_orders(spark, source_dir))
+    corrections.apply_corrections(store, order_updates(spark, source_dir))
+    return store.read("customer_snapshot").drop("created_at")
+
+
+def partner_settlement_adjustments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What order updates change in the merchant statements already issued, for credit and debit notes."""
+    versions = corrections.latest_versions(order_updates(spark, source_dir))
+    return corrections.settlement_adjustments(corrections.changed_rows(clean(spark, source_dir), versions))
+
+
 # Streaming ------------------------------------------------------------------------
 
 def _stream_of(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

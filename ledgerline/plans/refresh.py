@@ -27,7 +27,7 @@ import datetime as dt
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,12 @@ from ledgerline.plans.warehouse import MODEL_ORDER, ModelStore, part_of_delivery
 
 ACCEPT = "_accepted"
 
+# The version last applied to each corrected order (see corrections.py).
+VERSIONS = "order_versions"
+
+# Rows without a date come after all others; they are restated whenever their key is.
+_LAST_DAY = dt.date(9999, 12, 31)
+
 # Outcome of a delivered row, first match wins.
 KNOWN, NO_DATE, LATE, ACCEPTED = "known_order", "no_date", "late", "accepted"
 
@@ -78,14 +84,19 @@ def classify_rows(converted: DataFrame, known_ids: DataFrame, bound: dt.date | N
     return tagged.withColumn("outcome", outcome).drop("_known")
 
 
-def accept_rows(converted: DataFrame, stored_clean: DataFrame, lookback_days: int = 0) -> DataFrame:
+def accept_rows(
+    converted: DataFrame, stored_clean: DataFrame, lookback_days: int = 0, versions: DataFrame | None = None
+) -> DataFrame:
     """Rows of a converted batch that the clean order table accepts.
 
     The watermark is a scalar subquery of the same plan (an empty table accepts
-    every dated row).
+    every dated row). Orders in `versions` were corrected since, or deleted, and stay as they are.
     """
     mark = stored_clean.agg(F.date_sub(F.max("order_date"), lookback_days).alias("w")).scalar()
-    return append_new_keys(rows_since_watermark(converted, "order_date", mark), stored_clean, "order_id")
+    known = stored_clean.select("order_id")
+    if versions is not None:
+        known = known.unionByName(versions.select("order_id"))
+    return append_new_keys(rows_since_watermark(converted, "order_date", mark), known, "order_id")
 
 
 # -- per-model refresh steps ----------------------------------------------------
@@ -158,6 +169,11 @@ def refresh_customer_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFram
     return kept.unionByName(restated.select(*ledger.columns))
 
 
+def first_day() -> Column:
+    """The earliest order date of some rows; the last day there is if none has a date."""
+    return F.coalesce(F.min("order_date"), F.lit(_LAST_DAY))
+
+
 def since_earliest(clean: DataFrame, batch: DataFrame) -> DataFrame:
     """Clean orders dated on or after the batch's earliest day (and undated ones).
 
@@ -165,7 +181,7 @@ def since_earliest(clean: DataFrame, batch: DataFrame) -> DataFrame:
     groups of older orders are skipped.
     """
     day = F.col("order_date")
-    return clean.where(day.isNull() | (day >= batch.agg(F.min("order_date")).scalar()))
+    return clean.where(day.isNull() | (day >= batch.agg(first_day()).scalar()))
 
 
 def refresh_partner_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFrame,
@@ -175,7 +191,7 @@ def refresh_partner_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFrame
     The result has the columns of the model: one that the stored ledger lacks is NULL in
     its rows and accumulates from the restated ones, and one the model dropped is gone.
     """
-    starts = batch.groupBy("partner_id").agg(F.min("order_date").alias("_d0"))
+    starts = batch.groupBy("partner_id").agg(first_day().alias("_d0"))
     s = starts.select(F.col("partner_id").alias("_sk"), "_d0")
     joined = ledger.join(s, ledger["partner_id"].eqNullSafe(s["_sk"]), "left")
     touched = F.col("_d0").isNotNull()
@@ -206,7 +222,7 @@ def refresh_partner_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFrame
 
 def refresh_campaign_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFrame) -> DataFrame:
     """Restate each touched campaign from its earliest new day, continuing its stored totals."""
-    starts = batch.where(is_promoted("campaign_name")).groupBy("campaign_name").agg(F.min("order_date").alias("_d0"))
+    starts = batch.where(is_promoted("campaign_name")).groupBy("campaign_name").agg(first_day().alias("_d0"))
     s = starts.select(F.col("campaign_name").alias("_sk"), "_d0")
     joined = ledger.join(s, ledger["campaign_name"] == s["_sk"], "left")
     touched = F.col("_d0").isNotNull()
@@ -246,14 +262,15 @@ def refresh_monthly_growth(table: DataFrame, facts: DataFrame, snapshot: DataFra
     """Recompute months from the batch's earliest month and merge them on month.
 
     New customers per month come from the snapshot's first order dates, which
-    cover the whole history, so the fact table is only read from that month on.
+    cover the whole history, so the fact table is only read from that month on (and
+    for undated orders, which form a month of their own).
     """
-    m0 = batch.agg(F.min(month_start("order_date")).alias("m")).scalar()
-    recent = facts.where(F.col("order_date") >= m0)
+    m0 = batch.agg(month_start(first_day()).alias("m")).scalar()
+    recent = facts.where(F.col("order_date").isNull() | (F.col("order_date") >= m0))
     firsts = snapshot.select("customer_id", month_start("first_order_date").alias("first_order_month"))
     new = growth.new_customers_per_month(firsts).where(F.col("month") >= m0)
     restated = growth.assemble_growth(growth.monthly_totals(recent), new)
-    earlier = table.where(F.coalesce(F.col("month") < m0, F.lit(True)))
+    earlier = table.where(F.col("month") < m0)
     return earlier.unionByName(restated.select(*table.columns))
 
 
@@ -278,6 +295,37 @@ def adopt_layout(store: ModelStore, model: str, layout: T.StructType, batch_no:
         store.replace(model, sync_columns(stored, layout), -batch_no)
 
 
+Steps = list[tuple[str, Callable[[], None]]]
+
+
+def run_levels(
+    store: ModelStore, batch_no: int, levels: list[Steps], wanted: set[str], stop: StopHook | None, parallel: bool = True
+) -> None:
+    """Run the wanted steps that the commit log does not record yet, level by level.
+
+    Steps of one level read only models of earlier levels, so they run as concurrent
+    Spark jobs; a level finishes before the next starts.
+    """
+
+    def step(name: str, run: Callable[[], None]) -> None:
+        run()
+        if stop:
+            stop(name, batch_no)
+
+    for level in levels:
+        todo = [(n, run) for n, run in level if n in wanted and not store.applied(n, batch_no)]
+        if len(todo) <= 1 or not parallel:
+            for n, run in todo:
+                step(n, run)
+            continue
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            futures = [pool.submit(step, n, run) for n, run in todo]
+            errors = [f.exception() for f in futures]
+        for e in errors:
+            if e is not None:
+                raise e
+
+
 def apply_batch(
     store: ModelStore,
     batch_no: int,
@@ -294,17 +342,11 @@ def apply_batch(
     models they read). `stop(model, batch)` is called after each recorded step.
     """
     wanted = set(only or MODEL_ORDER)
-
-    def step(name: str, run: Callable[[], None]) -> None:
-        if name in wanted and not store.applied(name, batch_no):
-            run()
-            if stop:
-                stop(name, batch_no)
-
     if not store.applied(ACCEPT, batch_no):
         rows = converted()
         adopt_layout(store, "clean_orders", rows.schema, batch_no)
-        accepted = accept_rows(rows, store.read("clean_orders", before=batch_no), lookback_days)
+        versions = store.read(VERSIONS) if store.has(VERSIONS) else None
+        accepted = accept_rows(rows, store.read("clean_orders", before=batch_no), lookback_days, versions)
         store.save_batch(accepted, batch_no)
         if stop:
             stop(ACCEPT, batch_no)
@@ -338,20 +380,7 @@ def apply_batch(
                 store.read("customer_snapshot")))),
         ],
     ]
-    # Steps of one level read only models of earlier levels, so they run as
-    # concurrent Spark jobs; a level finishes before the next starts.
-    for level in levels:
-        todo = [(n, run) for n, run in level if n in wanted and not store.applied(n, batch_no)]
-        if len(todo) <= 1 or not parallel:
-            for n, run in todo:
-                step(n, run)
-            continue
-        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-            futures = [pool.submit(step, n, run) for n, run in todo]
-            errors = [f.exception() for f in futures]
-        for e in errors:
-            if e is not None:
-                raise e
+    run_levels(store, batch_no, levels, wanted, stop, parallel)
 
 
 DEPENDS = {

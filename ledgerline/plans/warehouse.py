@@ -216,18 +216,24 @@ class ModelStore:
         df.select(*[f["name"] for f in json.loads(cur.schema)["fields"]]).write.mode("errorifexists").parquet(path)
         self._commit(Commit(model, batch, cur.version, "append", cur.schema, path))
 
-    def save_batch(self, df: DataFrame, batch: int) -> DataFrame:
-        """Store accepted rows before any model changes; return them as read back."""
-        path = f"{self.root}/batches/batch-{batch}-{_token()}"
+    def save_batch(self, df: DataFrame, batch: int, kind: str = "_accepted") -> DataFrame:
+        """Store rows that a batch brings before any model changes; return them as read back."""
+        path = f"{self.root}/batches/{kind.strip('_')}-{batch}-{_token()}"
         df.write.mode("errorifexists").parquet(path)
-        self._commit(Commit("_accepted", batch, 0, "batch", df.schema.json(), path))
-        return self.read_batch(batch)
+        self._commit(Commit(kind, batch, 0, "batch", df.schema.json(), path))
+        return self.read_batch(batch, kind)
 
-    def read_batch(self, batch: int) -> DataFrame:
+    def read_batch(self, batch: int, kind: str = "_accepted") -> DataFrame:
+        """The rows last stored for a batch."""
         with self._lock:
-            c = [c for c in self.commits() if c.model == "_accepted" and c.batch == batch][-1]
+            c = [c for c in self.commits() if c.model == kind and c.batch == batch][-1]
         return self.spark.read.schema(T.StructType.fromJson(json.loads(c.schema))).parquet(c.path)
 
+    def batches(self, kind: str = "_accepted") -> list[int]:
+        """The batches that rows are stored for, in ascending order."""
+        with self._lock:
+            return sorted({c.batch for c in self.commits() if c.model == kind})
+
     def scratch(self, name: str) -> str:
         """A fresh folder under the store for intermediate tables of one step."""
         return f"{self.root}/scratch/{name}-{_token()}"
