@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import multiset_difference, sync_columns
-from ledgerline.plans import checks, corrections, estimates, growth, models, parity, refresh, reports, warehouse
+from ledgerline.plans import (
+    checks, corrections, estimates, growth, models, parity, refresh, reports, tier_history, warehouse
+)
 from ledgerline.plans.warehouse import ModelStore
 from ledgerline.session import checkpoint_root, new_run_folder
 from ledgerline.sources.tables import read_arrivals, read_raw_orders, table_path
@@ -213,6 +215,13 @@ def partner_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.partner_key_map(clean(spark, source_dir))
 
 
+def customer_tier_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of months in which a customer kept the same RFM tiers."""
+    checkpoint_root(spark)
+    states = tier_history.customer_states(clean(spark, source_dir)).checkpoint(eager=True)
+    return tier_history.customer_tier_history(states)
+
+
 # Estimates -----------------------------------------------------------------
 
 def approx_monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
