@@ -10,6 +10,7 @@ span. The language with most letters is the document's.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
-DOCS_AT_ONCE = 128
+LETTERS_AT_ONCE = 200_000
 WORD = re.compile(r"[^\W\d_]+")
 
 # First code points of the ranges told apart: Latin; Greek; Cyrillic; Armenian; Hebrew; Arabic
@@ -132,6 +133,19 @@ def label_texts(texts: list[str | None], model: LanguageModel, switch: float) ->
     return found
 
 
+def parts_of(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """The texts in lists of about LETTERS_AT_ONCE characters, whatever their lengths."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text or "") + 1
+        if size >= LETTERS_AT_ONCE:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def fit_languages(
     labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", docs_per_language: int = 4_000
 ) -> LanguageModel | None:
@@ -181,6 +195,7 @@ def identify_languages(
 
     `score` is the share of letters in spans of the predicted language. Null texts and
     texts without a letter, and all texts if there is no model, get `und`, 0 and no spans.
+    Of languages with equally many letters, the one that comes first in the text counts.
     Columns of these names are replaced; repeated rows get equal results.
     """
     added = ("lang_pred", "score", "lang_spans")
@@ -190,9 +205,8 @@ def identify_languages(
     def label(texts):
         import pandas as pd
 
-        rows, values = [], texts.tolist()
-        for at in range(0, len(values), DOCS_AT_ONCE):
-            part = values[at:at + DOCS_AT_ONCE]
+        rows = []
+        for part in parts_of(texts):
             for spans in label_texts(part, model, switch) if model else [[]] * len(part):
                 letters: dict[str, int] = {}
                 for span in spans:

@@ -117,6 +117,7 @@ def pack_documents(
     end_id: int = 1,
     group_windows: int = 16,
     slack: int = 6,
+    remembered_words: int = 1_000_000,
 ) -> DataFrame:
     """One row per piece of a document, with the sequence and the offset at which it lies.
 
@@ -125,11 +126,12 @@ def pack_documents(
     unsigned 32-bit). Each document's ids end with `end_id`; a null or empty text is that
     id alone. Repeated rows are packed each on their own, an empty table gives no rows,
     and other columns are left out. Every task packs its own rows without a shuffle and
-    pads less than one window for lack of more documents.
+    pads less than one window for lack of more documents. Python workers that go on to
+    other work should remember fewer words, which takes less memory and more time.
     """
 
     def run(batches):
-        encoder, end = word_encoder(tokenizer_path), end_id.to_bytes(ID_BYTES, "little")
+        encoder, end = word_encoder(tokenizer_path, remembered_words), end_id.to_bytes(ID_BYTES, "little")
         documents = (
             (document.as_py(), encoder.encode(text.as_py()) + end)
             for batch in batches

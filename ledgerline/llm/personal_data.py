@@ -102,14 +102,15 @@ def _key(text: Column) -> list[Column]:
 
 
 def disclosing_terms(
-    docs: DataFrame, text_column: str = "text", reach: int = 100, share: float = 0.9, least_contexts: int = 3
+    docs: DataFrame, text_column: str = "text", reach: int = 100, share: float = 0.9, least_contexts: int = 1
 ) -> DataFrame:
     """Terms to protect in each text that holds any: text_hash, text_bytes and terms (array of lower-case terms).
 
     A term discloses an entity if it stands near it in at least `least_contexts` different
     texts, and if their mutual information is at least `share` of the entity's information
     content. It is then protected wherever it occurs, also in texts without the entity. All
-    counts are of different texts, so that copies are no evidence.
+    counts are of different texts, so that copies are no evidence. Most entities occur in one
+    text only; a term found almost nowhere but beside one of them reveals it just as well.
     """
     texts = docs.select(F.col(text_column).alias("text")).where(F.col("text").isNotNull())
 

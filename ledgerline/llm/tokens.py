@@ -117,6 +117,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """The process's encoder for a file, kept between the tasks of a Python worker."""
-    return WordEncoder(path)
+def word_encoder(path: str, max_words: int = 1_000_000) -> WordEncoder:
+    """The process's encoder for a file, kept between the tasks of a Python worker.
+
+    A million remembered words take about 160 MB of each worker.
+    """
+    return WordEncoder(path, max_words)
