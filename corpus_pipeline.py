@@ -20,6 +20,11 @@ from ledgerline.llm.tables import stored
 SEQUENCE_TOKENS = 2048
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """The text and, in one column, the whole row, so that no column's name clashes with what an operator adds."""
+    return docs.select("text", F.struct("*").alias("row"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in some language; only texts that are null or have no letter go.
 
@@ -28,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = fit_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(docs, model).where(F.size("lang_spans") > 0).select(docs.columns)
+    return identify_languages(_whole(docs), model).where(F.size("lang_spans") > 0).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,12 +41,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Ids may be null or repeat, so every row gets a number of its own; rows without an id come last.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
-    numbered = stored(docs.withColumn("_row", row), "numbered-documents")
-    groups = group_near_duplicates(numbered, id_column="_row", shingle_words=3, max_distance=2)
-    copies = groups.where(F.col("_row") != F.col("component_id")).select(F.col("_row.number").alias("_copy"))
+    doc_id = F.col("row.doc_id")
+    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.monotonically_increasing_id().alias("number"))
+    numbered = stored(_whole(docs).withColumn("place", place), "numbered-documents")
+    groups = group_near_duplicates(numbered, id_column="place", shingle_words=3, max_distance=2)
+    copies = groups.where(F.col("place") != F.col("component_id")).select(F.col("place.number").alias("copy"))
     copies = stored(copies, "near-duplicates")
-    return numbered.join(copies, F.col("_row.number") == F.col("_copy"), "left_anti").select(docs.columns)
+    return numbered.join(copies, F.col("place.number") == F.col("copy"), "left_anti").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,13 +57,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data and the terms that disclose it masked; n_chars follows the text."""
-    masked = without_personal_data(docs)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return without_personal_data(_whole(docs)).select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents as pieces of token sequences, with their ids."""
-    return pack_documents(docs, tokenizer_path(), capacity=SEQUENCE_TOKENS)
+    return pack_documents(docs, tokenizer_path(), capacity=SEQUENCE_TOKENS, remembered_words=100_000)
 
 
 STAGES = [
