@@ -137,12 +137,16 @@ def disclosing_terms(
     information = F.log(F.col("texts") / F.col("with_entity"))
     mutual = F.log(F.col("texts") * F.col("together") / (F.col("with_term") * F.col("with_entity")))
     enough = (information > 0) & (mutual >= share * information)
-    # A term is in at least as many texts as have it near an entity. If it reveals too
-    # little by that count, it does so by the full one, which need not be taken then.
-    counts = pairs.join(near_any, "term").join(with_entity, "entity").join(F.broadcast(everything), F.lit(True))
-    pairs = stored(counts.where(enough).drop("with_term"), "telling-terms")
     # The same characters as in _TERM; lower case comes after the split, as it does there.
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{Nl}\p{No}]{3,}"), F.lit(0)))
+    # Each text marks one of 64 bits of its terms. A term is in at least as many texts as it has
+    # marks, and as have it near an entity. If it reveals too little by the larger count, it does
+    # so by the full one, which is then not taken. So the texts of frequent words are never listed.
+    marks = texts.select(F.expr("shiftleft(1L, cast(xxhash64(text) & 63 as int))").alias("mark"), F.explode(words).alias("term"))
+    marks = marks.groupBy(F.lower("term").alias("term")).agg(F.bit_count(F.bit_or("mark")).alias("marks"))
+    counts = pairs.join(near_any, "term").join(with_entity, "entity").join(F.broadcast(everything), F.lit(True)).where(enough)
+    counts = counts.join(marks, "term").withColumn("with_term", F.greatest("with_term", "marks"))
+    pairs = stored(counts.where(enough).drop("with_term", "marks"), "telling-terms")
     holding = stored(
         texts.select(*_key(F.col("text")), F.explode(words).alias("term")).withColumn("term", F.lower("term"))
         .join(pairs.select("term").distinct(), "term", "left_semi").distinct(),
