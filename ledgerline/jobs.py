@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import multiset_difference, sync_columns
 from ledgerline.plans import (
-    checks, corrections, estimates, growth, models, parity, refresh, reports, tier_history, warehouse
+    campaign_effect, cashback, checks, corrections, estimates, growth, models, parity, refresh, reports, tier_history, warehouse
 )
 from ledgerline.plans.warehouse import ModelStore
 from ledgerline.session import checkpoint_root, new_run_folder
 from ledgerline.sources.tables import read_arrivals, read_raw_orders, table_path
-from ledgerline.streaming import deliveries
+from ledgerline.streaming import complete, deliveries
 
 
 def raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,6 +215,21 @@ def partner_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.partner_key_map(clean(spark, source_dir))
 
 
+def partner_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention of customers by the partner of their first order."""
+    return growth.partner_cohort_retention(clean(spark, source_dir))
+
+
+def campaign_incrementality(spark: SparkSession, source_dir: str, weeks: int = 4) -> DataFrame:
+    """What each campaign added, against its customers' unpromoted orders in the weeks before."""
+    return campaign_effect.campaign_incrementality(clean(spark, source_dir), weeks)
+
+
+def cashback_expiry_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cashback earned per expiry month, and how much of it was spent in time."""
+    return cashback.cashback_expiry_schedule(clean(spark, source_dir))
+
+
 def customer_tier_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of months in which a customer kept the same RFM tiers."""
     checkpoint_root(spark)
@@ -521,6 +536,13 @@ def sync_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("clean_orders")
 
 
+def refresh_models_across_schema_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All deliveries applied to all eight models, the later ones in a changed layout; the order facts."""
+    store = refreshed_store(spark, source_dir)
+    refresh.refresh_from_deliveries(store, drifted_arrivals(spark, source_dir))
+    return store.read("order_facts")
+
+
 # Corrections -----------------------------------------------------------------------
 
 def order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -601,6 +623,16 @@ def stream_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("monthly_growth")
 
 
+def stream_complete_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order updates streamed into the stored orders, each delivery once all its files are complete."""
+    store = new_store(spark, "stream-complete")
+    warehouse.build_all_models(store, raw_orders(spark, source_dir), only={"clean_orders"})
+    return complete.stream_complete_deliveries(
+        store, _stream_of(spark, source_dir, "order_updates"),
+        spark.read.parquet(table_path(source_dir, "delivery_files")), f"{store.root}/_checkpoint",
+    )
+
+
 def previous_warehouse_parity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The previous warehouse's literal incremental run next to the corrected one.
 

@@ -635,3 +635,56 @@ SELECT month,
   CAST(holders AS BIGINT) AS customers_with_balance,
   CAST(outstanding - coalesce(lag(outstanding) OVER (ORDER BY month), 0) AS DECIMAL(20,2)) AS balance_change
 FROM totals"""
+
+PARTNER_COHORT_RETENTION_SQL = _with(_CLEAN) + """,
+dated AS (
+  SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM clean_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+firsts AS (
+  SELECT DISTINCT customer_id,
+    first_value(partner_id) OVER w AS partner_id, first_value(month) OVER w AS first_month
+  FROM dated WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id, index_id)
+),
+possible AS (
+  SELECT partner_id, customer_id, CAST(n AS INTEGER) AS month_offset,
+    CAST(first_month + to_months(CAST(n AS INTEGER)) AS DATE) AS month
+  FROM firsts, generate_series(0, 2000) s(n)
+  WHERE first_month + to_months(CAST(n AS INTEGER)) <= (SELECT max(month) FROM dated)
+)
+SELECT partner_id, month_offset, count(*) AS eligible_customers, count(a.month) AS active_customers,
+  CAST(count(a.month) AS DOUBLE) / count(*) AS retention
+FROM possible p LEFT JOIN (SELECT DISTINCT customer_id, month FROM dated) a
+  ON a.customer_id = p.customer_id AND a.month = p.month
+GROUP BY partner_id, month_offset"""
+
+CAMPAIGN_INCREMENTALITY_SQL = _with(_CLEAN) + """,
+dated AS (
+  SELECT customer_id, order_date, order_total, nullif(campaign_name, 'NO PROMO') AS campaign_name
+  FROM clean_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+starts AS (
+  SELECT campaign_name, customer_id, min(order_date) AS start
+  FROM dated WHERE campaign_name IS NOT NULL GROUP BY ALL
+),
+periods AS (
+  SELECT s.campaign_name, s.customer_id, o.order_total,
+    CASE WHEN o.campaign_name = s.campaign_name THEN 'campaign'
+         WHEN o.campaign_name IS NULL AND o.order_date >= s.start THEN 'unpromoted'
+         WHEN o.campaign_name IS NULL THEN 'baseline' END AS period
+  FROM starts s JOIN dated o ON o.customer_id = s.customer_id
+    AND o.order_date >= s.start - 28 AND o.order_date < s.start + 28
+),
+sums AS (
+  SELECT campaign_name, count(DISTINCT customer_id) AS customers,
+    count(*) FILTER (period = 'campaign') AS campaign_orders,
+    coalesce(sum(order_total) FILTER (period = 'campaign'), 0) AS campaign_revenue,
+    count(*) FILTER (period = 'unpromoted') AS unpromoted_orders,
+    coalesce(sum(order_total) FILTER (period = 'unpromoted'), 0) AS unpromoted_revenue,
+    count(*) FILTER (period = 'baseline') AS baseline_orders,
+    coalesce(sum(order_total) FILTER (period = 'baseline'), 0) AS baseline_revenue
+  FROM periods GROUP BY campaign_name
+)
+SELECT *, campaign_orders + unpromoted_orders - baseline_orders AS incremental_orders,
+  campaign_revenue + unpromoted_revenue - baseline_revenue AS incremental_revenue
+FROM sums"""

@@ -192,3 +192,25 @@ def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_new"), F.col("_revenue"))).cast("decimal(28,4)").alias("new_revenue"),
         F.sum(F.when(~F.col("_new"), F.col("_revenue"))).cast("decimal(28,4)").alias("returning_revenue"),
     )
+
+
+def partner_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Share of each partner's new customers who order, at any partner, N months after their first order.
+
+    A customer belongs to the partner of the first order. Only customers whose month at an
+    offset has already come count for it, so young cohorts do not look like lost ones.
+    """
+    first = F.min(F.struct("order_date", "order_id", "index_id", "partner_id"))
+    active = customer_months(orders, {"_first": first})
+    own = Window.partitionBy("customer_id")
+    joined = active.select("month", F.min("_first").over(own).alias("_f"), (F.row_number().over(own.orderBy("month")) == 1).alias("_new"))
+    offset = F.months_between("month", month_start("_f.order_date")).cast("int")
+    counts = joined.groupBy("_f.partner_id", offset.alias("month_offset")).agg(F.count("*").alias("active_customers"))
+    last = active.agg(F.max("month")).scalar()
+    sizes = joined.where("_new").groupBy("_f.partner_id", "month").agg(F.count("*").alias("eligible_customers"))
+    offsets = F.sequence(F.lit(0), F.months_between(last, "month").cast("int"))
+    eligible = sizes.select("partner_id", "eligible_customers", F.explode(offsets).alias("month_offset"))
+    both = eligible.unionByName(counts, allowMissingColumns=True).groupBy("partner_id", "month_offset").agg(
+        F.sum("eligible_customers").alias("eligible_customers"), F.coalesce(F.sum("active_customers"), F.lit(0)).alias("active_customers")
+    )
+    return both.withColumn("retention", F.col("active_customers").cast("double") / F.col("eligible_customers"))
