@@ -13,12 +13,15 @@ import re
 from bisect import bisect_left, bisect_right
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledgerline.llm.filters import ShardedFilter, build_filters
 from ledgerline.llm.tables import stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
+TERMS_AT_ONCE = 100_000  # terms that a task counts before it hands them on
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -101,6 +104,59 @@ def _key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("text_bytes")]
 
 
+def _filter_of(pairs: DataFrame) -> ShardedFilter:
+    return build_filters(pairs.select(F.lit(0).alias("shard"), F.xxhash64("term").alias("key")).distinct())
+
+
+def _known_terms(text: str, known: ShardedFilter) -> list[str]:
+    """The different terms of a text that a filter may hold, in lower case."""
+    import xxhash
+
+    terms = list({t.lower() for t in _TERM.findall(text)})
+    keys = np.fromiter((xxhash.xxh64_intdigest(t.encode(), 42) for t in terms), np.uint64, len(terms))
+    return [terms[i] for i in np.flatnonzero(known.may_hold(0, keys))]
+
+
+def _marks(texts: DataFrame, known: ShardedFilter) -> DataFrame:
+    """Terms that the filter may hold, each with one of 64 bits for every text that has it; several rows per term."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+
+    def run(batches):
+        marks: dict[str, int] = {}
+        for batch in batches:
+            for text_hash, text in zip(*batch.columns):
+                bit = 1 << (text_hash.as_py() & 63)
+                for term in _known_terms(text.as_py(), shared.value):
+                    marks[term] = marks.get(term, 0) | bit
+                if len(marks) >= TERMS_AT_ONCE:
+                    yield batch_of(marks)
+                    marks = {}
+        yield batch_of(marks)
+
+    def batch_of(marks):
+        bits = np.fromiter(marks.values(), np.uint64, len(marks)).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(marks, pa.string()), pa.array(bits)], names=["term", "mark"])
+
+    return texts.select(F.xxhash64("text"), "text").mapInArrow(run, "term string, mark long")
+
+
+def _texts_with(texts: DataFrame, known: ShardedFilter) -> DataFrame:
+    """Key of text and term for each term that the filter may hold."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+
+    def run(batches):
+        for batch in batches:
+            rows = [
+                (text_hash.as_py(), size.as_py(), term)
+                for text_hash, size, text in zip(*batch.columns) for term in _known_terms(text.as_py(), shared.value)
+            ]
+            if rows:
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["text_hash", "text_bytes", "term"])
+
+    return texts.select(*_key(F.col("text")), "text").mapInArrow(run, "text_hash long, text_bytes int, term string")
+
+
 def disclosing_terms(
     docs: DataFrame, text_column: str = "text", reach: int = 100, share: float = 0.9, least_contexts: int = 1
 ) -> DataFrame:
@@ -137,21 +193,16 @@ def disclosing_terms(
     information = F.log(F.col("texts") / F.col("with_entity"))
     mutual = F.log(F.col("texts") * F.col("together") / (F.col("with_term") * F.col("with_entity")))
     enough = (information > 0) & (mutual >= share * information)
-    # The same characters as in _TERM; lower case comes after the split, as it does there.
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{Nl}\p{No}]{3,}"), F.lit(0)))
-    # Each text marks one of 64 bits of its terms. A term is in at least as many texts as it has
-    # marks, and as have it near an entity. If it reveals too little by the larger count, it does
-    # so by the full one, which is then not taken. So the texts of frequent words are never listed.
-    marks = texts.select(F.expr("shiftleft(1L, cast(xxhash64(text) & 63 as int))").alias("mark"), F.explode(words).alias("term"))
-    marks = marks.groupBy(F.lower("term").alias("term")).agg(F.bit_count(F.bit_or("mark")).alias("marks"))
-    counts = pairs.join(near_any, "term").join(with_entity, "entity").join(F.broadcast(everything), F.lit(True)).where(enough)
-    counts = counts.join(marks, "term").withColumn("with_term", F.greatest("with_term", "marks"))
+    # A term is in at least as many texts as have it near an entity, and as it has marks in all
+    # texts. If it reveals too little by the larger count, it does so by the full one, which is
+    # then not taken. So the texts of frequent words are never listed.
+    counts = pairs.join(near_any, "term").join(with_entity, "entity").join(F.broadcast(everything), F.lit(True))
+    pairs = stored(counts.where(enough), "terms-to-count")
+    marks = _marks(texts, _filter_of(pairs)).groupBy("term").agg(F.bit_count(F.bit_or("mark")).alias("marks"))
+    counts = pairs.join(marks, "term").withColumn("with_term", F.greatest("with_term", "marks"))
     pairs = stored(counts.where(enough).drop("with_term", "marks"), "telling-terms")
-    holding = stored(
-        texts.select(*_key(F.col("text")), F.explode(words).alias("term")).withColumn("term", F.lower("term"))
-        .join(pairs.select("term").distinct(), "term", "left_semi").distinct(),
-        "texts-with-terms",
-    )
+    holding = _texts_with(texts, _filter_of(pairs)).distinct()
+    holding = stored(holding.join(pairs.select("term").distinct(), "term", "left_semi"), "texts-with-terms")
     with_term = holding.groupBy("term").agg(F.count("*").alias("with_term"))
     telling = pairs.join(with_term, "term").where(enough).select("term").distinct()
     return stored(
