@@ -18,10 +18,17 @@ from ledgerline.llm.simhash import group_near_duplicates
 from ledgerline.llm.tables import stored
 
 SEQUENCE_TOKENS = 2048
+DOCUMENTS_AT_ONCE = 1_000  # whole texts are large rows: more of them in a batch only take memory
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Sets how many documents the session hands to a Python worker at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DOCUMENTS_AT_ONCE))
 
 
 def _whole(docs: DataFrame) -> DataFrame:
     """The text and, in one column, the whole row, so that no column's name clashes with what an operator adds."""
+    _small_batches(docs.sparkSession)
     return docs.select("text", F.struct("*").alias("row"))
 
 
@@ -63,7 +70,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents as pieces of token sequences, with their ids."""
-    return pack_documents(docs, tokenizer_path(), capacity=SEQUENCE_TOKENS, remembered_words=100_000)
+    _small_batches(spark)
+    return pack_documents(docs, tokenizer_path(), capacity=SEQUENCE_TOKENS, remembered_words=50_000)
 
 
 STAGES = [
