@@ -112,7 +112,7 @@ def find_passages(
     passage_text: str = "text",
     shingle_words: int = 5,
     similarity: float = 0.8,
-    max_distance: int = 12,
+    max_distance: int = 15,
     shingles_at_once: int = 2_000_000,
 ) -> DataFrame:
     """Texts that hold a passage: text_hash, text_bytes, passage_id, first_word, similarity.
@@ -120,8 +120,10 @@ def find_passages(
     One row per text and passage, for the most similar window (the first, if several are).
     Similarity is the weighted Jaccard similarity of word shingles, weighted by how often
     each occurs. Null texts hold nothing, and passages shorter than a shingle are never
-    found. Equal passages are each reported. The passages' shingles are broadcast in
-    blocks of at most `shingles_at_once`, so their number may grow.
+    found. Equal passages are each reported. Fingerprints of a passage and an edited copy
+    with a similarity of just 0.8 differ by up to 15 bits in 99.9% of cases (96.7% by up to 12).
+    The passages' shingles are broadcast in blocks of about `shingles_at_once`, so their
+    number may grow.
     """
     items = passages.select(F.col(passage_id).alias("item"), word_hashes(F.col(passage_text)).alias("words"))
     items = items.where(F.size("words") >= shingle_words).distinct().withColumn("shingles", shingle_hashes(F.col("words"), shingle_words))
@@ -129,7 +131,7 @@ def find_passages(
     anchors = items.select("length", F.posexplode("shingles").alias("place", "shingle"))
     anchors = anchors.groupBy("length", "shingle").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     known = anchors.select("shingle").distinct()
-    blocks = max(1, -(-known.count() // shingles_at_once))
+    blocks = max(1, -(-anchors.count() // shingles_at_once))
 
     def in_blocks(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         found = None

@@ -134,6 +134,30 @@ def test_benchmark_passages_are_found_with_edits_at_both_ends_and_inside(spark):
     assert {(r.doc_id, r.passage_id): round(r.similarity, 3) for r in found.collect()} == {(0, 0): 0.803, (1, 1): 0.815}
 
 
+def test_nearly_all_passages_just_above_the_similarity_are_found(spark):
+    # Made-up words; each text holds a passage with some words at its ends replaced.
+    def most_similar(item, text):
+        runs = lambda words: {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+        own, size = runs(item), len(item)
+        windows = (runs(text[i:i + size]) for i in range(len(text) - size + 1))
+        return max(len(own & w) / len(own | w) for w in windows)
+
+    random.seed(5)
+    items, docs = [], []
+    while len(items) < 200:
+        n, size = len(items), random.randint(30, 60)
+        item = [f"p{n}w{i}" for i in range(size)]
+        changed = (size - 4) // 9
+        left = random.randint(0, changed)
+        text = [*(f"a{n}x{i}" for i in range(30 + left)), *item[left:size - changed + left], *(f"b{n}x{i}" for i in range(40))]
+        if 0.8 <= most_similar(item, text) < 0.85:
+            items.append((n, " ".join(item)))
+            docs.append((n, " ".join(text)))
+    found = documents_with_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    pairs = {(r.doc_id, r.passage_id) for r in found.collect()}
+    assert all(a == b for a, b in pairs) and len(pairs) >= 190
+
+
 def test_terms_that_reveal_an_entity_are_protected(spark):
     # Made-up people and addresses.
     filler = [f"quiet day number {i} with nothing to report about weather" for i in range(200)]
