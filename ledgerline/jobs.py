@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import multiset_difference, sync_columns
 from ledgerline.plans import (
-    campaign_effect, cashback, checks, corrections, estimates, growth, models, parity, refresh, reports, tier_history, warehouse
+    campaign_effect, cashback, checks, corrections, estimates, growth, models, parity, refresh, repeat_orders, reports,
+    tier_history, warehouse
 )
 from ledgerline.plans.warehouse import ModelStore
 from ledgerline.session import checkpoint_root, new_run_folder
@@ -225,6 +226,12 @@ def campaign_incrementality(spark: SparkSession, source_dir: str, weeks: int = 4
     return campaign_effect.campaign_incrementality(clean(spark, source_dir), weeks)
 
 
+def repeat_order_scores(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 4, 1)) -> DataFrame:
+    """Each customer's chance to order again within 90 days of `as_of`, for win-back and loyalty campaigns."""
+    checkpoint_root(spark)
+    return repeat_orders.repeat_order_scores(clean(spark, source_dir), as_of)
+
+
 def cashback_expiry_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cashback earned per expiry month, and how much of it was spent in time."""
     return cashback.cashback_expiry_schedule(clean(spark, source_dir))
