@@ -24,21 +24,25 @@ ROWS_PER_BATCH = 2_000
 
 
 class Piece(NamedTuple):
-    """A run of one document's ids."""
+    """A run of one document's ids; cutting it copies nothing."""
 
     document: object
+    document_ids: bytes
     start: int
-    ids: bytes
-    document_tokens: int
+    length: int
 
     @property
-    def length(self) -> int:
-        return len(self.ids) // ID_BYTES
+    def ids(self) -> bytes:
+        return self.document_ids[self.start * ID_BYTES:(self.start + self.length) * ID_BYTES]
+
+    @property
+    def document_tokens(self) -> int:
+        return len(self.document_ids) // ID_BYTES
 
     def cut(self, length: int) -> tuple[Piece, Piece]:
         return (
-            self._replace(ids=self.ids[: length * ID_BYTES]),
-            self._replace(start=self.start + length, ids=self.ids[length * ID_BYTES:]),
+            self._replace(length=length),
+            self._replace(start=self.start + length, length=self.length - length),
         )
 
 
@@ -93,7 +97,7 @@ def windows_of(
     """Windows of a stream of documents; holds one group of at most group_windows * capacity ids."""
     goal, group, gathered = group_windows * (capacity - slack), [], 0
     for document, ids in documents:
-        rest = Piece(document, 0, ids, len(ids) // ID_BYTES)
+        rest = Piece(document, ids, 0, len(ids) // ID_BYTES)
         while rest.length >= capacity:
             full, rest = rest.cut(capacity)
             yield [full]
