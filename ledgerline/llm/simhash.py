@@ -130,8 +130,7 @@ def group_near_duplicates(
     members = distinct.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("component")
     )
-    named = members.select(
-        "print", F.min("first_id").over(Window.partitionBy("component")).alias("component_id")
-    )
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = members.join(smallest, "component").select("print", "component_id")
     hexadecimal = F.lower(F.lpad(F.hex("print"), 16, "0"))
     return prints.join(named, "print").select(id_column, hexadecimal.alias("fingerprint"), "component_id")
