@@ -93,18 +93,28 @@ def group_similar_vectors(
     double precision, is at least `cosine`. Vectors that are null, zero or hold null or
     non-finite numbers link with nothing, nor do those of different lengths. The
     component is the smallest id reachable over links, and `kept` marks the vector that
-    has it. Repeated rows are vectors of their own. An empty table gives an empty one.
+    has it. Repeated rows are vectors of their own; equal vectors of a label are always
+    linked. An empty table gives an empty one.
     """
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
+    text = F.concat_ws(",", F.size("vector").cast("string"), F.col("vector").cast("array<string>"), "label")
     every = stored(
         vectors.select(
             F.col(id_column).alias("id"), F.col(label_column).cast("string").alias("label"),
-            F.col(vector_column).cast("array<double>").alias("vector"), F.monotonically_increasing_id().alias("row"),
-        ),
+            F.col(vector_column).cast("array<double>").alias("vector"),
+        ).withColumn("same", F.when(usable, F.sha2(text, 256))),
         "vectors",
     )
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = every.where(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    axes = principal_axes(usable, sample)
+    # Equal vectors of a label are joined as one, which stands for all its copies.
+    distinct = stored(
+        every.where(F.col("same").isNotNull()).groupBy("same").agg(
+            F.any_value("label").alias("label"), F.any_value("vector").alias("vector"),
+            F.min("id").alias("first_id"), F.count("*").alias("copies"),
+        ).withColumn("row", F.monotonically_increasing_id()),
+        "distinct-vectors",
+    )
+    axes = principal_axes(distinct, sample)
     reach = math.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9
 
     def cells(batches):
@@ -117,28 +127,29 @@ def group_similar_vectors(
                 [*batch.columns, pa.array(grid, pa.list_(pa.int64()))], names=[*batch.schema.names, "cells"]
             )
 
-    placed = usable.select("label", F.size("vector").alias("length"), "row", "vector").mapInArrow(
-        cells, "label string, length int, row long, vector array<double>, cells array<long>"
+    placed = distinct.select("label", F.size("vector").alias("length"), "row", "copies", "vector").mapInArrow(
+        cells, "label string, length int, row long, copies long, vector array<double>, cells array<long>"
     )
     order = ["label", "length", "cells", "row"]
 
     def blocks(batches):
         held, key = [], None
         for batch in batches:
-            for label, length, row, vector in zip(*(batch.column(c).to_pylist() for c in ("label", "length", "row", "vector"))):
+            columns = (batch.column(c).to_pylist() for c in ("label", "length", "row", "copies", "vector"))
+            for label, length, *member in zip(*columns):
                 if held and ((label, length) != key or len(held) == block_rows):
                     yield block_of(key, held)
                     held = []
                 key = (label, length)
-                held.append((row, vector))
+                held.append(member)
         if held:
             yield block_of(key, held)
 
     def block_of(key, held):
-        rows, values = np.array([r for r, _ in held]), np.array([v for _, v in held])
+        rows, values = np.array([member[:2] for member in held]), np.array([member[2] for member in held])
         places = _projected(_units(values), axes)
         return pa.RecordBatch.from_pydict({
-            "label": [key[0]], "length": pa.array([key[1]], pa.int32()), "block": [int(rows[0])],
+            "label": [key[0]], "length": pa.array([key[1]], pa.int32()), "block": [int(rows[0, 0])],
             "low": [places.min(axis=0).tolist()], "high": [places.max(axis=0).tolist()],
             "rows": [rows.tobytes()], "vectors": [values.tobytes()],
         })
@@ -172,7 +183,7 @@ def group_similar_vectors(
     def links(batches):
         for batch in batches:
             for a, b, length, rows_a, vectors_a, rows_b, vectors_b in zip(*batch.columns):
-                rows = [np.frombuffer(r.as_py(), np.int64) for r in (rows_a, rows_b)]
+                rows = [np.frombuffer(r.as_py(), np.int64).reshape(-1, 2) for r in (rows_a, rows_b)]
                 units = [_units(np.frombuffer(v.as_py()).reshape(-1, length.as_py())) for v in (vectors_a, vectors_b)]
                 found = join_intervals(*units, *(_projected(u, axes) for u in units), reach, cosine)
                 if a == b:
@@ -180,8 +191,9 @@ def group_similar_vectors(
                 else:
                     found = found + (0, len(rows[0]))
                 if len(found):
-                    names = rows[0] if a == b else np.concatenate(rows)
-                    counts, roots = np.bincount(found.ravel(), minlength=len(names)), _roots(found, len(names))
+                    names, copies = (rows[0] if a == b else np.concatenate(rows)).T
+                    counts, roots = np.zeros(len(names), np.int64), _roots(found, len(names))
+                    np.add.at(counts, found, copies[found[:, ::-1]])
                     linked = np.flatnonzero(counts)
                     yield pa.RecordBatch.from_pydict(
                         {"row": names[linked], "n": counts[linked], "root": names[roots[linked]]}
@@ -192,11 +204,16 @@ def group_similar_vectors(
         "vector-links",
     )
     groups = connected_components(linked.select("row", "root")).withColumnRenamed("node", "row")
-    named = groups.join(every.select("row", "id"), "row")
-    smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    found = linked.groupBy("row").agg(F.sum("n").alias("n_links")).join(groups, "row").join(smallest, "component")
+    members = distinct.select("same", "row", "first_id", "copies").join(groups, "row", "left").withColumn(
+        "component", F.coalesce("component", "row")
+    )
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    counted = linked.groupBy("row").agg(F.sum("n").alias("n"))
+    found = members.join(smallest, "component").join(counted, "row", "left").select(
+        "same", "component_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    )
     component = F.coalesce("component_id", "id")
-    return every.join(found, "row", "left").select(
+    return every.select("id", "same").join(found, "same", "left").select(
         F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"), (F.col("id") == component).alias("kept"),
     )

@@ -230,6 +230,13 @@ def test_vectors_are_linked_as_brute_force_links_them(spark):
     assert got == want | {i: (0, i) for i in (100, 101, 102, 103)}
 
 
+def test_thousands_of_equal_vectors_are_linked_with_their_neighbours(spark):
+    copies = spark.range(20_000).select(F.col("id").alias("vec_id"), F.lit("a").alias("label"), F.expr("array(1D, 0D, 2D)").alias("embedding"))
+    others = spark.createDataFrame([(20_000, "a", [1.0, 0.1, 2.0]), (20_001, "b", [1.0, 0.0, 2.0])], copies.schema)
+    got = group_similar_vectors(copies.union(others)).groupBy("n_links", "component_id", "kept").count().collect()
+    assert sorted(map(tuple, got)) == [(0, 20_001, True, 1), (20_000, 0, False, 20_000), (20_000, 0, True, 1)]
+
+
 def test_shards_are_full_and_gapless(spark, odd_docs):
     rows = shuffle_into_shards(odd_docs, 4, seed=3).toPandas()
     assert sorted(rows.groupby("shard").slot.apply(lambda s: sorted(s)).tolist(), key=len) == [[0, 1]] * 3 + [[0, 1, 2]]
