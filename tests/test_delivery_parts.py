@@ -22,9 +22,9 @@ def test_streams_read_a_folder_of_part_files(spark):
     assert multiset_difference(one, other) == multiset_difference(other, one) == 0
 
 
-def first_delivery(spark, folder, parts):
-    """The first delivery in `parts` files, streamed one file at a time into stored clean orders."""
-    rows = jobs.arrivals(spark, folder).where("batch_no = 1")
+def first_deliveries(spark, folder, parts, last=1):
+    """Deliveries up to `last`, mixed over `parts` files, streamed one file at a time into stored orders."""
+    rows = jobs.arrivals(spark, folder).where(F.col("batch_no") <= last)
     landing = new_run_folder(spark, "landing")
     rows.repartition(parts).write.parquet(landing)
     store = jobs.new_store(spark, "parts")
@@ -37,12 +37,35 @@ def first_delivery(spark, folder, parts):
 
 def test_a_delivery_in_two_files_gives_what_one_file_gives(spark):
     folder = data_dir("sf0.001")
-    whole, split = first_delivery(spark, folder, 1), first_delivery(spark, folder, 2)
+    whole, split = first_deliveries(spark, folder, 1), first_deliveries(spark, folder, 2)
     for model in ("clean_orders", "order_facts"):
         a, b = (s.read(model).drop("created_at") for s in (whole, split))
         assert multiset_difference(a, b) == multiset_difference(b, a) == 0
 
 
+def test_mixed_files_of_several_deliveries_lose_no_orders(spark):
+    folder = data_dir("sf0.001")
+    whole, mixed = first_deliveries(spark, folder, 1, last=3), first_deliveries(spark, folder, 3, last=3)
+    for model in ("clean_orders", "order_facts"):
+        a, b = (s.read(model).drop("created_at") for s in (whole, mixed))
+        assert multiset_difference(a, b) == multiset_difference(b, a) == 0
+
+
+def test_files_that_arrive_after_a_drain_are_applied(spark):
+    folder, landing = data_dir("sf0.001"), new_run_folder(spark, "landing")
+    store = jobs.new_store(spark, "two-drains")
+    warehouse.build_all_models(store, jobs.raw_orders(spark, folder), only={"clean_orders"})
+    counts = [store.read("clean_orders").count()]
+    for number in (1, 2, None):
+        rows = jobs.arrivals(spark, folder).where(F.col("batch_no") == number)
+        if number:
+            rows.coalesce(1).write.mode("append").parquet(landing)
+        stream = deliveries.delivery_stream(spark, landing, rows.schema)
+        deliveries.stream_into_models(store, stream, f"{store.root}/_checkpoint", only={"clean_orders"})
+        counts.append(store.read("clean_orders").count())
+    assert counts[0] < counts[1] < counts[2] == counts[3]
+
+
 def test_models_catch_up_with_clean_orders_loaded_alone(spark):
     folder = data_dir("sf0.001")
     store = jobs.new_store(spark, "catch-up")
