@@ -259,3 +259,8 @@ def test_empty_tables_give_empty_results(spark, odd_docs):
                  languages.identify_languages(none, languages.fit_languages(none.withColumn("lang", F.lit("en"))))):
         assert made.count() == 0
     assert simhash.fingerprint(None, 3) == 0
+
+
+def test_no_vectors_give_no_groups(spark):
+    table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
+    assert group_similar_vectors(table).collect() == []
