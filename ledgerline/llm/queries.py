@@ -72,13 +72,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's shard and slot after a uniform shuffle into 40 shards of equal row counts."""
+    """Every document's shard and slot after a uniform shuffle of whole documents into 40 shards of equal row counts."""
     text = F.coalesce("text", F.lit(""))
-    rows = _table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
-    )
-    return shuffle_into_shards(rows, shards=40, seed=0).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    return shuffle_into_shards(_table(spark, folder, "documents"), shards=40, seed=0).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
 

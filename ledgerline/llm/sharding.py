@@ -1,10 +1,11 @@
 """A uniform shuffle of rows into shards whose sizes differ by at most one.
 
 How many rows each source group sends to each shard is drawn first, as a matrix of
-hypergeometric counts whose row and column sums are exact. Each group then permutes its
-own rows and deals them out by those counts, the rows are exchanged, and each shard
-permutes what it received. Permutations order rows by seeded hashes and start from a
-stored table, so a task that runs again deals its rows out as before.
+hypergeometric counts whose row and column sums are exact. Each group permutes its own
+rows and deals them out by those counts, the rows are exchanged, and each shard permutes
+what it received. Permutations order rows by seeded hashes. A group's permutation is stored
+with its rows, so a task that runs again deals them out as before, and whole rows are
+written once and exchanged once.
 """
 
 from __future__ import annotations
@@ -46,24 +47,24 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         return F.xxhash64(F.lit(seed).cast("long"), F.lit(salt), *values)
 
     whole = F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row")
-    grouped = stored(rows.select(whole, F.spark_partition_id().alias("source")), "shard-sources")
+    permuted = rows.select(whole, F.spark_partition_id().alias("source")).sortWithinPartitions(
+        mixed(1, *(F.col(f"row.`{c}`") for c in columns))
+    )
+    # The lower 33 bits number the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    grouped = stored(permuted.withColumn("place", place), "shard-sources")
     counts = sorted((r["source"], r["count"]) for r in grouped.groupBy("source").count().collect())
     matrix = communication_matrix([n for _, n in counts], shards, seed)
     ends = [(source, row.tolist()) for (source, _), row in zip(counts, matrix.cumsum(axis=1))]
     plan = spark.createDataFrame(ends, "source int, ends array<long>")
 
-    permuted = Window.partitionBy("source").orderBy(mixed(1, *(F.col(f"row.`{c}`") for c in columns)))
-    placed = grouped.withColumn("place", F.row_number().over(permuted)).join(plan, "source")
     # A shard is permuted in parts, so that no task sorts a whole shard.
     parts = max(1, -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards))
-    received = stored(
-        placed.select(
-            "row",
-            F.size(F.filter("ends", lambda e: e < F.col("place"))).alias("shard"),
-            F.pmod(mixed(2, "source", "place"), F.lit(parts)).cast("int").alias("part"),
-            mixed(3, "source", "place").alias("order"),
-        ),
-        "shard-parts",
+    received = grouped.join(F.broadcast(plan), "source").select(
+        "row",
+        F.size(F.filter("ends", lambda e: e < F.col("place"))).alias("shard"),
+        F.pmod(mixed(2, "source", "place"), F.lit(parts)).cast("int").alias("part"),
+        mixed(3, "source", "place").alias("order"),
     )
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = received.groupBy("shard", "part").count().select(

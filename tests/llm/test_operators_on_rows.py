@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerline.llm import languages, simhash
+from ledgerline.llm import languages, queries, simhash
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.decontamination import documents_with_passages, without_passages
 from ledgerline.llm.packing import pack_documents
@@ -264,3 +264,17 @@ def test_empty_tables_give_empty_results(spark, odd_docs):
 def test_no_vectors_give_no_groups(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert group_similar_vectors(table).collect() == []
+
+
+def test_whole_documents_are_shuffled_into_shards(spark, odd_docs, monkeypatch):
+    given = []
+
+    def shuffle(rows, **options):
+        given.extend(rows.columns)
+        return shuffle_into_shards(rows, **options)
+
+    folder = new_run_folder(spark, "documents")
+    odd_docs.write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(queries, "shuffle_into_shards", shuffle)
+    assert queries.document_shards(spark, folder).count() == odd_docs.count()
+    assert given == odd_docs.columns
