@@ -29,12 +29,13 @@ ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 class HotKeySplit:
     """When a key counts as hot and how its rows are split.
 
-    max_rows: a key with more rows than this is split.
+    max_rows: a key with more rows than this is split. One task sorts and windows all rows of
+        a key that is not, so its memory grows with this number.
     ids_per_bucket: within one order day, a hot key's rows are split into blocks of
         this many consecutive order ids.
     """
 
-    max_rows: int = 2_000_000
+    max_rows: int = 500_000
     ids_per_bucket: int = 1 << 24
 
 

@@ -91,3 +91,8 @@ def test_top_customers_is_distributed_top_k(spark):
     w = Window.orderBy(F.col("total_cltv").desc_nulls_last(), "customer_id")
     brute = snap.where("customer_id is not null").withColumn("p", F.row_number().over(w)).where("p <= 5")
     assert [r.customer_id for r in top] == [r.customer_id for r in brute.orderBy("p").collect()]
+
+
+def test_a_key_of_a_million_rows_is_split(spark):
+    rows = spark.range(1_000_000).select(F.lit("a").alias("partner_id"))
+    assert [r.partner_id for r in hot_keys(rows, ["partner_id"], HotKeySplit()).collect()] == ["a"]
