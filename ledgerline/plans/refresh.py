@@ -7,10 +7,12 @@ same model built from scratch over all accepted orders. Per batch:
    order date, moved back by a lookback) whose order id is not stored yet.
    The accepted rows are stored before any model changes.
 2. clean_orders and order_facts: keyed append of the accepted rows.
-3. customer_ledger: customers with new orders are recomputed over their whole
-   history (first and last dates change on old rows too); others are kept.
-4. partner_ledger and campaign_ledger: each touched key is restated from its
-   earliest new day, continuing from its stored balance before that day.
+3. customer_ledger and partner_ledger: the rows from the last stored day on are
+   restated, continuing from the stored balances before that day. The older rows stay
+   as they are stored. If a lookback lets in orders of earlier days, each touched key is
+   restated from its earliest new day instead, and the ledger stored as a new version.
+4. campaign_ledger: each touched campaign is restated from its earliest new day,
+   continuing from its stored balance before that day.
 5. customer_snapshot: upsert of the touched customers' latest ledger rows.
 6. monthly_growth: months from the batch's earliest month are recomputed and
    merged on month; new customers come from the snapshot's first order dates.
@@ -48,6 +50,9 @@ from ledgerline.plans.warehouse import MODEL_ORDER, ModelStore, part_of_delivery
 
 ACCEPT = "_accepted"
 
+# The orders of the last stored day, those without a date and a batch's own: all that it restates.
+RECENT = "_recent"
+
 # The version last applied to each corrected order (see corrections.py).
 VERSIONS = "order_versions"
 
@@ -128,17 +133,22 @@ def refresh_customer_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFram
             for c in ledger.columns
         ]
     )
-    sums = list(models.CUSTOMER_MEASURES)
-    opening = joined.where(touched & before).groupBy("customer_id").agg(
-        F.max_by(
-            F.struct(*sums, "running_total_orders", "acquisition_campaign", "first_order_date",
-                     F.col("order_date").alias("last_date")),
-            F.col("running_total_orders"),
-        ).alias("_o")
-    )
+    opening = last_rows(joined.where(touched & before).select(*ledger.columns), "customer_id")
     rows = since_earliest(clean, batch).join(s, clean["customer_id"].eqNullSafe(s["_sk"]), "inner")
     rows = rows.where(F.col("order_date").isNull() | (F.col("order_date") >= F.col("_d0"))).drop("_sk", "_d0", "_d1")
-    within = models.customer_ledger(rows, split=split)
+    restated = continue_customers(models.customer_ledger(rows, split=split), opening, ledger.schema)
+    return kept.unionByName(restated)
+
+
+def last_rows(ledger: DataFrame, key: str) -> DataFrame:
+    """Each key's last ledger row, as one struct column `_o`."""
+    others = F.struct(*[c for c in ledger.columns if c != key])
+    return ledger.groupBy(key).agg(F.max_by(others, F.col("running_total_orders")).alias("_o"))
+
+
+def continue_customers(within: DataFrame, opening: DataFrame, layout: T.StructType) -> DataFrame:
+    """Customer ledger rows of some recent orders, continued from each customer's row before them."""
+    sums = list(models.CUSTOMER_MEASURES)
     o = opening.select(F.col("customer_id").alias("_ok"), "_o")
     cont = within.join(o, within["customer_id"].eqNullSafe(o["_ok"]), "left")
     has_opening = F.col("_o").isNotNull()
@@ -146,7 +156,7 @@ def refresh_customer_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFram
     restated = cont.select(
         "customer_id",
         "order_date",
-        *[add_nullable(F.col(f"_o.{c}"), F.col(c)).cast(ledger.schema[c].dataType).alias(c) for c in sums],
+        *[add_nullable(F.col(f"_o.{c}"), F.col(c)).cast(layout[c].dataType).alias(c) for c in sums],
         (F.coalesce(F.col("_o.running_total_orders"), F.lit(0)) + F.col("running_total_orders")).alias(
             "running_total_orders"
         ),
@@ -159,14 +169,14 @@ def refresh_customer_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFram
         F.when(has_opening, F.col("_o.first_order_date")).otherwise(F.col("first_order_date")).alias(
             "first_order_date"
         ),
-        F.greatest(F.col("last_order_date"), F.col("_o.last_date")).alias("last_order_date"),
-        F.when(first_row & has_opening, F.datediff(F.col("order_date"), F.col("_o.last_date")))
+        F.greatest(F.col("last_order_date"), F.col("_o.order_date")).alias("last_order_date"),
+        F.when(first_row & has_opening, F.datediff(F.col("order_date"), F.col("_o.order_date")))
         .otherwise(F.col("days_since_last_order"))
         .alias("days_since_last_order"),
         "cashback_promo_status",
         "created_at",
     )
-    return kept.unionByName(restated.select(*ledger.columns))
+    return restated.select(*layout.names)
 
 
 def first_day() -> Column:
@@ -197,16 +207,17 @@ def refresh_partner_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFrame
     touched = F.col("_d0").isNotNull()
     before = F.col("order_date").isNotNull() & (F.col("order_date") < F.col("_d0"))
     kept = joined.where(~touched | before).drop("_sk", "_d0")
-    balances = [c for c in ledger.columns if c not in ("partner_id", "order_date")]
-    opening = (
-        joined.where(touched & before)
-        .groupBy("partner_id")
-        .agg(F.max_by(F.struct(*balances), F.col("running_total_orders")).alias("_o"))
-    )
+    opening = last_rows(joined.where(touched & before).select(*ledger.columns), "partner_id")
     # Orders of the touched partners on or after their restart day (NULL dates sort last).
     rows = since_earliest(clean, batch).join(s, clean["partner_id"].eqNullSafe(s["_sk"]), "inner")
     rows = rows.where(F.col("order_date").isNull() | (F.col("order_date") >= F.col("_d0"))).drop("_sk", "_d0")
-    within = models.partner_ledger(rows, split=split)
+    restated = continue_partners(models.partner_ledger(rows, split=split), opening)
+    return sync_columns(kept, restated.schema).unionByName(restated)
+
+
+def continue_partners(within: DataFrame, opening: DataFrame, layout: T.StructType | None = None) -> DataFrame:
+    """Partner ledger rows of some recent orders, continued from each partner's row before them."""
+    balances = [c for c in opening.schema["_o"].dataType.names if c != "order_date"]
     o = opening.select(F.col("partner_id").alias("_ok"), "_o")
     cont = within.join(o, within["partner_id"].eqNullSafe(o["_ok"]), "left")
 
@@ -217,7 +228,7 @@ def refresh_partner_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFrame
             return (F.coalesce(F.col("_o.running_total_orders"), F.lit(0)) + F.col(c)).alias(c)
         return add_nullable(F.col(f"_o.{c}"), F.col(c)).cast(within.schema[c].dataType).alias(c)
 
-    return sync_columns(kept, within.schema).unionByName(cont.select(*map(continued, within.columns)))
+    return cont.select(*map(continued, within.columns))
 
 
 def refresh_campaign_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFrame) -> DataFrame:
@@ -282,6 +293,65 @@ def refresh_rfm_tiers(snapshot: DataFrame) -> DataFrame:
     return models.rfm_tiers(snapshot)
 
 
+# -- restating the latest days only ---------------------------------------------------
+
+
+def save_recent(store: ModelStore, batch: DataFrame, batch_no: int) -> None:
+    """Store the orders from the last stored day on, with those of a batch about to be added.
+
+    Nothing is stored if the batch holds earlier days. The orders stored for the batch before
+    are enough to find them, so that the whole history is read for the first batch only.
+    """
+    newest = store.newest("clean_orders").batch
+    known = store.read_batch(newest, RECENT) if store.applied(RECENT, newest) else store.read("clean_orders")
+    days = known.agg(F.max("order_date").alias("last"), batch.agg(first_day()).scalar().alias("first")).first()
+    since = days.last or days.first
+    if days.first >= since:
+        day = F.col("order_date")
+        recent = known.where(day.isNull() | (day >= F.lit(since))).unionByName(batch)
+        store.save_batch(recent, batch_no, RECENT, since.isoformat())
+
+
+def opening_balances(store: ModelStore, ledger: str, recent: DataFrame, key: str, since: str) -> DataFrame:
+    """The last ledger row before the day `since` of each key of the recent orders.
+
+    Such rows are kept in a table of their own for each version of the ledger. A batch adds those of
+    the part stored last, so that no batch reads the whole ledger again.
+    """
+    newest = store.newest(ledger)
+    balances = f"{ledger}_balances_{newest.version}"
+    if not store.applied(balances, newest.batch):
+        before = store.rows_of(newest).where(F.col("order_date") < F.lit(since).cast("date"))
+        store.append(balances, last_rows(before, key).select(key, "_o.*"), newest.batch)
+    return last_rows(with_keys(store.read(balances), keys_of(recent, [key]), [key]), key)
+
+
+def refresh_ledger(store: ModelStore, ledger: str, batch: DataFrame, batch_no: int) -> None:
+    """Bring the stored customer or partner ledger up to date with a batch."""
+    key, model, continued, whole = {
+        "customer_ledger": ("customer_id", models.customer_ledger, continue_customers, refresh_customer_ledger),
+        "partner_ledger": ("partner_id", models.partner_ledger, continue_partners, refresh_partner_ledger),
+    }[ledger]
+    stored = store.read(ledger)
+    if store.applied(RECENT, batch_no):
+        recent, since = store.read_batch(batch_no, RECENT), store.first_day(batch_no, RECENT)
+        # Fewer rows than make one key hot need no search for hot keys.
+        within = model(recent, split=HotKeySplit() if recent.count() > HotKeySplit.max_rows else None)
+        if within.columns == stored.columns:
+            opening = opening_balances(store, ledger, recent, key, since)
+            store.restate(ledger, continued(within, opening, stored.schema), batch_no, since)
+            return
+    store.replace(ledger, whole(stored, store.read("clean_orders"), batch), batch_no)
+
+
+def refresh_snapshot(store: ModelStore, batch: DataFrame, batch_no: int) -> None:
+    """Bring the stored customer snapshot up to date with the ledger rows that a batch restated."""
+    ledger, newest = store.read("customer_ledger"), store.newest("customer_ledger")
+    if newest.kind == "restate" and newest.batch == batch_no:
+        ledger = batch = store.rows_of(newest)
+    store.replace("customer_snapshot", refresh_customer_snapshot(store.read("customer_snapshot"), ledger, batch), batch_no)
+
+
 # -- running a batch through the models --------------------------------------------
 
 
@@ -351,6 +421,8 @@ def apply_batch(
         if stop:
             stop(ACCEPT, batch_no)
     batch = store.read_batch(batch_no)
+    if not store.applied("clean_orders", batch_no) and not store.applied(RECENT, batch_no):
+        save_recent(store, batch, batch_no)
 
     def append_facts() -> None:
         facts = models.order_facts(batch)
@@ -361,18 +433,15 @@ def apply_batch(
         return lambda: store.replace(name, make(), batch_no)
 
     levels = [
-        [("clean_orders", lambda: store.append("clean_orders", batch, batch_no))],
+        [("clean_orders", lambda: store.append_batch("clean_orders", batch_no))],
         [
             ("order_facts", append_facts),
-            ("customer_ledger", replace("customer_ledger", lambda: refresh_customer_ledger(
-                store.read("customer_ledger"), store.read("clean_orders"), batch))),
-            ("partner_ledger", replace("partner_ledger", lambda: refresh_partner_ledger(
-                store.read("partner_ledger"), store.read("clean_orders"), batch))),
+            ("customer_ledger", lambda: refresh_ledger(store, "customer_ledger", batch, batch_no)),
+            ("partner_ledger", lambda: refresh_ledger(store, "partner_ledger", batch, batch_no)),
             ("campaign_ledger", replace("campaign_ledger", lambda: refresh_campaign_ledger(
                 store.read("campaign_ledger"), store.read("clean_orders"), batch))),
         ],
-        [("customer_snapshot", replace("customer_snapshot", lambda: refresh_customer_snapshot(
-            store.read("customer_snapshot"), store.read("customer_ledger"), batch)))],
+        [("customer_snapshot", lambda: refresh_snapshot(store, batch, batch_no))],
         [
             ("monthly_growth", replace("monthly_growth", lambda: refresh_monthly_growth(
                 store.read("monthly_growth"), store.read("order_facts"), store.read("customer_snapshot"), batch))),

@@ -3,12 +3,15 @@
 Layout under a root folder (a shared location every executor can reach):
 
     <root>/<layer>/<model>/v<n>-<token>           one folder per stored version
-    <root>/<layer>/<model>/v<n>-b<b>-<token>      rows appended to version n by batch b
+    <root>/<layer>/<model>/v<n>-b<b>-<token>      rows added to version n by batch b
     <root>/batches/batch-<b>-<token>              accepted rows of batch b
     <root>/commits/commit-...                     commit log: which model applied which batch
 
 Nothing is ever overwritten or deleted. Every write goes to a fresh folder, and
-the commit log records it; readers read exactly the committed folders. A write
+the commit log records it; readers read exactly the committed folders. Rows that a batch
+adds are either appended, or they restate the model from a day on: then they stand for
+all rows of that day, of later days and without a date, and readers leave out the older
+ones. A batch so writes its own days only, not the whole history again. A write
 cut short by a crash leaves an uncommitted folder that no reader sees, and the
 step runs again into a new folder. The commit log is a folder of small JSON files (one
 per step of a batch); its schema column lets an empty version be read back.
@@ -21,6 +24,7 @@ import json
 import threading
 import uuid
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +54,18 @@ LAYERS = {
     "rfm_tiers": "modeling",
 }
 
-# Rows inside each stored file are sorted by these columns (no global sort).
+# Rows inside each stored file are sorted by these columns (no global sort). Readers of the
+# latest months skip the older pages of the order facts.
 SORT_WITHIN = {
+    "order_facts": ["order_date"],
     "customer_ledger": ["customer_id", "order_date"],
     "partner_ledger": ["partner_id", "order_date"],
     "campaign_ledger": ["order_date"],
 }
 
+# A value that is the same in all rows of a key: the latest one stored counts for older rows too.
+LATEST_OF_KEY = {"customer_ledger": ("customer_id", "last_order_date")}
+
 # The batch number under which the first (full) build is recorded.
 BUILD_BATCH = 0
 
@@ -68,7 +77,8 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("kind", T.StringType()),
         T.StructField("schema", T.StringType()),
         T.StructField("path", T.StringType()),
-        T.StructField("at", T.TimestampType()),
+        T.StructField("since", T.StringType()),
+        T.StructField("at", T.StringType()),
     ]
 )
 
@@ -95,6 +105,8 @@ class Commit:
     kind: str
     schema: str
     path: str
+    since: str | None = None
+    at: str | None = None
 
 
 # A delivery whose files arrive apart is applied in parts, each recorded as a batch of its own.
@@ -138,19 +150,19 @@ class ModelStore:
                     raise
                 rows = []
             self._commits = sorted(
-                (Commit(r.model, r.batch, r.version, r.kind, r.schema, r.path) for r in rows),
-                key=lambda c: (c.version, c.batch),
+                (Commit(**r.asDict()) for r in rows),
+                key=lambda c: (c.version, c.at, c.batch),
             )
         return self._commits
 
     def _commit(self, c: Commit) -> None:
         """Record a step. Each record is a file of its own, so steps that run at the same
         time never write into the same one; one cut short by a crash does not count."""
-        at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="milliseconds")
+        c.at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
         # Names starting with "_" or "." are hidden from Spark's file listing, so
         # every record starts with a letter.
         name = f"commit-{c.model.lstrip('_')}-{c.batch}-{c.version}-{c.kind}-{_token()}.json"
-        write_text(self.spark, f"{self.log_path}/{name}", json.dumps({**asdict(c), "at": at}) + "\n")
+        write_text(self.spark, f"{self.log_path}/{name}", json.dumps(asdict(c)) + "\n")
         with self._lock:
             self.commits().append(c)
 
@@ -176,30 +188,67 @@ class ModelStore:
         return self._current(model) is not None
 
     # -- reading and writing ----------------------------------------------------
-    def read(self, model: str, before: int | None = None) -> DataFrame:
-        """The committed rows of `model`: its current version plus the batches appended to it.
-
-        With `before`, the appended parts of that batch's delivery are left out.
-        """
+    def _parts(self, model: str, before: int | None = None) -> list[Commit]:
+        """The current version of `model` and what batches added to it since, oldest first."""
         cur = self._current(model)
         if cur is None:
             raise KeyError(f"model {model} is not stored")
         with self._lock:
-            parts = [cur.path] + [
-                c.path for c in self.commits() if c.model == model and c.kind == "append" and c.version == cur.version
+            return [cur] + [
+                c for c in self.commits() if c.model == model and c.kind in ("append", "restate") and c.version == cur.version
                 and (before is None or delivery_of(c.batch) != delivery_of(before))
             ]
-        return self.spark.read.schema(T.StructType.fromJson(json.loads(cur.schema))).parquet(*parts)
+
+    def newest(self, model: str) -> Commit:
+        """What was stored last of `model`: a whole version, or the rows that a batch added."""
+        return self._parts(model)[-1]
+
+    def rows_of(self, *parts: Commit) -> DataFrame:
+        """The rows that some steps stored for one model, read in the layout of the first."""
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(parts[0].schema))).parquet(*[c.path for c in parts])
+
+    def _current_rows(self, model: str, before: int | None = None) -> DataFrame:
+        """The rows of `model` that no later batch restated."""
+        groups: list[tuple[str | None, list[Commit]]] = []
+        end = None
+        for c in reversed(self._parts(model, before)):
+            if not groups or groups[-1][0] != end:
+                groups.append((end, []))
+            groups[-1][1].append(c)
+            if c.kind == "restate":
+                end = min(end or c.since, c.since)
+        day = F.col("order_date")
+        found = [
+            self.rows_of(*parts) if end is None else self.rows_of(*parts).where(day < F.lit(end).cast("date"))
+            for end, parts in reversed(groups)
+        ]
+        return reduce(DataFrame.unionByName, found)
+
+    def read(self, model: str, before: int | None = None) -> DataFrame:
+        """The committed rows of `model`: its current version plus what batches added to it.
+
+        With `before`, the added parts of that batch's delivery are left out.
+        """
+        rows = self._current_rows(model, before)
+        restated = [c for c in self._parts(model, before) if c.kind == "restate"]
+        if not restated or model not in LATEST_OF_KEY:
+            return rows
+        key, value = LATEST_OF_KEY[model]
+        latest = self.rows_of(*restated).groupBy(F.col(key).alias("_key")).agg(F.max(value).alias("_latest"))
+        joined = rows.join(latest, F.col(key).eqNullSafe(F.col("_key")), "left")
+        return joined.select(*[F.greatest(c, "_latest").alias(c) if c == value else c for c in rows.columns])
+
+    def _write(self, model: str, df: DataFrame, path: str) -> None:
+        if model in SORT_WITHIN:
+            df = df.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in SORT_WITHIN[model]])
+        df.write.mode("errorifexists").parquet(path)
 
     def replace(self, model: str, df: DataFrame, batch: int) -> None:
         """Store `df` as a new version of `model` and record it as applied for `batch`."""
         cur = self._current(model)
         version = (cur.version + 1) if cur else 1
-        out = df
-        if model in SORT_WITHIN:
-            out = out.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in SORT_WITHIN[model]])
         path = f"{self._dir(model, version)}-{_token()}"
-        out.write.mode("errorifexists").parquet(path)
+        self._write(model, df, path)
         self._commit(Commit(model, batch, version, "replace", df.schema.json(), path))
 
     def append(self, model: str, df: DataFrame, batch: int) -> None:
@@ -216,18 +265,36 @@ class ModelStore:
         df.select(*[f["name"] for f in json.loads(cur.schema)["fields"]]).write.mode("errorifexists").parquet(path)
         self._commit(Commit(model, batch, cur.version, "append", cur.schema, path))
 
-    def save_batch(self, df: DataFrame, batch: int, kind: str = "_accepted") -> DataFrame:
+    def append_batch(self, model: str, batch: int) -> None:
+        """Add the rows stored for `batch` to the current version of `model`, without a second copy."""
+        cur = self._current(model)
+        self._commit(Commit(model, batch, cur.version, "append", cur.schema, self._stored_batch(batch, "_accepted").path))
+
+    def restate(self, model: str, df: DataFrame, batch: int, since: str) -> None:
+        """Store `df` as all rows of `model` that are dated on or after the day `since`, or have no date."""
+        cur = self._current(model)
+        path = f"{self._dir(model, cur.version)}-b{batch}-{_token()}"
+        self._write(model, df, path)
+        self._commit(Commit(model, batch, cur.version, "restate", cur.schema, path, since))
+
+    def save_batch(self, df: DataFrame, batch: int, kind: str = "_accepted", since: str | None = None) -> DataFrame:
         """Store rows that a batch brings before any model changes; return them as read back."""
         path = f"{self.root}/batches/{kind.strip('_')}-{batch}-{_token()}"
         df.write.mode("errorifexists").parquet(path)
-        self._commit(Commit(kind, batch, 0, "batch", df.schema.json(), path))
+        self._commit(Commit(kind, batch, 0, "batch", df.schema.json(), path, since))
         return self.read_batch(batch, kind)
 
     def read_batch(self, batch: int, kind: str = "_accepted") -> DataFrame:
         """The rows last stored for a batch."""
+        return self.rows_of(self._stored_batch(batch, kind))
+
+    def _stored_batch(self, batch: int, kind: str) -> Commit:
         with self._lock:
-            c = [c for c in self.commits() if c.model == kind and c.batch == batch][-1]
-        return self.spark.read.schema(T.StructType.fromJson(json.loads(c.schema))).parquet(c.path)
+            return [c for c in self.commits() if c.model == kind and c.batch == batch][-1]
+
+    def first_day(self, batch: int, kind: str) -> str:
+        """The day from which on the rows stored for a batch restate the models."""
+        return self._stored_batch(batch, kind).since
 
     def batches(self, kind: str = "_accepted") -> list[int]:
         """The batches that rows are stored for, in ascending order."""
@@ -240,7 +307,7 @@ class ModelStore:
 
     def counts(self) -> DataFrame:
         """Stored row count per model, as build_all_models reports it."""
-        rows = [(m, self.read(m).count()) for m in MODEL_ORDER if self.has(m)]
+        rows = [(m, self._current_rows(m).count()) for m in MODEL_ORDER if self.has(m)]
         return self.spark.createDataFrame(rows, "model string, rows bigint")
 
 
@@ -254,9 +321,15 @@ def build_all_models(store: ModelStore, raw: DataFrame, batch: int = BUILD_BATCH
     `only` limits the build to some models (callers include what those read).
     Returns the stored row count per model.
     """
+    return build_from_clean(store, models.clean_orders(raw), batch, only)
+
+
+def build_from_clean(store: ModelStore, clean: DataFrame, batch: int = BUILD_BATCH,
+                     only: set[str] | None = None) -> DataFrame:
+    """`build_all_models` from orders that are already in clean form."""
     want = set(only or MODEL_ORDER)
     steps = [
-        ("clean_orders", lambda: models.clean_orders(raw)),
+        ("clean_orders", lambda: clean),
         ("order_facts", lambda: models.order_facts(store.read("clean_orders"))),
         ("customer_ledger", lambda: models.customer_ledger(store.read("clean_orders"))),
         ("partner_ledger", lambda: models.partner_ledger(store.read("clean_orders"))),
