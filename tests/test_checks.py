@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from ledgerline import jobs
+from ledgerline.plans import checks
 from ledgerline.plans.checks import CENT_AMOUNTS, VALIDATION_RULES
 
 from conftest import data_dir
@@ -95,3 +96,10 @@ def test_load_fails_on_mistyped_column(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
         read_raw_orders(spark, missing)
     assert read_raw_orders(spark, f"{data_dir('sf0.001')}/order_arrivals.parquet").columns == raw.columns
+
+
+def test_differences_count_copies_and_nulls(spark):
+    left = spark.createDataFrame([(1, None), (1, None), (None, 1), (2, 2)], "a int, b int")
+    right = spark.createDataFrame([(1, None), (2, 2), (2, 2), (3, 3)], "a int, b int")
+    assert checks.multiset_differences(left, right) == (2, 2)
+    assert checks.multiset_differences(left.limit(0), right.limit(0)) == (0, 0)
