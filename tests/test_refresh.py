@@ -131,3 +131,16 @@ def test_late_orders_within_lookback_equal_rebuild(spark):
     assert late.count() > jobs.raw_orders(spark, folder).where(F.col("date") < "2025-06-30").count()
     rows = jobs.compare_with_rebuild(store, jobs.raw_orders(spark, folder)).collect()
     assert all(r.missing_rows == 0 and r.extra_rows == 0 for r in rows), rows
+
+
+def test_a_delivery_writes_its_own_days_only(spark):
+    folder = data_dir("sf0.001")
+    store = ModelStore(spark, new_run_folder(spark, "test-days"))
+    warehouse.build_all_models(store, jobs.raw_orders(spark, folder))
+    refresh.refresh_from_deliveries(store, jobs.arrivals(spark, folder).where("batch_no <= 2"))
+    for ledger in ("customer_ledger", "partner_ledger"):
+        paths = [c.path for c in store.commits() if c.model == ledger]
+        written = [spark.read.parquet(p).count() for p in paths]
+        assert len(written) == 3 and max(written[1:]) < written[0] / 10
+    rows = jobs.compare_with_rebuild(ModelStore(spark, store.root), jobs.raw_orders(spark, folder)).collect()
+    assert all(r.missing_rows == 0 and r.extra_rows == 0 for r in rows), rows
