@@ -210,11 +210,26 @@ def disclosing_terms(
     )
 
 
+def _may_have(texts: DataFrame, text_hash: Column) -> Column:
+    """Whether a text of that hash may be among `texts`, told by a filter of bounded size; none that is gets missed."""
+    keys = texts.select(F.lit(0).alias("shard"), F.col("text_hash").alias("key"))
+    known = texts.sparkSession.sparkContext.broadcast(build_filters(keys))
+
+    @F.pandas_udf("boolean")
+    def may_have(hashes):
+        import pandas as pd
+
+        return pd.Series(known.value.may_hold(0, hashes.to_numpy().view(np.uint64)))
+
+    return may_have(text_hash)
+
+
 def with_personal_data(docs: DataFrame, text_column: str = "text", **options) -> DataFrame:
     """The documents with a column `personal_data`: spans of kind, start and end, in order.
 
     Null and empty texts have none. Repeated rows get equal spans. A column of that name
-    is replaced. Takes the options of `disclosing_terms`.
+    is replaced. Takes the options of `disclosing_terms`. Only texts that may hold disclosing
+    terms are shuffled to meet them; the others, as a rule nearly all, stay where they are.
     """
     columns = [c for c in docs.columns if c.lower() != "personal_data"]
     terms = disclosing_terms(docs, text_column, **options)
@@ -233,12 +248,17 @@ def with_personal_data(docs: DataFrame, text_column: str = "text", **options) ->
             found.append([s._asdict() for s in own])
         return pd.Series(found)
 
-    text = F.col(f"docs.`{text_column}`")
+    docs, text = docs.alias("docs"), F.col(f"docs.`{text_column}`")
     hash_of, bytes_of = _key(text)
-    joined = docs.alias("docs").join(
+    telling = _may_have(terms, hash_of)
+    joined = docs.where(telling).join(
         terms.alias("terms"), (hash_of == F.col("terms.text_hash")) & (bytes_of == F.col("terms.text_bytes")), "left"
     )
-    return joined.select(*(F.col(f"docs.`{c}`") for c in columns), spans(text, F.col("terms.terms")).alias("personal_data"))
+
+    def found_in(rows: DataFrame, terms: Column) -> DataFrame:
+        return rows.select(*(F.col(f"docs.`{c}`") for c in columns), spans(text, terms).alias("personal_data"))
+
+    return found_in(docs.where(~telling), F.lit(None).cast("array<string>")).union(found_in(joined, F.col("terms.terms")))
 
 
 def masked(text: str | None, spans) -> str | None:

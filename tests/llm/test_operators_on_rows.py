@@ -179,6 +179,22 @@ def test_telling_terms_are_protected_in_every_text(spark):
     assert rows[0] == filler[0]
 
 
+def test_only_texts_with_telling_terms_are_shuffled(spark):
+    # Made-up people and addresses.
+    filler = [f"quiet day number {i} with nothing to report about weather" for i in range(200)]
+    told = [f"{w} message from Zorblatt at z.one@mail.example.com about the {w}" for w in ("garden", "bridge", "market")]
+    docs = spark.createDataFrame(list(enumerate([*filler, *told, None])), "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = with_personal_data(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.doc_id for r in rows) == list(range(204))
+    # Rows that are not shuffled keep their order.
+    assert [r.doc_id for r in rows if not r.personal_data and r.text] == list(range(200))
+
+
 def test_terms_in_a_footer_of_many_texts_are_protected(spark):
     # A made-up person and address.
     footer = "for any question about this notice please write to Quendrix at q.two@mail.example.com during the usual office hours"
