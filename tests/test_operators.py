@@ -1,5 +1,7 @@
 """The skew-safe operators give exactly the results of their plain single-window forms."""
 
+import time
+
 import pandas as pd
 import pytest
 from pyspark.sql import Window
@@ -11,6 +13,7 @@ from ledgerline.operators.merge import upsert, sync_columns
 from ledgerline.operators.ranking import percent_ranks
 from ledgerline.operators.running import HotKeySplit, hot_keys
 from ledgerline.plans import models
+from ledgerline.plans.warehouse import ModelStore
 
 from compare import assert_same_df
 from conftest import data_dir
@@ -96,3 +99,17 @@ def test_top_customers_is_distributed_top_k(spark):
 def test_a_key_of_a_million_rows_is_split(spark):
     rows = spark.range(1_000_000).select(F.lit("a").alias("partner_id"))
     assert [r.partner_id for r in hot_keys(rows, ["partner_id"], HotKeySplit()).collect()] == ["a"]
+
+
+def test_stored_models_leave_no_shuffle_files(spark, tmp_path):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    store = ModelStore(spark, str(tmp_path))
+    before = blocks.getAllFiles().size()
+    kept = spark.range(1000).repartition(3, "id")
+    store.replace("clean_orders", kept, 0)
+    for _ in range(50):
+        if blocks.getAllFiles().size() <= before:
+            break
+        time.sleep(0.1)
+    assert blocks.getAllFiles().size() <= before
+    assert store.read("clean_orders").count() == 1000 and len(kept.collect()) == len(kept.collect()) == 1000
