@@ -7,7 +7,8 @@ threshold into buckets that are contiguous in the row order: the order day, and
 inside a day a block of order ids. Each bucket is windowed on its own; a summary of
 the hot keys, with one row per bucket, gives every bucket the totals of the buckets
 before it. An ordinary key is one bucket. The hot keys are a table inside the plan,
-so it is the same plan for all data: one shuffle and one sort of the rows.
+so it is the same plan for all data: one shuffle and one sort of the rows. The number of
+tasks grows with the rows, so that the memory of one does not.
 """
 
 from __future__ import annotations
@@ -33,10 +34,13 @@ class HotKeySplit:
         a key that is not, so its memory grows with this number.
     ids_per_bucket: within one order day, a hot key's rows are split into blocks of
         this many consecutive order ids.
+    rows_per_task: how many rows a task gets on average. A fixed number of shuffle partitions
+        would give each task more rows the larger the table is.
     """
 
     max_rows: int = 500_000
     ids_per_bucket: int = 1 << 24
+    rows_per_task: int = 100_000
 
 
 @dataclass
@@ -178,7 +182,8 @@ def _split_ledger(df: DataFrame, spec: LedgerSpec, split: HotKeySplit) -> DataFr
     key = [f"_k{i}_{s}" for i in range(len(spec.keys)) for s in ("v", "n")]
     bucket = [*key, "_sd_v", "_sd_n", "_sb_v"]
 
-    within = _in_buckets(base, spec, bucket, "_w_")
+    tasks = df.count() // split.rows_per_task + 1
+    within = _in_buckets(base.repartition(tasks, *bucket), spec, bucket, "_w_")
     kinds = {f.name: f.dataType.simpleString() for f in within.schema.fields}
     out = [f"CAST(coalesce(_p_{n} + _w_{n}, _p_{n}, _w_{n}) AS {kinds[f'_w_{n}']}) AS {n}" for n in spec.sums]
     if spec.count:

@@ -11,7 +11,7 @@ from ledgerline import jobs
 from ledgerline.functions.columns import FREQUENCY_LABELS, band
 from ledgerline.operators.merge import upsert, sync_columns
 from ledgerline.operators.ranking import percent_ranks
-from ledgerline.operators.running import HotKeySplit, hot_keys
+from ledgerline.operators.running import HotKeySplit, LedgerSpec, hot_keys, running_ledger
 from ledgerline.plans import models
 from ledgerline.plans.warehouse import ModelStore
 
@@ -42,6 +42,13 @@ def test_split_partner_ledger_equals_single_window(clean):
     assert_same_df(models.partner_ledger(clean, split=TINY), models.partner_ledger(clean, split=None))
 
 
+def test_a_larger_ledger_has_more_tasks(spark):
+    rows = spark.range(10_000).selectExpr("id % 2000 AS k", "DATE'2024-01-01' AS order_date", "id AS order_id", "id AS index_id")
+    ledger = running_ledger(rows, LedgerSpec(keys=["k"], count="n"), HotKeySplit(rows_per_task=500))
+    sizes = [r["count"] for r in ledger.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 1_500
+
+
 def test_percent_ranks_match_pandas_for_any_width_of_buckets(spark, clean):
     snap = models.customer_snapshot(models.customer_ledger(clean)).cache()
     cols = {"r": "last_order_date", "f": "total_orders", "m": "total_gross_revenue"}
