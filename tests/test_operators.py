@@ -49,6 +49,18 @@ def test_a_larger_ledger_has_more_tasks(spark):
     assert sum(sizes) == 10_000 and max(sizes) < 1_500
 
 
+def test_snapshot_takes_an_undated_order_as_the_last(spark):
+    row = "1L AS customer_id, {} AS order_date, DATE'2024-03-01' AS last_order_date, {}L AS running_total_orders, {}L AS last_order_id"
+    days = ["DATE'2024-01-01'", "DATE'2024-03-01'", "CAST(NULL AS DATE)"]
+    others = [c for c in models._SNAPSHOT_FROM_LEDGER.values() if c not in row]
+    ledger = spark.sql(" UNION ALL ".join(
+        f"SELECT {row.format(day, n, 10 * n)}, {', '.join(f'0 AS {c}' for c in others)}" for n, day in enumerate(days, 1)
+    ))
+    for orders, last in ((3, 30), (2, 20)):
+        found = models.customer_snapshot(ledger.where(F.col("running_total_orders") <= orders)).collect()
+        assert [r.last_order_id for r in found] == [last]
+
+
 def test_percent_ranks_match_pandas_for_any_width_of_buckets(spark, clean):
     snap = models.customer_snapshot(models.customer_ledger(clean)).cache()
     cols = {"r": "last_order_date", "f": "total_orders", "m": "total_gross_revenue"}
