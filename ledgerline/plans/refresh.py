@@ -140,9 +140,13 @@ def refresh_customer_ledger(ledger: DataFrame, clean: DataFrame, batch: DataFram
 
 
 def last_rows(ledger: DataFrame, key: str) -> DataFrame:
-    """Each key's last ledger row, as one struct column `_o`."""
-    others = F.struct(*[c for c in ledger.columns if c != key])
-    return ledger.groupBy(key).agg(F.max_by(others, F.col("running_total_orders")).alias("_o"))
+    """Each key's last ledger row, as one struct column `_o`.
+
+    Every column is aggregated by itself: Spark groups numbers and dates without a sort, but not structs.
+    """
+    others = [c for c in ledger.columns if c != key]
+    last = ledger.groupBy(key).agg(*[F.max_by(c, "running_total_orders").alias(f"_last_{c}") for c in others])
+    return last.select(key, F.struct(*[F.col(f"_last_{c}").alias(c) for c in others]).alias("_o"))
 
 
 def continue_customers(within: DataFrame, opening: DataFrame, layout: T.StructType) -> DataFrame:

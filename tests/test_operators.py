@@ -13,6 +13,7 @@ from ledgerline.operators.merge import upsert, sync_columns
 from ledgerline.operators.ranking import percent_ranks
 from ledgerline.operators.running import HotKeySplit, LedgerSpec, hot_keys, running_ledger
 from ledgerline.plans import models
+from ledgerline.plans.refresh import last_rows
 from ledgerline.plans.warehouse import ModelStore
 
 from compare import assert_same_df
@@ -49,6 +50,16 @@ def test_a_larger_ledger_has_more_tasks(spark):
     assert sum(sizes) == 10_000 and max(sizes) < 1_500
 
 
+def test_last_ledger_rows_of_partners_need_no_sort(spark, clean):
+    ledger = models.partner_ledger(clean, split=None)
+    stored = spark.createDataFrame(ledger.collect(), ledger.schema)
+    last = last_rows(stored, "partner_id")
+    assert "SortAggregate" not in last._jdf.queryExecution().executedPlan().toString()
+    place = Window.partitionBy("partner_id").orderBy(F.desc("running_total_orders"))
+    expected = stored.withColumn("_place", F.row_number().over(place)).where("_place = 1").drop("_place")
+    assert_same_df(last.select("partner_id", "_o.*"), expected)
+
+
 def test_snapshot_takes_an_undated_order_as_the_last(spark):
     row = "1L AS customer_id, {} AS order_date, DATE'2024-03-01' AS last_order_date, {}L AS running_total_orders, {}L AS last_order_id"
     days = ["DATE'2024-01-01'", "DATE'2024-03-01'", "CAST(NULL AS DATE)"]
