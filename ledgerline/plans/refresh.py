@@ -45,7 +45,7 @@ from ledgerline.operators.merge import (
 )
 from ledgerline.operators.running import HotKeySplit
 from ledgerline.plans import growth, models
-from ledgerline.plans.warehouse import MODEL_ORDER, ModelStore, part_of_delivery, run_together
+from ledgerline.plans.warehouse import LATEST_OF_KEY, MODEL_ORDER, ModelStore, part_of_delivery, run_together
 
 ACCEPT = "_accepted"
 
@@ -324,7 +324,12 @@ def opening_balances(store: ModelStore, ledger: str, recent: DataFrame, key: str
     newest = store.newest(ledger)
     balances = f"{ledger}_balances_{newest.version}"
     if not store.applied(balances, newest.batch):
-        before = store.rows_of(newest).where(F.col("order_date") < F.lit(since).cast("date"))
+        day, first = F.col("order_date"), F.lit(since).cast("date")
+        before = store.rows_of(newest).where(day < first)
+        if ledger in LATEST_OF_KEY:
+            # Most keys have no row from that day on: only rows of their last day can be the last.
+            latest = F.col(LATEST_OF_KEY[ledger][1])
+            before = before.where((day >= latest) | (latest >= first))
         store.append(balances, last_rows(before, key).select(key, "_o.*"), newest.batch)
     return last_rows(with_keys(store.read(balances), keys_of(recent, [key]), [key]), key)
 
