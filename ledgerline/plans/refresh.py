@@ -281,8 +281,9 @@ def refresh_monthly_growth(table: DataFrame, facts: DataFrame, snapshot: DataFra
     """
     m0 = batch.agg(month_start(first_day()).alias("m")).scalar()
     recent = facts.where(F.col("order_date").isNull() | (F.col("order_date") >= m0))
-    firsts = snapshot.select("customer_id", month_start("first_order_date").alias("first_order_month"))
-    new = growth.new_customers_per_month(firsts).where(F.col("month") >= m0)
+    recent_customers = snapshot.where(F.col("first_order_date") >= m0)
+    firsts = recent_customers.select("customer_id", month_start("first_order_date").alias("first_order_month"))
+    new = growth.new_customers_per_month(firsts)
     restated = growth.assemble_growth(growth.monthly_totals(recent), new)
     earlier = table.where(F.col("month") < m0)
     return earlier.unionByName(restated.select(*table.columns))
