@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -221,44 +222,63 @@ def _may_have(texts: DataFrame, text_hash: Column) -> Column:
 
         return pd.Series(known.value.may_hold(0, hashes.to_numpy().view(np.uint64)))
 
-    return may_have(text_hash)
+    # Spark moves a deterministic filter below the other Python functions of a select, and then
+    # starts one more Python process for it in every task.
+    return may_have.asNondeterministic()(text_hash)
 
 
-def with_personal_data(docs: DataFrame, text_column: str = "text", **options) -> DataFrame:
-    """The documents with a column `personal_data`: spans of kind, start and end, in order.
+def _all_spans(text: str | None, terms) -> list[Span]:
+    """The entities of a text and the places of its disclosing terms, in order."""
+    found = protected_spans(text)
+    if terms is not None:
+        telling = set(terms)
+        found += [Span("term", start, end) for term, start, end in terms_outside(text, found) if term in telling]
+        found.sort(key=lambda s: (s.start, KINDS.index(s.kind)))
+    return found
 
-    Null and empty texts have none. Repeated rows get equal spans. A column of that name
-    is replaced. Takes the options of `disclosing_terms`. Only texts that may hold disclosing
-    terms are shuffled to meet them; the others, as a rule nearly all, stay where they are.
+
+def _from_spans(
+    docs: DataFrame, text_column: str, columns: list[str], name: str, kind: str, make: Callable[[str | None, list[dict]], object], **options
+) -> DataFrame:
+    """Some columns of the documents, with `name` holding what `make` gives for each text and its spans.
+
+    Only texts that may hold disclosing terms are shuffled to meet them; the others, as a rule
+    nearly all, stay where they are and take one Python process per task.
     """
-    columns = [c for c in docs.columns if c.lower() != "personal_data"]
     terms = disclosing_terms(docs, text_column, **options)
 
-    @F.pandas_udf(SPANS)
-    def spans(texts, terms):
+    @F.pandas_udf(kind)
+    def made(texts, terms):
         import pandas as pd
 
-        found = []
-        for text, extra in zip(texts, terms):
-            own = protected_spans(text)
-            if extra is not None:
-                telling = set(extra)
-                own += [Span("term", start, end) for term, start, end in terms_outside(text, own) if term in telling]
-                own.sort(key=lambda s: (s.start, KINDS.index(s.kind)))
-            found.append([s._asdict() for s in own])
-        return pd.Series(found)
+        spans = ([s._asdict() for s in _all_spans(text, extra)] for text, extra in zip(texts, terms))
+        return pd.Series([make(text, found) for text, found in zip(texts, spans)], dtype=object)
 
     docs, text = docs.alias("docs"), F.col(f"docs.`{text_column}`")
     hash_of, bytes_of = _key(text)
     telling = _may_have(terms, hash_of)
+
+    def with_made(rows: DataFrame, value: Column) -> DataFrame:
+        return rows.select(*(value.alias(c) if c == name else F.col(f"docs.`{c}`") for c in columns))
+
+    plain = with_made(docs, F.struct(made(text, F.lit(None).cast("array<string>")).alias("made"), telling.alias("telling")))
+    plain = plain.where(~F.col(f"`{name}`.telling")).alias("docs")
     joined = docs.where(telling).join(
         terms.alias("terms"), (hash_of == F.col("terms.text_hash")) & (bytes_of == F.col("terms.text_bytes")), "left"
     )
+    return with_made(plain, F.col(f"docs.`{name}`.made")).union(with_made(joined, made(text, F.col("terms.terms"))))
 
-    def found_in(rows: DataFrame, terms: Column) -> DataFrame:
-        return rows.select(*(F.col(f"docs.`{c}`") for c in columns), spans(text, terms).alias("personal_data"))
 
-    return found_in(docs.where(~telling), F.lit(None).cast("array<string>")).union(found_in(joined, F.col("terms.terms")))
+def with_personal_data(docs: DataFrame, text_column: str = "text", **options) -> DataFrame:
+    """The documents with a column `personal_data`: spans of kind, start and end, in order.
+
+    Null and empty texts have none. Repeated rows get equal spans. A column of that name
+    is replaced. Takes the options of `disclosing_terms`.
+    """
+    columns = [c for c in docs.columns if c.lower() != "personal_data"]
+    return _from_spans(
+        docs, text_column, [*columns, "personal_data"], "personal_data", SPANS, lambda text, spans: spans, **options
+    )
 
 
 def masked(text: str | None, spans) -> str | None:
@@ -275,14 +295,4 @@ def masked(text: str | None, spans) -> str | None:
 
 def without_personal_data(docs: DataFrame, text_column: str = "text", **options) -> DataFrame:
     """The documents with their columns, personal data and disclosing terms masked in the text."""
-
-    @F.pandas_udf("string")
-    def mask(texts, spans):
-        import pandas as pd
-
-        return pd.Series([masked(t, s) for t, s in zip(texts, spans)], dtype=object)
-
-    found = with_personal_data(docs, text_column, **options)
-    return found.select(*(
-        mask(F.col(f"`{c}`"), "personal_data").alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns
-    ))
+    return _from_spans(docs, text_column, docs.columns, text_column, "string", masked, **options)

@@ -12,7 +12,7 @@ from ledgerline.llm import languages, queries, simhash
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.decontamination import documents_with_passages, without_passages
 from ledgerline.llm.packing import pack_documents
-from ledgerline.llm.personal_data import masked, protected_spans, with_personal_data
+from ledgerline.llm.personal_data import masked, protected_spans, with_personal_data, without_personal_data
 from ledgerline.llm.queries import tokenizer_path
 from ledgerline.llm.sharding import communication_matrix, shuffle_into_shards
 from ledgerline.llm.simhash import group_near_duplicates, links_within
@@ -195,6 +195,16 @@ def test_only_texts_with_telling_terms_are_shuffled(spark):
     assert [r.doc_id for r in rows if not r.personal_data and r.text] == list(range(200))
 
 
+def test_masking_starts_one_python_process_for_texts_that_stay(spark):
+    # A made-up address.
+    docs = spark.createDataFrame([(1, "write to z.one@mail.example.com"), (2, None)], "doc_id long, text string")
+    masked_docs = without_personal_data(docs)
+    plan = masked_docs._jdf.queryExecution().executedPlan().toString()
+    # One finds and masks in texts that stay; two others choose the shuffled texts and mask them.
+    assert plan.count("ArrowEvalPython") == 3
+    assert {r.doc_id: r.text for r in masked_docs.collect()}[2] is None
+
+
 def test_terms_in_a_footer_of_many_texts_are_protected(spark):
     # A made-up person and address.
     footer = "for any question about this notice please write to Quendrix at q.two@mail.example.com during the usual office hours"
